@@ -3,8 +3,9 @@
 A class code is the 0-based rank of a label among the distinct labels of its
 edition, in code-point order (Spark compares strings by UTF-8 bytes, which is
 code-point order). The label dictionary is small, bounded by the number of
-classes, so it is collected once, checked against a size limit and broadcast;
-beyond the limit the join falls back to a shuffle.
+classes, so it is collected once, checked against a size limit and applied
+as a literal map lookup inside the generated code; beyond the limit it is
+joined instead.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 from flowforest.functions.columns import all_of, c
 from flowforest.schema import CODE_COL, DATASET_COL, LABEL_COL
 
-# Most labels a dictionary may hold and still be broadcast to every task.
-MAX_BROADCAST_LABELS = 100_000
+# Most labels a dictionary may hold and still be applied as a literal lookup.
+MAX_INLINE_LABELS = 10_000
 
 
 def label_dictionary(
@@ -38,23 +39,51 @@ def encode_labels(
     label_col: str = LABEL_COL,
     partition_cols: list[str] = (DATASET_COL,),
     code_col: str = CODE_COL,
-    max_broadcast: int = MAX_BROADCAST_LABELS,
+    max_inline: int = MAX_INLINE_LABELS,
 ) -> DataFrame:
     """Add the integer class code of each row's label, keeping all other columns.
 
-    ``dictionary`` defaults to the label dictionary of ``df`` itself.
+    ``dictionary`` defaults to the label dictionary of ``df`` itself. A
+    dictionary of up to ``max_inline`` entries is collected once and applied
+    as a literal map lookup: no join and no shuffle, the rows stay where they
+    are. A larger one is joined.
     """
     partition_cols = list(partition_cols)
     if dictionary is None:
         dictionary = label_dictionary(df, label_col, partition_cols, code_col)
     keys = partition_cols + [label_col]
-    spark = df.sparkSession
-    rows = dictionary.select(*[c(k) for k in keys], c(code_col)).limit(max_broadcast + 1).collect()
-    if len(rows) <= max_broadcast:
-        side = F.broadcast(spark.createDataFrame(rows, dictionary.select(*keys, code_col).schema))
-    else:
-        side = dictionary.select(*keys, code_col)
-    side = side.select(*[c(k).alias(f"_d_{i}") for i, k in enumerate(keys)], c(code_col).alias("_d_code"))
+    rows = dictionary.select(*[c(k) for k in keys], c(code_col)).limit(max_inline + 1).collect()
+    if len(rows) > max_inline:
+        return _encode_by_join(df, dictionary, keys, code_col)
+    code = _lookup(rows, keys, [c(k) for k in keys])
+    return df.withColumn(code_col, code.cast("int"))
+
+
+def _lookup(rows, keys: list[str], cols: list):
+    """Nested literal maps: partition key by partition key, then label to code."""
+    if len(keys) == 1:
+        pairs = []
+        nulls = [r[-1] for r in rows if r[0] is None]
+        for r in rows:
+            if r[0] is not None:
+                pairs += [F.lit(r[0]), F.lit(r[-1])]
+        found = F.element_at(F.create_map(*pairs), cols[0]) if pairs else F.lit(None)
+        if nulls:
+            found = F.when(cols[0].isNull(), F.lit(nulls[0])).otherwise(found)
+        return found
+    groups: dict = {}
+    for r in rows:
+        groups.setdefault(r[0], []).append(r[1:])
+    out = None
+    for key, sub in groups.items():
+        inner = _lookup(sub, keys[1:], cols[1:])
+        test = cols[0].isNull() if key is None else cols[0] == F.lit(key)
+        out = F.when(test, inner) if out is None else out.when(test, inner)
+    return out if out is not None else F.lit(None)
+
+
+def _encode_by_join(df: DataFrame, dictionary: DataFrame, keys: list[str], code_col: str) -> DataFrame:
+    side = dictionary.select(*[c(k).alias(f"_d_{i}") for i, k in enumerate(keys)], c(code_col).alias("_d_code"))
     cond = all_of([c(k).eqNullSafe(F.col(f"_d_{i}")) for i, k in enumerate(keys)])
     joined = df.join(side, cond, "inner")
     return joined.select(*[c(n) for n in df.columns], F.col("_d_code").alias(code_col))
