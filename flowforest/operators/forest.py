@@ -161,13 +161,19 @@ def shap_long(
     with_values: bool = True,
     class_col: str | None = None,
     keep: list[str] = (),
+    with_output: bool = False,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Tree SHAP value per row, class and feature.
 
     Output columns: id, ``keep`` columns, class, feature, feature_value (when
     ``with_values``) and shap_value. With ``class_col`` each row is explained
     for the one class that column names; otherwise for every class in
-    ``classes`` (all classes by default).
+    ``classes`` (all classes by default). ``with_output`` adds the forest's
+    base_value and the row's probability for the class.
+
+    Explaining is CPU-bound, so rows are first spread round-robin over
+    ``partitions`` tasks (twice the default parallelism by default).
     """
     _ship_by_value()
     classes = list(range(forest.num_classes)) if classes is None else list(classes)
@@ -187,6 +193,11 @@ def shap_long(
     if with_values:
         tail.append(pa.field("feature_value", pa.float64(), True))
     tail.append(pa.field("shap_value", pa.float64(), False))
+    if with_output:
+        fields += [T.StructField("base_value", T.DoubleType(), False),
+                   T.StructField("probability", T.DoubleType(), False)]
+        tail += [pa.field("base_value", pa.float64(), False), pa.field("probability", pa.float64(), False)]
+        schema = T.StructType(fields)
     selected = list(dict.fromkeys([id_col] + keep + names + ([class_col] if class_col else [])))
 
     def run(batches):
@@ -215,13 +226,29 @@ def shap_long(
             if with_values:
                 cols.append(pa.array(np.tile(x, (1, k)).reshape(-1)))
             cols.append(pa.array(out_phi))
+            if with_output:
+                prob = predict_proba(forest, x)
+                if class_col:
+                    cols.append(pa.array(np.repeat(lp.base[want], p)))
+                    cols.append(pa.array(np.repeat(prob[np.arange(r), want], p)))
+                else:
+                    cols.append(pa.array(np.tile(np.repeat(lp.base[cls], p), r)))
+                    cols.append(pa.array(np.repeat(prob[:, cls], p, axis=1).reshape(-1)))
             arrow_schema = pa.schema([batch.schema.field(n) for n in [id_col] + keep] + tail)
             yield pa.RecordBatch.from_arrays(cols, schema=arrow_schema)
 
-    return df.select(*[c(n) for n in selected]).mapInArrow(run, schema)
+    spread = df.select(*[c(n) for n in selected]).repartition(_task_count(df, partitions))
+    return spread.mapInArrow(run, schema)
+
+
+def _task_count(df: DataFrame, partitions: int | None) -> int:
+    if partitions:
+        return partitions
+    return max(1, 2 * df.sparkSession.sparkContext.defaultParallelism)
 
 
-def shap_wide(df: DataFrame, forest: FlatForest, class_code: int = 0, id_col: str = ID_COL) -> DataFrame:
+def shap_wide(df: DataFrame, forest: FlatForest, class_code: int = 0, id_col: str = ID_COL,
+              partitions: int | None = None) -> DataFrame:
     """One row per input row: id and one 32-bit float SHAP value per feature for one class."""
     _ship_by_value()
     paths = leaf_paths(forest)
@@ -239,7 +266,8 @@ def shap_wide(df: DataFrame, forest: FlatForest, class_code: int = 0, id_col: st
             cols = [batch.column(id_col)] + [pa.array(phi[:, j]) for j in range(len(names))]
             yield pa.RecordBatch.from_arrays(cols, schema=arrow_schema)
 
-    return df.select(*[c(n) for n in dict.fromkeys([id_col] + names)]).mapInArrow(run, schema)
+    spread = df.select(*[c(n) for n in dict.fromkeys([id_col] + names)]).repartition(_task_count(df, partitions))
+    return spread.mapInArrow(run, schema)
 
 
 def base_values(nodes: DataFrame) -> DataFrame:

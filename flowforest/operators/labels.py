@@ -89,6 +89,30 @@ def _encode_by_join(df: DataFrame, dictionary: DataFrame, keys: list[str], code_
     return joined.select(*[c(n) for n in df.columns], F.col("_d_code").alias(code_col))
 
 
+def decode_codes(
+    df: DataFrame,
+    dictionary: DataFrame,
+    code,
+    out_col: str,
+    label_col: str = LABEL_COL,
+    partition_cols: list[str] = (DATASET_COL,),
+    code_col: str = CODE_COL,
+    max_inline: int = MAX_INLINE_LABELS,
+) -> DataFrame:
+    """Add the label whose code equals the ``code`` expression (within the
+    row's partition key); null when no label has it. Small dictionaries are
+    applied as a literal lookup, larger ones joined."""
+    keys = list(partition_cols) + [code_col]
+    rows = dictionary.select(*[c(k) for k in keys], c(label_col)).limit(max_inline + 1).collect()
+    key_cols = [c(k) for k in partition_cols] + [code.cast("int")]
+    if len(rows) <= max_inline:
+        return df.withColumn(out_col, _lookup(rows, keys, key_cols))
+    side = dictionary.select(*[c(k).alias(f"_d_{i}") for i, k in enumerate(keys)], c(label_col).alias("_d_lab"))
+    cond = all_of([col.eqNullSafe(F.col(f"_d_{i}")) for i, col in enumerate(key_cols)])
+    out = df.join(side, cond, "left")
+    return out.select(*[c(n) for n in df.columns], F.col("_d_lab").alias(out_col))
+
+
 def class_distribution(
     encoded: DataFrame,
     label_col: str = LABEL_COL,

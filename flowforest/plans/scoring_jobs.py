@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowforest.operators import exemplars, forest, metrics
+from flowforest.operators import exemplars, forest, labels, metrics
 from flowforest.plans.flow_jobs import label_dictionary, original_flows
 from flowforest.schema import CODE_COL, DATASET_COL, ID_COL, LABEL_COL
 from flowforest.sources.tables import read_table
@@ -94,14 +94,12 @@ def exemplar_rows(spark: SparkSession, root: str, codes=(10, 11, 7)) -> DataFram
 
 
 def _original_labels(spark: SparkSession, root: str) -> DataFrame:
-    """Label of each class code in the original edition (a dictionary of a few dozen rows)."""
-    d = label_dictionary(spark, root).filter(F.col(DATASET_COL) == "original")
-    return F.broadcast(d.select(F.col(CODE_COL).alias("_code"), F.col(LABEL_COL).alias("_label")))
+    """Label dictionary of the original edition."""
+    return label_dictionary(spark, root).filter(F.col(DATASET_COL) == "original")
 
 
-def _with_label(df: DataFrame, labels: DataFrame, code, out: str) -> DataFrame:
-    joined = df.join(labels, code.cast("int") == F.col("_code"), "left")
-    return joined.withColumnRenamed("_label", out).drop("_code")
+def _with_label(df: DataFrame, dictionary: DataFrame, code, out: str) -> DataFrame:
+    return labels.decode_codes(df, dictionary, code, out, partition_cols=())
 
 
 def _confidence():
