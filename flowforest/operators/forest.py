@@ -94,8 +94,11 @@ def load_forest(
 
     left, right = glob("left_child"), glob("right_child")
     feature = np.array([index_of[f] if isinstance(f, str) else -1 for f in pdf["feature"]], dtype=np.int64)
-    feature = np.where(left >= 0, feature, -1)
-    threshold = pdf["threshold"].fillna(0.0).to_numpy(dtype=np.float64)
+    # A split whose feature or threshold is missing cannot be evaluated: the
+    # node then answers with its own class weights (the cover-weighted mean of its subtree).
+    threshold = pdf["threshold"].to_numpy(dtype=np.float64)
+    feature = np.where((left >= 0) & (right >= 0) & ~np.isnan(threshold), feature, -1)
+    threshold = np.nan_to_num(threshold, nan=0.0)
     counts = np.vstack([np.asarray(v, dtype=np.float64) for v in pdf["class_counts"]])
     roots = np.array([key[(int(t), 0)] for t in sorted(set(trees.tolist()))], dtype=np.int64)
     depth = max(tree_depth(left, right, int(r)) for r in roots)

@@ -229,7 +229,8 @@ def _value_of_feature(row: str, node: str) -> str:
 
 def forest_scores_sql(model_name: str, rows_sql: str, keep: str = "r.record_id, r.GT") -> str:
     """Rows of ``rows_sql`` walked through every tree of a stored forest: mean
-    leaf distribution and its arg-max (ties within 1e-12 to the smallest code)."""
+    leaf distribution and its arg-max (ties within 1e-12 to the smallest code).
+    A node whose split has no feature or threshold ends the walk with its own counts."""
     return f"""
 WITH RECURSIVE rows AS ({rows_sql}),
 nodes AS (SELECT * FROM forest_nodes WHERE model_name = '{model_name}'),
@@ -240,11 +241,12 @@ walk(record_id, tree_id, node_id) AS (
          CASE WHEN {_value_of_feature('r', 'n')} <= n.threshold THEN n.left_child ELSE n.right_child END
   FROM walk w JOIN nodes n ON n.tree_id = w.tree_id AND n.node_id = w.node_id
   JOIN rows r ON r.record_id = w.record_id
-  WHERE n.left_child <> -1
+  WHERE n.left_child <> -1 AND n.right_child <> -1 AND n.feature IS NOT NULL AND n.threshold IS NOT NULL
 ),
 leaves AS (
   SELECT w.record_id, w.tree_id, n.class_counts FROM walk w
-  JOIN nodes n ON n.tree_id = w.tree_id AND n.node_id = w.node_id WHERE n.left_child = -1
+  JOIN nodes n ON n.tree_id = w.tree_id AND n.node_id = w.node_id
+  WHERE n.left_child = -1 OR n.right_child = -1 OR n.feature IS NULL OR n.threshold IS NULL
 ),
 per_class AS (
   SELECT record_id, k, avg(class_counts[k] / list_sum(class_counts)) AS p
