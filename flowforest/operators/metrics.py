@@ -185,8 +185,10 @@ def metrics_report(
     prediction_col: str = PREDICTION_COL,
     score_col: str | None = None,
     label: int = 0,
+    with_rows: bool = False,
 ) -> DataFrame:
-    """One row: accuracy, precision and recall of ``label``, weighted F1, PR area.
+    """One row: accuracy, precision and recall of ``label``, weighted F1, PR area
+    (and the scored row count first, with ``with_rows``).
 
     The scored rows are read by two small aggregations (per class pair and per
     score); both are combined by a union and a single final aggregate.
@@ -222,7 +224,9 @@ def metrics_report(
     )
     has_rows = F.coalesce(F.col("n"), F.lit(0)) > 0
     has_lab = has_rows & (F.coalesce(F.col("lab_support"), F.lit(0)) > 0)
+    rows = [F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("rows")] if with_rows else []
     return agg.select(
+        *rows,
         F.when(has_rows, F.col("hits") / F.col("n")).alias("accuracy"),
         F.when(
             has_lab,

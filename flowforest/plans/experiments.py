@@ -284,3 +284,16 @@ def leave_one_class_out(spark: SparkSession, root: str, num_trees: int = 20, max
     out = labels.decode_codes(out, labels.label_dictionary(rows), F.col("prediction"), "predicted_label",
                               partition_cols=())
     return out.select("held_out_class", CODE_COL, "prediction", "predicted_label", "rows", "mean_confidence")
+
+
+def rescore_run(spark: SparkSession, run_root: str, model_name: str, nodes: DataFrame) -> DataFrame:
+    """Reload a run by model name, its forest from the node table and its test
+    set from 'test_data-<run key>' under ``run_root``, score the test rows again
+    and measure them. One row: model name, run key, test rows and five metrics."""
+    key = model_name[-runs.RUN_KEY_LENGTH:]
+    test = csv_files.read_csv_table(spark, os.path.join(run_root, f"test_data-{key}"))
+    flat = forest.load_forest(nodes, model_name)
+    scored = forest.score(test, flat)
+    report = metrics.metrics_report(scored, with_rows=True)
+    return report.select(F.lit(model_name).alias("model_name"), F.lit(key).alias("run_key"),
+                         F.col("rows").alias("test_rows"), *METRIC_COLUMNS)
