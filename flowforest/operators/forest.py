@@ -6,6 +6,7 @@ bounded object: its node count is checked against a limit before it is
 shipped to the tasks inside the scoring closure (PySpark broadcasts closures
 above its size threshold), as MLlib does with its own models. Rows are then
 scored and explained where they lie, in Arrow batches, with no shuffle.
+Beyond the limit, ``score_by_join`` walks the trees by joins instead.
 """
 
 from __future__ import annotations
@@ -176,7 +177,7 @@ def shap_long(
     base_value and the row's probability for the class.
 
     Explaining is CPU-bound, so rows are first spread round-robin over
-    ``partitions`` tasks (twice the default parallelism by default).
+    ``partitions`` tasks (see ``_task_count``).
     """
     _ship_by_value()
     classes = list(range(forest.num_classes)) if classes is None else list(classes)
@@ -245,9 +246,14 @@ def shap_long(
 
 
 def _task_count(df: DataFrame, partitions: int | None) -> int:
+    """Tasks for a CPU-bound explanation stage: the caller's choice, else the larger
+    of twice the cluster's cores and the session's shuffle partition count (which
+    a deployment sizes to its data)."""
     if partitions:
         return partitions
-    return max(1, 2 * df.sparkSession.sparkContext.defaultParallelism)
+    spark = df.sparkSession
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, 2 * spark.sparkContext.defaultParallelism, shuffle)
 
 
 def shap_wide(df: DataFrame, forest: FlatForest, class_code: int = 0, id_col: str = ID_COL,
@@ -343,3 +349,55 @@ def nodes_from_mllib(spark: SparkSession, model_path: str, model_name: str, feat
         F.col("rightChild").cast("int").alias("right_child"),
         F.col("impurityStats").alias("class_counts"),
     )
+
+
+def score_by_join(
+    df: DataFrame,
+    nodes: DataFrame,
+    model_name: str,
+    keep: list[str] = (ID_COL, CODE_COL),
+    features: list[str] = FEATURES,
+    id_col: str = ID_COL,
+    checkpoint_every: int = 8,
+) -> DataFrame:
+    """Score rows with a forest too large to ship to every task.
+
+    Each (row, tree) pair walks down one level per step by an equi-join with
+    the model's nodes on (tree_id, node_id); tree ids are fanned out with a
+    generator, not a cross join. Lineage is cut with a checkpoint every few
+    levels. The leaves' class distributions are then averaged per row and
+    class with a partial aggregate. Same output as ``score``.
+    """
+    keep = list(keep)
+    model = nodes.filter(F.col("model_name") == model_name).select(
+        "tree_id", "node_id", "feature", "threshold", "left_child", "right_child", "class_counts")
+    trees = [r["tree_id"] for r in model.select("tree_id").distinct().collect()]
+    levels = forest_summary(df.sparkSession, nodes.filter(F.col("model_name") == model_name)).agg(
+        F.max("depth")).collect()[0][0] or 0
+    names = F.array(*[F.lit(f) for f in features])
+    state = df.select(c(id_col).alias("_id"), F.array(*[c(f).cast("double") for f in features]).alias("_x"),
+                      F.explode(F.array(*[F.lit(t) for t in trees])).alias("tree_id"), F.lit(0).alias("node_id"))
+    walkable = (F.col("left_child") >= 0) & (F.col("right_child") >= 0) & F.col("feature").isNotNull() \
+        & F.col("threshold").isNotNull()
+    for level in range(levels):
+        step = state.join(model, ["tree_id", "node_id"], "left")
+        value = F.element_at("_x", F.array_position(names, F.col("feature")).cast("int"))
+        nxt = F.when(walkable, F.when(value <= F.col("threshold"), F.col("left_child"))
+                     .otherwise(F.col("right_child"))).otherwise(F.col("node_id"))
+        state = step.select("_id", "_x", "tree_id", nxt.alias("node_id"))
+        if checkpoint_every and (level + 1) % checkpoint_every == 0 and df.sparkSession.sparkContext.getCheckpointDir():
+            state = state.checkpoint()
+    leaves = state.join(model.select("tree_id", "node_id", "class_counts"), ["tree_id", "node_id"])
+    cover = F.aggregate("class_counts", F.lit(0.0), lambda acc, v: acc + v)
+    per_class = leaves.select("_id", cover.alias("_cover"), F.posexplode("class_counts").alias("_k", "_n")).groupBy(
+        "_id", "_k").agg(F.avg(F.col("_n") / F.col("_cover")).alias("_p"))
+    probs = per_class.groupBy("_id").agg(F.sort_array(F.collect_list(F.struct("_k", "_p"))).alias("_kp"))
+    probability = F.transform("_kp", lambda s: s["_p"])
+    out = probs.select(F.col("_id").alias(id_col), probability.alias("probability"))
+    top = F.array_max("probability")
+    first = F.array_position(F.transform("probability", lambda p: p >= top - F.lit(1e-12)), F.lit(True))
+    out = out.withColumn("prediction", (first - 1).cast("double"))
+    extra = [k for k in keep if k != id_col]
+    if extra:
+        out = out.join(df.select(c(id_col), *[c(k) for k in extra]), id_col)
+    return out.select(*keep, "prediction", "probability")

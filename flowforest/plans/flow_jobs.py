@@ -62,9 +62,16 @@ def encoded_flows(spark: SparkSession, root: str) -> DataFrame:
     return labels.encode_labels(clean_flows(spark, root))
 
 
+def edition_flows(spark: SparkSession, root: str, dataset: str) -> DataFrame:
+    """Encoded clean flows of one edition. Codes are per edition, so the edition is
+    filtered first and the filter reaches the Parquet scan."""
+    clean = clean_flows(spark, root).filter(F.col(DATASET_COL) == dataset)
+    return labels.encode_labels(clean)
+
+
 def original_flows(spark: SparkSession, root: str) -> DataFrame:
     """Encoded clean flows of the original edition."""
-    return encoded_flows(spark, root).filter(F.col(DATASET_COL) == "original")
+    return edition_flows(spark, root, "original")
 
 
 def label_dictionary(spark: SparkSession, root: str) -> DataFrame:

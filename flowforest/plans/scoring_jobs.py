@@ -27,11 +27,21 @@ def stored_forest(spark: SparkSession, root: str, model_name: str, features: lis
     return forest.load_forest(forest_nodes(spark, root), model_name, features)
 
 
+def score_stored(spark: SparkSession, root: str, rows: DataFrame, model_name: str,
+                 keep: list[str] = (ID_COL, CODE_COL)) -> DataFrame:
+    """Score rows with a stored forest: shipped to the tasks when its node count
+    is under the limit, walked by joins otherwise."""
+    try:
+        model = stored_forest(spark, root, model_name)
+    except forest.ForestTooLarge:
+        return forest.score_by_join(rows, forest_nodes(spark, root), model_name, keep)
+    return forest.score(rows, model, keep)
+
+
 def forest_predict(spark: SparkSession, root: str, model_name: str = SCORING_MODEL) -> DataFrame:
     """Original-edition clean flows scored by a stored forest: record id, class
     code, predicted code and class probabilities."""
-    model = stored_forest(spark, root, model_name)
-    return forest.score(original_flows(spark, root), model)
+    return score_stored(spark, root, original_flows(spark, root), model_name)
 
 
 def prediction_preview(spark: SparkSession, root: str, n: int = 25) -> DataFrame:
@@ -117,11 +127,10 @@ def misclassified_flows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _holdout_scored(spark: SparkSession, root: str, codes=None) -> DataFrame:
-    model = stored_forest(spark, root, HOLDOUT_MODEL)
     rows = original_flows(spark, root)
     if codes is not None:
         rows = rows.filter(F.col(CODE_COL).isin(list(codes)))
-    return forest.score(rows, model, keep=[ID_COL, CODE_COL, LABEL_COL])
+    return score_stored(spark, root, rows, HOLDOUT_MODEL, keep=[ID_COL, CODE_COL, LABEL_COL])
 
 
 def unseen_class_predictions(spark: SparkSession, root: str) -> DataFrame:

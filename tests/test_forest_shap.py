@@ -158,3 +158,19 @@ def test_mllib_forest_round_trip(spark, scratch):
         assert np.allclose(ours[k], theirs[k], atol=1e-12)
     phi = shap_values(leaf_paths(flat), x[:20], 3)
     assert np.allclose(leaf_paths(flat).base + phi.sum(axis=1), [theirs[i] for i in range(20)], atol=1e-9)
+
+
+def test_join_walk_matches_shipped_forest(spark):
+    rng = np.random.default_rng(11)
+    nodes = node_table(spark, random_forest_rows(rng, n_trees=4, depth=5))
+    rows = spark.createDataFrame(
+        [(i, *map(float, rng.integers(0, 10, 4)), 0) for i in range(120)],
+        "record_id long, f0 double, f1 double, f2 double, f3 double, GT int")
+    feats = ["f0", "f1", "f2", "f3"]
+    flat = forest.load_forest(nodes, "m", feats)
+    shipped = {r.record_id: (r.prediction, r.probability) for r in forest.score(rows, flat).collect()}
+    joined = {r.record_id: (r.prediction, r.probability)
+              for r in forest.score_by_join(rows, nodes, "m", features=feats).collect()}
+    assert set(shipped) == set(joined)
+    for k, (pred, prob) in shipped.items():
+        assert joined[k][0] == pred and np.allclose(joined[k][1], prob, atol=1e-12)
