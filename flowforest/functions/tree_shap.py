@@ -44,8 +44,12 @@ class LeafPaths:
     table: np.ndarray | None = None  # (leaves, 2^D, D) weights per condition pattern, for short paths
 
 
-# Longest path (in distinct features) whose condition patterns are tabulated.
+# Longest path (in distinct features) whose condition patterns are tabulated,
+# and the most weights such a table may hold (leaves x 2^D x D); it is shipped to every task.
 MAX_TABLE_DEPTH = 10
+MAX_TABLE_CELLS = 8_000_000
+# Most entries of the matrix spreading slot weights onto features and classes.
+MAX_SPREAD_CELLS = 8_000_000
 
 
 def leaf_paths(forest: FlatForest) -> LeafPaths:
@@ -88,7 +92,7 @@ def leaf_paths(forest: FlatForest) -> LeafPaths:
     points = (depth + 1) // 2
     x, wts = np.polynomial.legendre.leggauss(points)
     paths = LeafPaths(feature, lo, hi, z, valid, value, base, (x + 1.0) / 2.0, wts / 2.0)
-    if depth <= MAX_TABLE_DEPTH:
+    if depth <= MAX_TABLE_DEPTH and n_leaves * (2 ** depth) * depth <= MAX_TABLE_CELLS:
         paths.table = _pattern_table(paths)
     return paths
 
@@ -128,7 +132,7 @@ def shap_values(paths: LeafPaths, x: np.ndarray, n_features: int, classes: np.nd
     n, k = x.shape[0], value.shape[1]
     n_leaves, depth = paths.feature.shape
     out = np.zeros((n, n_features, k))
-    spread = _spread(paths, n_features, value) if n_leaves * depth * n_features * k <= 60_000_000 else None
+    spread = _spread(paths, n_features, value) if n_leaves * depth * n_features * k <= MAX_SPREAD_CELLS else None
     masks = None if spread is not None else [(paths.feature == j) & paths.valid for j in range(n_features)]
     per_row = n_leaves * depth * (1 if paths.table is not None else len(paths.t))
     step = max(1, max_cells // max(1, per_row))

@@ -88,6 +88,22 @@ def drop_duplicate_rows(df: DataFrame, id_col: str | None = ID_COL) -> DataFrame
     return grouped.select([c(name) for name in df.columns])
 
 
+def row_filters(
+    df: DataFrame,
+    label_col: str = LABEL_COL,
+    identifiers: list[str] = IDENTIFIER_COLUMNS,
+    classes: list[str] = ATTEMPTED_CLASSES,
+) -> DataFrame:
+    """The row-wise cleaning steps, before deduplication. Deduplication never
+    removes the last row of a label, so this frame already has every label of
+    the cleaned table: a label dictionary can be taken from it without the
+    deduplicating shuffle."""
+    out = drop_identifiers(df, identifiers)
+    out = infinity_to_null(out)
+    out = drop_incomplete_rows(out)
+    return exclude_attempted(out, label_col, classes)
+
+
 def clean_flow_table(
     df: DataFrame,
     id_col: str | None = ID_COL,
@@ -97,11 +113,7 @@ def clean_flow_table(
 ) -> DataFrame:
     """All cleaning steps in order: identifiers, infinities, incomplete rows,
     attempted attacks, duplicates."""
-    out = drop_identifiers(df, identifiers)
-    out = infinity_to_null(out)
-    out = drop_incomplete_rows(out)
-    out = exclude_attempted(out, label_col, classes)
-    return drop_duplicate_rows(out, id_col)
+    return drop_duplicate_rows(row_filters(df, label_col, identifiers, classes), id_col)
 
 
 def bad_row_quarantine(

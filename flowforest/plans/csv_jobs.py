@@ -7,7 +7,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowforest.functions.columns import c
 from flowforest.operators import cleaning, labels
 from flowforest.schema import CSV_IDENTIFIER_COLUMNS, CSV_LABEL_COL, EXPORT_PREFIX
 from flowforest.sources import csv_files, csv_lines
@@ -48,16 +47,17 @@ def edition_of(file_name) -> F.Column:
     return F.regexp_extract(file_name, rf"{prefix}([^/]+)/", 1)
 
 
-def clean_scanned(rows: DataFrame) -> DataFrame:
-    """Cleaning of scanned export rows: identifiers and line positions go, infinities
-    become null, incomplete rows and excluded attempts go, equal rows are kept once."""
+def filter_scanned(rows: DataFrame) -> DataFrame:
+    """Row-wise cleaning of scanned export rows: identifiers and line positions go,
+    infinities become null, incomplete rows and excluded attempts go."""
     out = rows.withColumn("dataset", edition_of(F.col("file_name")))
     out = out.select("dataset", *[n for n in rows.columns if n not in ("file_name", "line_no")])
-    out = cleaning.drop_identifiers(out, CSV_IDENTIFIER_COLUMNS)
-    out = cleaning.infinity_to_null(out)
-    out = cleaning.drop_incomplete_rows(out)
-    out = cleaning.exclude_attempted(out, CSV_LABEL_COL)
-    return out.dropDuplicates()
+    return cleaning.row_filters(out, CSV_LABEL_COL, CSV_IDENTIFIER_COLUMNS)
+
+
+def clean_scanned(rows: DataFrame) -> DataFrame:
+    """``filter_scanned``, then equal rows kept once."""
+    return filter_scanned(rows).dropDuplicates()
 
 
 def preprocess_exports(lines: DataFrame, out_dir: str) -> DataFrame:
@@ -66,8 +66,9 @@ def preprocess_exports(lines: DataFrame, out_dir: str) -> DataFrame:
     malformed lines under ``out_dir``; return the processed table as read back."""
     spark = lines.sparkSession
     rows, malformed = csv_lines.scan_lines(lines)
-    clean = clean_scanned(rows)
-    dictionary = labels.label_dictionary(clean, CSV_LABEL_COL)
+    filtered = filter_scanned(rows)
+    clean = filtered.dropDuplicates()
+    dictionary = labels.label_dictionary(filtered, CSV_LABEL_COL)
     encoded = labels.encode_labels(clean, dictionary, CSV_LABEL_COL)
     table = os.path.join(out_dir, "processed")
     csv_files.write_csv_table(encoded, table)

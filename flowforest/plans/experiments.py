@@ -12,6 +12,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,10 +50,11 @@ def save_run(model, run_root: str, dataset: str, manifest: dict, now: dt.datetim
     manifest there at once. Returns (run name, run folder)."""
     now = now or dt.datetime.now()
     name = runs.run_name(dataset, now)
-    run_dir = runs.claim_run_dir(run_root, name)
+    run_dir = os.path.join(run_root, name)
+    spark = SparkSession.getActiveSession()
+    runs.write_manifest(spark, run_dir, dict(manifest, run_name=name, run_key=runs.run_key(now),
+                                             created_at=now.isoformat()))
     runs.save_model(model, run_dir)
-    runs.write_manifest(run_dir, dict(manifest, run_name=name, run_key=runs.run_key(now),
-                                      created_at=now.isoformat()))
     return name, run_dir
 
 
@@ -64,7 +67,7 @@ def force_table_of(spark: SparkSession, model, run_dir: str, picked: DataFrame,
                    features: list[str] = FEATURES) -> DataFrame:
     """Force table of exemplar rows under a fitted MLlib forest, each explained
     for its true class."""
-    nodes = forest.nodes_from_mllib(spark, os.path.join(run_dir, "model", "stages", _forest_stage(run_dir)),
+    nodes = forest.nodes_from_mllib(spark, os.path.join(run_dir, "model", "stages", _forest_stage(model)),
                                     os.path.basename(run_dir), features)
     flat = forest.load_forest(nodes, os.path.basename(run_dir), features)
     with_code = rows.join(picked.select(ID_COL), ID_COL).withColumn("_k", F.col(CODE_COL).cast("int"))
@@ -76,9 +79,10 @@ def force_table_of(spark: SparkSession, model, run_dir: str, picked: DataFrame,
                        order.alias("rank"), "base_value", F.col("probability").alias("output_value"))
 
 
-def _forest_stage(run_dir: str) -> str:
-    stages = sorted(os.listdir(os.path.join(run_dir.replace("file:", ""), "model", "stages")))
-    return [s for s in stages if "RandomForest" in s][0]
+def _forest_stage(model: PipelineModel) -> str:
+    """Folder name MLlib gives the forest stage of a saved pipeline: '<index>_<uid>'."""
+    index = [i for i, s in enumerate(model.stages) if isinstance(s, RandomForestClassificationModel)][0]
+    return f"{index}_{model.stages[index].uid}"
 
 
 def run_experiment(

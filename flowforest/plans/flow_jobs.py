@@ -6,7 +6,7 @@ a lazy DataFrame; nothing runs until the caller acts on it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowforest.operators import cleaning, features, labels, splits
@@ -57,16 +57,20 @@ def bad_row_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.bad_row_quarantine(flow_records(spark, root))
 
 
+def _encoded(rows: DataFrame) -> DataFrame:
+    filtered = cleaning.row_filters(rows)
+    return labels.encode_labels(cleaning.drop_duplicate_rows(filtered), labels.label_dictionary(filtered))
+
+
 def encoded_flows(spark: SparkSession, root: str) -> DataFrame:
     """Clean flows with the integer class code of their label within their edition."""
-    return labels.encode_labels(clean_flows(spark, root))
+    return _encoded(flow_records(spark, root))
 
 
 def edition_flows(spark: SparkSession, root: str, dataset: str) -> DataFrame:
     """Encoded clean flows of one edition. Codes are per edition, so the edition is
     filtered first and the filter reaches the Parquet scan."""
-    clean = clean_flows(spark, root).filter(F.col(DATASET_COL) == dataset)
-    return labels.encode_labels(clean)
+    return _encoded(flow_records(spark, root).filter(F.col(DATASET_COL) == dataset))
 
 
 def original_flows(spark: SparkSession, root: str) -> DataFrame:
@@ -76,7 +80,8 @@ def original_flows(spark: SparkSession, root: str) -> DataFrame:
 
 def label_dictionary(spark: SparkSession, root: str) -> DataFrame:
     """Each edition's labels with their class codes."""
-    return labels.label_dictionary(clean_flows(spark, root)).select(DATASET_COL, LABEL_COL, CODE_COL)
+    filtered = cleaning.row_filters(flow_records(spark, root))
+    return labels.label_dictionary(filtered).select(DATASET_COL, LABEL_COL, CODE_COL)
 
 
 def clean_class_distribution(spark: SparkSession, root: str) -> DataFrame:

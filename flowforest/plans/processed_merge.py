@@ -2,35 +2,44 @@
 
 The table is a folder of commits. Each commit holds the new distinct cleaned
 rows it added (without class codes), the names of the files it merged and the
-label dictionary of the whole table after it. A merge is prepared in a
-staging folder and committed by one atomic rename, so a failed merge leaves
-no trace and is simply run again. Class codes are not stored with the rows:
+label dictionary of the whole table after it. A merge writes all of that into
+a fresh commit folder and, last, a small 'committed' marker holding its
+sequence number; readers ignore folders without a marker, so a failed merge
+leaves nothing visible and is simply run again. Everything goes through Spark
+readers and writers, so any filesystem the cluster writes to works. One merge
+runs at a time per table. Class codes are not stored with the rows:
 readers apply the latest dictionary, so when a new label appears every
 edition is recoded by writing one small dictionary, never by rewriting rows.
 """
 
 from __future__ import annotations
 
-import glob
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowforest.functions.columns import c
 from flowforest.operators import labels
 from flowforest.plans.csv_jobs import clean_scanned
 from flowforest.schema import CSV_LABEL_COL, DATASET_COL
 from flowforest.sources import csv_lines
-from flowforest.sources.tables import local_path
 
 COMMITS = "commits"
-STAGING = "staging"
+MARKER = "committed"
 
 
-def _commit_dirs(table_dir: str) -> list[str]:
-    return sorted(glob.glob(os.path.join(local_path(table_dir), COMMITS, "[0-9]" * 8)))
+def _commit_dirs(spark: SparkSession, table_dir: str) -> list[str]:
+    """Committed commit folders in sequence order."""
+    pattern = os.path.join(table_dir, COMMITS, "*", MARKER)
+    try:
+        marks = spark.read.text(pattern).select(F.col("value").cast("int").alias("seq"),
+                                                F.col("_metadata.file_path").alias("path")).collect()
+    except AnalysisException:
+        return []
+    by_seq = sorted({(r["seq"], r["path"].rsplit("/" + MARKER + "/", 1)[0]) for r in marks})
+    return [path for _, path in by_seq]
 
 
 def _read_all(spark: SparkSession, dirs: list[str], part: str) -> DataFrame | None:
@@ -39,15 +48,15 @@ def _read_all(spark: SparkSession, dirs: list[str], part: str) -> DataFrame | No
 
 
 def merged_files(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """Names of every file merged so far, with the commit that merged it."""
-    return _read_all(spark, _commit_dirs(table_dir), "files")
+    """Names of every file merged so far."""
+    return _read_all(spark, _commit_dirs(spark, table_dir), "files")
 
 
 def merge_exports(lines: DataFrame, table_dir: str) -> str | None:
     """Merge the export files held in ``lines`` into the table; files merged
     before are skipped. Returns the new commit folder, or None when nothing new arrived."""
     spark = lines.sparkSession
-    commits = _commit_dirs(table_dir)
+    commits = _commit_dirs(spark, table_dir)
     done = _read_all(spark, commits, "files")
     if done is not None:
         lines = lines.join(done.select("file_name"), "file_name", "left_anti")
@@ -55,30 +64,28 @@ def merge_exports(lines: DataFrame, table_dir: str) -> str | None:
     if files.limit(1).count() == 0:
         return None
     rows, malformed = csv_lines.scan_lines(lines)
-    staging = os.path.join(table_dir, STAGING, uuid.uuid4().hex)
+    target = os.path.join(table_dir, COMMITS, uuid.uuid4().hex)
     # Cleaned rows are written first, so the comparison with stored rows joins two plain scans.
-    clean_scanned(rows).write.parquet(os.path.join(staging, "candidates"))
-    fresh = spark.read.parquet(os.path.join(staging, "candidates"))
+    clean_scanned(rows).write.parquet(os.path.join(target, "candidates"))
+    fresh = spark.read.parquet(os.path.join(target, "candidates"))
     stored = _read_all(spark, commits, "rows")
     if stored is not None:
         fresh = fresh.join(stored, [n for n in fresh.columns], "left_anti")
-    fresh.write.parquet(os.path.join(staging, "rows"))
-    files.write.parquet(os.path.join(staging, "files"))
-    malformed.write.parquet(os.path.join(staging, "malformed"))
-    everything = spark.read.parquet(os.path.join(staging, "rows"))
+    fresh.write.parquet(os.path.join(target, "rows"))
+    files.write.parquet(os.path.join(target, "files"))
+    malformed.write.parquet(os.path.join(target, "malformed"))
+    everything = spark.read.parquet(os.path.join(target, "rows"))
     if stored is not None:
         everything = everything.unionByName(stored)
-    dictionary = labels.label_dictionary(everything, CSV_LABEL_COL)
-    dictionary.write.parquet(os.path.join(staging, "dictionary"))
-    target = os.path.join(local_path(table_dir), COMMITS, f"{len(commits) + 1:08d}")
-    os.makedirs(os.path.dirname(target), exist_ok=True)
-    os.rename(local_path(staging), target)
+    labels.label_dictionary(everything, CSV_LABEL_COL).write.parquet(os.path.join(target, "dictionary"))
+    marker = spark.createDataFrame([(str(len(commits) + 1),)], "value string").coalesce(1)
+    marker.write.mode("errorifexists").text(os.path.join(target, MARKER))
     return target
 
 
 def read_processed(spark: SparkSession, table_dir: str) -> DataFrame:
     """The processed table: every committed row with its class code from the latest dictionary."""
-    commits = _commit_dirs(table_dir)
+    commits = _commit_dirs(spark, table_dir)
     if not commits:
         raise FileNotFoundError(f"no commits under {table_dir}")
     rows = _read_all(spark, commits, "rows")
@@ -87,5 +94,5 @@ def read_processed(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def label_dictionary_of(spark: SparkSession, table_dir: str) -> DataFrame:
-    commits = _commit_dirs(table_dir)
+    commits = _commit_dirs(spark, table_dir)
     return spark.read.parquet(os.path.join(commits[-1], "dictionary")).select(DATASET_COL, CSV_LABEL_COL, "GT")

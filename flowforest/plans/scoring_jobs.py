@@ -172,10 +172,20 @@ def shap_values(spark: SparkSession, root: str, model_name: str = SCORING_MODEL)
     return forest.shap_long(original_flows(spark, root), model)
 
 
+# Column order of the wide explanation table.
+WIDE_ORDER = [
+    "dst_port", "flow_duration", "total_fwd_packets", "total_bwd_packets", "total_length_fwd_packets",
+    "fwd_packet_length_max", "flow_bytes_per_s", "flow_iat_mean", "fwd_header_length", "init_win_bytes_forward",
+    "syn_flag_count", "psh_flag_count",
+]
+
+
 def shap_values_wide(spark: SparkSession, root: str, class_code: int = 0) -> DataFrame:
     """Class-0 SHAP values, one 32-bit float column per forest feature."""
     model = stored_forest(spark, root, SCORING_MODEL)
-    return forest.shap_wide(original_flows(spark, root), model, class_code)
+    wide = forest.shap_wide(original_flows(spark, root), model, class_code)
+    ordered = [f for f in WIDE_ORDER if f in wide.columns] + [f for f in model.features if f not in WIDE_ORDER]
+    return wide.select(ID_COL, *ordered)
 
 
 def global_shap_importance(spark: SparkSession, root: str) -> DataFrame:

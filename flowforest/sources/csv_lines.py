@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowforest.functions.columns import c
 from flowforest.schema import CSV_COLUMNS, CSV_IDENTIFIER_HEADERS
 
 # Most files whose headers are broadcast to every task.

@@ -22,7 +22,7 @@ def test_holdout_run_has_fixed_metrics(spark, encoded, scratch):
     assert out["precision_0"] is None and out["recall_0"] is None and out["area_under_pr"] == 1.0
     assert out["test_rows"] == out["n_7"] + out["n_10"] + out["n_11"] > 0
     run_dir = os.path.join(scratch, out["run_name"])
-    manifest = runs.read_manifest(run_dir)
+    manifest = runs.read_manifest(spark, run_dir)
     assert manifest["features"] == FEATURES and manifest["label_dictionary"][0] == {"label": "BENIGN", "GT": 0}
     assert os.path.isdir(os.path.join(run_dir, f"test_data-{out['run_name'][-15:]}"))
     assert not os.path.exists(os.path.join(run_dir, "force_table"))

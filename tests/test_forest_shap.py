@@ -174,3 +174,18 @@ def test_join_walk_matches_shipped_forest(spark):
     assert set(shipped) == set(joined)
     for k, (pred, prob) in shipped.items():
         assert joined[k][0] == pred and np.allclose(joined[k][1], prob, atol=1e-12)
+
+
+def test_size_caps_fall_back_to_the_same_values(spark, monkeypatch):
+    from flowforest.functions import tree_shap
+
+    rng = np.random.default_rng(9)
+    nodes = node_table(spark, random_forest_rows(rng))
+    flat = forest.load_forest(nodes, "m", ["f0", "f1", "f2", "f3"])
+    x = rng.integers(0, 10, (5, 4)).astype(float)
+    full = shap_values(leaf_paths(flat), x, 4)
+    monkeypatch.setattr(tree_shap, "MAX_TABLE_CELLS", 1)
+    monkeypatch.setattr(tree_shap, "MAX_SPREAD_CELLS", 1)
+    capped = leaf_paths(flat)
+    assert capped.table is None
+    assert np.allclose(shap_values(capped, x, 4), full, atol=1e-12)
