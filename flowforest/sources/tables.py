@@ -26,12 +26,3 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job output")
     return os.path.join(root, *parts, uuid.uuid4().hex)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file calls can use the path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return path

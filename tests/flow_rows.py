@@ -1,4 +1,4 @@
-"""Small flow-record frames built inside tests."""
+"""Small flow-record frames built inside tests; every flow, address and label here is made up for the tests."""
 
 import datetime as dt
 
