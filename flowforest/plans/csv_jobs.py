@@ -68,12 +68,14 @@ def preprocess_exports(lines: DataFrame, out_dir: str) -> DataFrame:
     rows, malformed = csv_lines.scan_lines(lines)
     filtered = filter_scanned(rows)
     clean = filtered.dropDuplicates()
-    dictionary = labels.label_dictionary(filtered, CSV_LABEL_COL)
+    # The dictionary is bounded by the number of classes: computed once, kept on the driver.
+    found = labels.label_dictionary(filtered, CSV_LABEL_COL).select("dataset", CSV_LABEL_COL, "GT")
+    kept = found.limit(labels.MAX_INLINE_LABELS + 1).collect()
+    dictionary = found if len(kept) > labels.MAX_INLINE_LABELS else spark.createDataFrame(kept, found.schema)
     encoded = labels.encode_labels(clean, dictionary, CSV_LABEL_COL)
     table = os.path.join(out_dir, "processed")
     csv_files.write_csv_table(encoded, table)
-    labels_written = dictionary.select("dataset", CSV_LABEL_COL, "GT")
-    labels_written.write.mode("overwrite").parquet(os.path.join(out_dir, "label_dictionary"))
+    dictionary.coalesce(1).write.mode("overwrite").parquet(os.path.join(out_dir, "label_dictionary"))
     malformed.write.mode("overwrite").parquet(os.path.join(out_dir, "malformed"))
     return csv_files.read_csv_table(spark, table)
 

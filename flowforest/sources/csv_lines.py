@@ -84,7 +84,12 @@ def scan_lines(lines: DataFrame, max_broadcast: int = MAX_BROADCAST_HEADERS) ->
         _parse_value(F.element_at("_f", F.col(_position_col(name))), kind).alias(name)
         for name, kind in CSV_COLUMNS
     ]
-    rows = good.select("file_name", F.col("line_no").cast("int"), *cols)
+    parsed = F.struct(F.col("file_name"), F.col("line_no").cast("int").alias("line_no"), *cols)
+    # Parsing inside a one-row generator keeps it to one evaluation per field:
+    # Catalyst does not push later filters (null, NaN, label checks) below a
+    # generator, so they read the parsed values instead of copying the parse
+    # expressions into their own conditions.
+    rows = good.select(F.inline(F.array(parsed)))
     return rows, malformed
 
 
