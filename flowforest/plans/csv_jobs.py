@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flowforest.operators import cleaning, labels
 from flowforest.schema import CSV_IDENTIFIER_COLUMNS, CSV_LABEL_COL, EXPORT_PREFIX
-from flowforest.sources import csv_files, csv_lines
+from flowforest.sources import csv_files, csv_lines, export_files
 from flowforest.sources.tables import read_table, shared_dir
 
 CSV_LINES = "flow_csv_lines"
@@ -80,6 +80,11 @@ def preprocess_exports(lines: DataFrame, out_dir: str) -> DataFrame:
     return csv_files.read_csv_table(spark, table)
 
 
+def preprocess_folder(spark: SparkSession, export_root: str, out_dir: str) -> DataFrame:
+    """Raw export files under ``export_root`` ('exports/<dataset>/*.csv') to the processed table in ``out_dir``."""
+    return preprocess_exports(export_files.read_export_lines(spark, export_root), out_dir)
+
+
 def preprocess_flows(spark: SparkSession, root: str) -> DataFrame:
     """Raw exports to the processed flow table, written to a shared folder and read back."""
     return preprocess_exports(csv_lines_table(spark, root), shared_dir(spark, "preprocess_flows"))

@@ -104,3 +104,40 @@ def test_text_survives_csv_round_trip(spark, scratch):
     csv_files.write_csv_table(df, path)
     back = csv_files.read_csv_table(spark, path)
     assert sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)
+
+
+def write_files(folder, files, line_break="\n"):
+    import os
+
+    for name, lines in files.items():
+        path = os.path.join(folder, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as fh:
+            fh.write(line_break.join(lines) + line_break)
+
+
+def test_export_folder_reads_as_numbered_lines(spark, scratch):
+    from flowforest.sources.export_files import read_export_lines
+
+    write_files(scratch, FILES)
+    got = sorted(tuple(r) for r in read_export_lines(spark, scratch).collect())
+    want = sorted(tuple(r) for r in lines_frame(spark).collect())
+    assert got == want
+
+
+def test_line_numbers_are_exact_across_file_blocks(spark, scratch):
+    from flowforest.sources.export_files import read_export_lines
+
+    many = {"exports/original/big.csv": [HEADER_A] + [f"f{i},10.0.0.{i % 250},80,{i}.5,20,99,BENIGN"
+                                                       for i in range(2000)]}
+    write_files(scratch, many, "\r\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = read_export_lines(spark, scratch)
+        assert lines.rdd.getNumPartitions() > 5
+        got = {r.line_no: r.line for r in lines.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert len(got) == 2001 and got[1] == HEADER_A
+    assert all(got[i + 2] == f"f{i},10.0.0.{i % 250},80,{i}.5,20,99,BENIGN" for i in range(2000))
