@@ -401,3 +401,49 @@ def score_by_join(
     if extra:
         out = out.join(df.select(c(id_col), *[c(k) for k in extra]), id_col)
     return out.select(*keep, "prediction", "probability")
+
+
+def tree_groups(nodes: DataFrame, model_name: str, max_nodes: int = MAX_BROADCAST_NODES) -> list[list[int]]:
+    """The model's trees cut into groups of at most ``max_nodes`` nodes (a larger tree stands alone)."""
+    sizes = (nodes.filter(F.col("model_name") == model_name).groupBy("tree_id").count()
+             .orderBy("tree_id").collect())
+    groups, current, total = [], [], 0
+    for r in sizes:
+        if current and total + r["count"] > max_nodes:
+            groups.append(current)
+            current, total = [], 0
+        current.append(r["tree_id"])
+        total += r["count"]
+    if current:
+        groups.append(current)
+    return groups
+
+
+def shap_long_by_tree_groups(
+    df: DataFrame,
+    nodes: DataFrame,
+    model_name: str,
+    features: list[str] | None = None,
+    id_col: str = ID_COL,
+    max_nodes: int = MAX_BROADCAST_NODES,
+) -> DataFrame:
+    """Tree SHAP for a forest too large to ship at once.
+
+    A forest's values are the mean of its trees' values, so each group of
+    trees (at most ``max_nodes`` nodes) is shipped and explained on its own,
+    weighted by its share of the trees, and the parts are summed per row,
+    class and feature with one aggregation.
+    """
+    features = forest_features(nodes, model_name) if features is None else features
+    groups = tree_groups(nodes, model_name, max_nodes)
+    n_trees = sum(len(g) for g in groups)
+    parts = None
+    for group in groups:
+        # A single tree above the limit is still explained alone: a tree is the unit MLlib itself holds in memory.
+        limit = 1 << 62 if len(group) == 1 else max_nodes
+        flat = load_forest(nodes.filter(F.col("tree_id").isin(group)), model_name, features, max_nodes=limit)
+        part = shap_long(df, flat, id_col=id_col).withColumn(
+            "shap_value", F.col("shap_value") * F.lit(len(group) / n_trees))
+        parts = part if parts is None else parts.unionByName(part)
+    return parts.groupBy(id_col, "class", "feature").agg(
+        F.first("feature_value").alias("feature_value"), F.sum("shap_value").alias("shap_value"))

@@ -167,9 +167,15 @@ def shap_base_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shap_values(spark: SparkSession, root: str, model_name: str = SCORING_MODEL) -> DataFrame:
-    """Tree SHAP value of every feature the forest tests, for every class, for every scored flow."""
-    model = stored_forest(spark, root, model_name)
-    return forest.shap_long(original_flows(spark, root), model)
+    """Tree SHAP value of every feature the forest tests, for every class, for every scored flow.
+    A forest over the shipping limit is explained in groups of trees."""
+    rows = original_flows(spark, root)
+    try:
+        model = stored_forest(spark, root, model_name)
+    except forest.ForestTooLarge:
+        out = forest.shap_long_by_tree_groups(rows, forest_nodes(spark, root), model_name)
+        return out.select(ID_COL, "class", "feature", "feature_value", "shap_value")
+    return forest.shap_long(rows, model)
 
 
 # Column order of the wide explanation table.

@@ -189,3 +189,21 @@ def test_size_caps_fall_back_to_the_same_values(spark, monkeypatch):
     capped = leaf_paths(flat)
     assert capped.table is None
     assert np.allclose(shap_values(capped, x, 4), full, atol=1e-12)
+
+
+def test_tree_groups_give_the_same_explanations(spark):
+    rng = np.random.default_rng(21)
+    nodes = node_table(spark, random_forest_rows(rng, n_trees=5, depth=4))
+    feats = ["f0", "f1", "f2", "f3"]
+    rows = spark.createDataFrame(
+        [(i, *map(float, rng.integers(0, 10, 4))) for i in range(40)],
+        "record_id long, f0 double, f1 double, f2 double, f3 double")
+    whole = forest.shap_long(rows, forest.load_forest(nodes, "m", feats))
+    groups = forest.tree_groups(nodes, "m", max_nodes=20)
+    assert len(groups) > 1 and sorted(t for g in groups for t in g) == [0, 1, 2, 3, 4]
+    split = forest.shap_long_by_tree_groups(rows, nodes, "m", feats, max_nodes=20)
+    a = {(r.record_id, r["class"], r.feature): (r.feature_value, r.shap_value) for r in whole.collect()}
+    b = {(r.record_id, r["class"], r.feature): (r.feature_value, r.shap_value) for r in split.collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        assert a[k][0] == b[k][0] and a[k][1] == pytest.approx(b[k][1], abs=1e-12)
