@@ -426,24 +426,30 @@ def shap_long_by_tree_groups(
     features: list[str] | None = None,
     id_col: str = ID_COL,
     max_nodes: int = MAX_BROADCAST_NODES,
+    **options,
 ) -> DataFrame:
-    """Tree SHAP for a forest too large to ship at once.
+    """Tree SHAP for a forest too large to ship at once; same output as ``shap_long``
+    with the same ``options`` (classes, with_values, class_col, keep, with_output).
 
-    A forest's values are the mean of its trees' values, so each group of
-    trees (at most ``max_nodes`` nodes) is shipped and explained on its own,
-    weighted by its share of the trees, and the parts are summed per row,
-    class and feature with one aggregation.
+    A forest's SHAP values, base values and probabilities are means over its
+    trees, so each group of trees (at most ``max_nodes`` nodes) is shipped and
+    explained on its own, weighted by its share of the trees, and the parts are
+    summed per row, class and feature with one aggregation.
     """
     features = forest_features(nodes, model_name) if features is None else features
     groups = tree_groups(nodes, model_name, max_nodes)
     n_trees = sum(len(g) for g in groups)
+    summed = ["shap_value"] + (["base_value", "probability"] if options.get("with_output") else [])
     parts = None
     for group in groups:
         # A single tree above the limit is still explained alone: a tree is the unit MLlib itself holds in memory.
         limit = 1 << 62 if len(group) == 1 else max_nodes
         flat = load_forest(nodes.filter(F.col("tree_id").isin(group)), model_name, features, max_nodes=limit)
-        part = shap_long(df, flat, id_col=id_col).withColumn(
-            "shap_value", F.col("shap_value") * F.lit(len(group) / n_trees))
+        part = shap_long(df, flat, id_col=id_col, **options)
+        part = part.select(*[(F.col(n) * F.lit(len(group) / n_trees)).alias(n) if n in summed else F.col(n)
+                             for n in part.columns])
         parts = part if parts is None else parts.unionByName(part)
-    return parts.groupBy(id_col, "class", "feature").agg(
-        F.first("feature_value").alias("feature_value"), F.sum("shap_value").alias("shap_value"))
+    keys = [n for n in parts.columns if n not in summed and n != "feature_value"]
+    firsts = [F.first("feature_value").alias("feature_value")] if "feature_value" in parts.columns else []
+    out = parts.groupBy(*keys).agg(*firsts, *[F.sum(n).alias(n) for n in summed])
+    return out.select(*parts.columns)

@@ -166,16 +166,19 @@ def shap_base_values(spark: SparkSession, root: str) -> DataFrame:
     return forest.base_values(forest_nodes(spark, root))
 
 
-def shap_values(spark: SparkSession, root: str, model_name: str = SCORING_MODEL) -> DataFrame:
-    """Tree SHAP value of every feature the forest tests, for every class, for every scored flow.
-    A forest over the shipping limit is explained in groups of trees."""
-    rows = original_flows(spark, root)
+def explain_stored(spark: SparkSession, root: str, rows: DataFrame, model_name: str, **options) -> DataFrame:
+    """Tree SHAP of rows under a stored forest (options as in ``forest.shap_long``):
+    the forest is shipped whole when under the limit, else in groups of trees."""
     try:
         model = stored_forest(spark, root, model_name)
     except forest.ForestTooLarge:
-        out = forest.shap_long_by_tree_groups(rows, forest_nodes(spark, root), model_name)
-        return out.select(ID_COL, "class", "feature", "feature_value", "shap_value")
-    return forest.shap_long(rows, model)
+        return forest.shap_long_by_tree_groups(rows, forest_nodes(spark, root), model_name, **options)
+    return forest.shap_long(rows, model, **options)
+
+
+def shap_values(spark: SparkSession, root: str, model_name: str = SCORING_MODEL) -> DataFrame:
+    """Tree SHAP value of every feature the forest tests, for every class, for every scored flow."""
+    return explain_stored(spark, root, original_flows(spark, root), model_name)
 
 
 # Column order of the wide explanation table.
@@ -188,9 +191,16 @@ WIDE_ORDER = [
 
 def shap_values_wide(spark: SparkSession, root: str, class_code: int = 0) -> DataFrame:
     """Class-0 SHAP values, one 32-bit float column per forest feature."""
-    model = stored_forest(spark, root, SCORING_MODEL)
-    wide = forest.shap_wide(original_flows(spark, root), model, class_code)
-    ordered = [f for f in WIDE_ORDER if f in wide.columns] + [f for f in model.features if f not in WIDE_ORDER]
+    rows = original_flows(spark, root)
+    try:
+        model = stored_forest(spark, root, SCORING_MODEL)
+        wide = forest.shap_wide(rows, model, class_code)
+        names = model.features
+    except forest.ForestTooLarge:
+        names = forest.forest_features(forest_nodes(spark, root), SCORING_MODEL)
+        long = explain_stored(spark, root, rows, SCORING_MODEL, classes=[class_code], with_values=False)
+        wide = long.groupBy(ID_COL).pivot("feature", names).agg(F.first("shap_value").cast("float"))
+    ordered = [f for f in WIDE_ORDER if f in names] + [f for f in names if f not in WIDE_ORDER]
     return wide.select(ID_COL, *ordered)
 
 
@@ -204,21 +214,21 @@ def global_shap_importance(spark: SparkSession, root: str) -> DataFrame:
     return agg.withColumn("rank", F.row_number().over(order))
 
 
-def _explained_for_class(rows: DataFrame, model, class_col: str, keep: list[str]) -> DataFrame:
+def _explained_for_class(rows: DataFrame, spark: SparkSession, root: str, model_name: str, class_col: str,
+                         keep: list[str]) -> DataFrame:
     """SHAP values of each row for the one class its ``class_col`` names."""
     rows = rows.withColumn("_k", F.col(class_col).cast("int"))
-    return forest.shap_long(rows, model, class_col="_k", keep=keep)
+    return explain_stored(spark, root, rows, model_name, class_col="_k", keep=keep)
 
 
 def force_table(spark: SparkSession, root: str) -> DataFrame:
     """For each exemplar flow, how each feature pushes its true class probability
     away from the base value: value, contribution, direction, rank."""
-    model = stored_forest(spark, root, SCORING_MODEL)
     scored = forest_predict(spark, root)
     picked = exemplars.exemplar_rows(scored, (10, 11, 7)).select(
         ID_COL, F.col(CODE_COL).alias("_gt"), F.col("probability").alias("_prob"))
     rows = original_flows(spark, root).join(picked, ID_COL)
-    long = _explained_for_class(rows, model, "_gt", ["_prob"])
+    long = _explained_for_class(rows, spark, root, SCORING_MODEL, "_gt", ["_prob"])
     base = forest.base_values(forest_nodes(spark, root)).filter(F.col("model_name") == SCORING_MODEL)
     out = long.join(F.broadcast(base.select("class", "base_value")), "class")
     order = Window.partitionBy(ID_COL).orderBy(F.abs("shap_value").desc(), F.col("feature"))
@@ -233,11 +243,10 @@ def force_table(spark: SparkSession, root: str) -> DataFrame:
 
 def explain_misclassified(spark: SparkSession, root: str) -> DataFrame:
     """Each misclassified flow's feature contributions toward the wrongly predicted class."""
-    model = stored_forest(spark, root, SCORING_MODEL)
     wrong = forest_predict(spark, root).filter(F.col(CODE_COL) != F.col("prediction")).select(
         ID_COL, "prediction")
     rows = original_flows(spark, root).join(wrong, ID_COL)
-    out = _explained_for_class(rows, model, "prediction", [CODE_COL, "prediction"])
+    out = _explained_for_class(rows, spark, root, SCORING_MODEL, "prediction", [CODE_COL, "prediction"])
     order = Window.partitionBy(ID_COL).orderBy(F.col("shap_value").desc(), F.col("feature"))
     return out.select(ID_COL, CODE_COL, "prediction", "feature", "shap_value",
                       F.row_number().over(order).alias("rank"))
@@ -245,10 +254,9 @@ def explain_misclassified(spark: SparkSession, root: str) -> DataFrame:
 
 def holdout_shap_summary(spark: SparkSession, root: str) -> DataFrame:
     """Mean contribution per feature toward the class a hold-out forest gives unseen attacks."""
-    model = stored_forest(spark, root, HOLDOUT_MODEL)
     rows = original_flows(spark, root).filter(F.col(CODE_COL).isin(list(HELD_OUT)))
-    scored = forest.score(rows, model, keep=[ID_COL]).select(ID_COL, "prediction")
+    scored = score_stored(spark, root, rows, HOLDOUT_MODEL, keep=[ID_COL]).select(ID_COL, "prediction")
     rows = rows.join(scored, ID_COL)
-    out = _explained_for_class(rows, model, "prediction", [CODE_COL])
+    out = _explained_for_class(rows, spark, root, HOLDOUT_MODEL, "prediction", [CODE_COL])
     return out.groupBy(CODE_COL, "feature").agg(
         F.count(F.lit(1)).alias("rows"), F.avg("shap_value").alias("mean_shap"))

@@ -207,3 +207,23 @@ def test_tree_groups_give_the_same_explanations(spark):
     assert a.keys() == b.keys()
     for k in a:
         assert a[k][0] == b[k][0] and a[k][1] == pytest.approx(b[k][1], abs=1e-12)
+
+
+def test_tree_groups_carry_class_choice_and_outputs(spark):
+    rng = np.random.default_rng(23)
+    nodes = node_table(spark, random_forest_rows(rng, n_trees=4, depth=4))
+    feats = ["f0", "f1", "f2", "f3"]
+    rows = spark.createDataFrame(
+        [(i, *map(float, rng.integers(0, 10, 4)), int(rng.integers(0, 3))) for i in range(30)],
+        "record_id long, f0 double, f1 double, f2 double, f3 double, GT int")
+    opts = dict(class_col="GT", keep=["GT"], with_output=True)
+    whole = forest.shap_long(rows, forest.load_forest(nodes, "m", feats), **opts)
+    split = forest.shap_long_by_tree_groups(rows, nodes, "m", feats, max_nodes=20, **opts)
+    assert split.columns == whole.columns
+    a = {(r.record_id, r.feature): r for r in whole.collect()}
+    b = {(r.record_id, r.feature): r for r in split.collect()}
+    assert a.keys() == b.keys()
+    for k, r in a.items():
+        assert r["class"] == b[k]["class"] == r.GT
+        for col in ("shap_value", "base_value", "probability"):
+            assert r[col] == pytest.approx(b[k][col], abs=1e-12)

@@ -1,0 +1,30 @@
+"""The jobs give the same results when the stored forest is over the shipping limit."""
+
+import functools
+
+import pytest
+
+from flowforest.operators import forest
+from flowforest.plans import scoring_jobs
+from tests.conftest import as_rows, assert_same_rows
+
+JOBS = ["forest_predict", "shap_values_wide", "force_table", "explain_misclassified", "holdout_shap_summary",
+        "unseen_class_predictions"]
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_same_result_over_the_limit(spark, data_root, monkeypatch, name):
+    folder = f"{data_root}/sf0.001"
+    job = getattr(scoring_jobs, name)
+    normal = job(spark, folder)
+    want = as_rows(normal.collect(), normal.columns)
+
+    def too_large(*args, **kwargs):
+        raise forest.ForestTooLarge("forced for the test")
+
+    monkeypatch.setattr(scoring_jobs, "stored_forest", too_large)
+    monkeypatch.setattr(forest, "shap_long_by_tree_groups",
+                        functools.partial(forest.shap_long_by_tree_groups, max_nodes=400))
+    over = job(spark, folder)
+    assert over.columns == normal.columns
+    assert_same_rows(as_rows(over.collect(), over.columns), want)
