@@ -6,8 +6,9 @@ label dictionary of the whole table after it. A merge writes all of that into
 a fresh commit folder and, last, a small 'committed' marker holding its
 sequence number; readers ignore folders without a marker, so a failed merge
 leaves nothing visible and is simply run again. Everything goes through Spark
-readers and writers, so any filesystem the cluster writes to works. One merge
-runs at a time per table. Class codes are not stored with the rows:
+readers and writers, so any filesystem the cluster writes to works. Rows are
+stored sorted by edition, so a merge compares new rows only with the stored
+rows of the editions it touches (other editions' row groups are skipped). One merge runs at a time per table. Class codes are not stored with the rows:
 readers apply the latest dictionary, so when a new label appears every
 edition is recoded by writing one small dictionary, never by rewriting rows.
 """
@@ -47,6 +48,18 @@ def _read_all(spark: SparkSession, dirs: list[str], part: str) -> DataFrame | No
     return spark.read.parquet(*paths) if paths else None
 
 
+def _stored_rows(spark: SparkSession, dirs: list[str], columns: list[str], editions=None) -> DataFrame | None:
+    """Committed rows, optionally only some editions: rows are stored sorted by
+    edition, so the pushed-down filter skips other editions' row groups."""
+    if not dirs:
+        return None
+    schema = spark.read.parquet(os.path.join(dirs[0], "candidates")).schema
+    rows = spark.read.schema(schema).parquet(*[os.path.join(d, "rows") for d in dirs])
+    if editions is not None:
+        rows = rows.filter(F.col(DATASET_COL).isin(list(editions)))
+    return rows.select(*columns)
+
+
 def merged_files(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """Names of every file merged so far."""
     return _read_all(spark, _commit_dirs(spark, table_dir), "files")
@@ -68,15 +81,15 @@ def merge_exports(lines: DataFrame, table_dir: str) -> str | None:
     # Cleaned rows are written first, so the comparison with stored rows joins two plain scans.
     clean_scanned(rows).write.parquet(os.path.join(target, "candidates"))
     fresh = spark.read.parquet(os.path.join(target, "candidates"))
-    stored = _read_all(spark, commits, "rows")
+    columns = fresh.columns
+    editions = [r[0] for r in fresh.select(DATASET_COL).distinct().collect()]
+    stored = _stored_rows(spark, commits, columns, editions)
     if stored is not None:
-        fresh = fresh.join(stored, [n for n in fresh.columns], "left_anti")
-    fresh.write.parquet(os.path.join(target, "rows"))
+        fresh = fresh.join(stored, columns, "left_anti")
+    fresh.sortWithinPartitions(DATASET_COL).write.parquet(os.path.join(target, "rows"))
     files.write.parquet(os.path.join(target, "files"))
     malformed.write.parquet(os.path.join(target, "malformed"))
-    everything = spark.read.parquet(os.path.join(target, "rows"))
-    if stored is not None:
-        everything = everything.unionByName(stored)
+    everything = _stored_rows(spark, commits + [target], columns)
     labels.label_dictionary(everything, CSV_LABEL_COL).write.parquet(os.path.join(target, "dictionary"))
     marker = spark.createDataFrame([(str(len(commits) + 1),)], "value string").coalesce(1)
     marker.write.mode("errorifexists").text(os.path.join(target, MARKER))
@@ -88,7 +101,8 @@ def read_processed(spark: SparkSession, table_dir: str) -> DataFrame:
     commits = _commit_dirs(spark, table_dir)
     if not commits:
         raise FileNotFoundError(f"no commits under {table_dir}")
-    rows = _read_all(spark, commits, "rows")
+    columns = spark.read.parquet(os.path.join(commits[0], "candidates")).columns
+    rows = _stored_rows(spark, commits, columns)
     dictionary = spark.read.parquet(os.path.join(commits[-1], "dictionary"))
     return labels.encode_labels(rows, dictionary, CSV_LABEL_COL)
 
