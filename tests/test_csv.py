@@ -141,3 +141,18 @@ def test_line_numbers_are_exact_across_file_blocks(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert len(got) == 2001 and got[1] == HEADER_A
     assert all(got[i + 2] == f"f{i},10.0.0.{i % 250},80,{i}.5,20,99,BENIGN" for i in range(2000))
+
+
+def test_preprocessing_a_folder_equals_preprocessing_its_lines(spark, data_root, scratch):
+    import os
+
+    from tests.conftest import as_rows
+
+    lines = spark.read.parquet(f"{data_root}/sf0.001/flow_csv_lines.parquet")
+    files = {}
+    for r in lines.orderBy("file_name", "line_no").collect():
+        files.setdefault(r.file_name, []).append(r.line)
+    write_files(os.path.join(scratch, "raw"), files)
+    from_folder = csv_jobs.preprocess_folder(spark, os.path.join(scratch, "raw"), os.path.join(scratch, "a"))
+    from_lines = csv_jobs.preprocess_exports(lines, os.path.join(scratch, "b"))
+    assert as_rows(from_folder.collect(), from_lines.columns) == as_rows(from_lines.collect(), from_lines.columns)
