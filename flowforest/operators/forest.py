@@ -6,7 +6,9 @@ bounded object: its node count is checked against a limit before it is
 shipped to the tasks inside the scoring closure (PySpark broadcasts closures
 above its size threshold), as MLlib does with its own models. Rows are then
 scored and explained where they lie, in Arrow batches, with no shuffle.
-Beyond the limit, ``score_by_join`` walks the trees by joins instead.
+Beyond the limit, ``score_by_join`` walks the trees by joins instead, and
+``shap_long_by_tree_groups`` explains size-bounded groups of trees one at a
+time and sums their tree-weighted parts.
 """
 
 from __future__ import annotations
