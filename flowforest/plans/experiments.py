@@ -213,8 +213,10 @@ def tune_forest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def best_params(spark: SparkSession, root: str) -> DataFrame:
-    """Each grid point's validation weighted F1 and which point won."""
-    _, points, best = _tuned_original(spark, root)[:3]
+    """Each grid point's validation weighted F1 and which point won (the search
+    of ``tune_forest``, without refitting the winner)."""
+    train, _ = _original_split(spark, root)
+    _, points, best = training.tune_forest(train, FEATURES, refit=False)
     schema = "num_trees int, max_depth int, validation_f1 double, is_best boolean"
     return spark.createDataFrame(
         [(p.num_trees, p.max_depth, p.validation_f1, p is best) for p in points], schema)
