@@ -28,6 +28,17 @@ CUTS = 5
 MAX_RULES, MAX_CONDITIONS = 8, 4
 #: A rule must be right for this share of the documents it covers on the pruning part.
 LEAST_PRECISION = 0.9
+#: Hashes of a text's three-word windows, in order.
+WINDOWS = """if(size(words) < 3, cast(array() as array<bigint>),
+    transform(sequence(0, size(words) - 3), i -> xxhash64(words[i], words[i + 1], words[i + 2])))"""
+#: Words under any window that stands twice or more, from the sorted window hashes with their positions in the low bits.
+COVERED = """aggregate(
+    array_sort(transform(
+        filter(packed, (w, i) -> (i > 0 and shiftright(w ^ packed[i - 1], bits) = 0)
+            or (i + 1 < size(packed) and shiftright(w ^ packed[i + 1], bits) = 0)),
+        w -> w & (shiftleft(1L, bits) - 1))),
+    named_struct('n', 0L, 'upto', 0L),
+    (a, at) -> named_struct('n', a.n + at + 3 - greatest(at, a.upto), 'upto', at + 3), a -> a.n)"""
 MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
 
 
@@ -53,19 +64,15 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.size("words").cast("long").alias("n_words"),
         F.size("lines").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.expr("transform(words, word -> xxhash64(word))").alias("hashes"),
+        F.expr(WINDOWS).alias("windows"),
         F.length(F.bin(F.size("words"))).alias("bits"),
     )
     counts = ["id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_upper", "n_lines"]
-    windows = """if(size(hashes) < 3, cast(array() as array<bigint>), transform(sequence(0, size(hashes) - 3),
-        i -> shiftleft(xxhash64(hashes[i], hashes[i + 1], hashes[i + 2]), bits) | i))"""
-    rows = rows.select(*counts, "bits", F.sort_array(F.expr(windows)).alias("windows"))
-    again = """filter(windows, (w, i) -> (i > 0 and shiftright(w, bits) = shiftright(windows[i - 1], bits))
-        or (i + 1 < size(windows) and shiftright(w, bits) = shiftright(windows[i + 1], bits)))"""
-    starts = f"array_sort(transform({again}, w -> w & (shiftleft(1L, bits) - 1)))"
-    covered = f"""aggregate({starts}, named_struct('n', 0L, 'upto', 0L),
-        (a, at) -> named_struct('n', a.n + at + 3 - greatest(at, a.upto), 'upto', at + 3), a -> a.n)"""
-    rows = rows.select(*counts, F.expr(covered).alias("n_repeat_words"))
+    # Most texts repeat no window; only the others are worth sorting.
+    repeats = F.size(F.array_distinct("windows")) < F.size("windows")
+    packed = F.when(repeats, F.sort_array(F.expr("transform(windows, (w, i) -> shiftleft(w, bits) | i)")))
+    rows = rows.select(*counts, "bits", packed.alias("packed"))
+    rows = rows.select(*counts, F.when(F.col("packed").isNull(), F.lit(0)).otherwise(F.expr(COVERED)).alias("n_repeat_words"))
     share = lambda part, whole: F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0))
     return rows.select(
         F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
