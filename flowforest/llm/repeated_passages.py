@@ -96,9 +96,9 @@ def find_repeated(docs: DataFrame, length: int = PASSAGE_WORDS, id_col: str = "d
     classes = texts.groupBy("name").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     copied = texts.join(classes.where("first != last"), "name").distinct()
     whole = copied.select("id", F.lit(0).alias("start_word"), F.col("words").cast("int").alias("end_word"), (F.col("id") == F.col("first")).alias("first"))
-    distinct = docs.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
 
-    suffixes = _suffixes(distinct, length).checkpoint().select("id", F.explode("keys").alias("key"))
+    # Texts stay where they are: copies are dropped by id from the short lists of suffixes.
+    suffixes = _suffixes(docs, length).join(classes.select(F.col("first").alias("id")), "id", "left_semi").checkpoint().select("id", F.explode("keys").alias("key"))
     shared = suffixes.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high").select("key")
     matches = suffixes.join(shared, "key").groupBy("id").agg(F.collect_set("key").alias("keys"))
     stretches = _extended(docs.join(matches, "id"), length).checkpoint()
