@@ -20,8 +20,8 @@ from flowforest.llm.corpus import fold_of, read_documents
 #: Each dictionary holds the starts of this many labelled documents of its language, so cut.
 EXCERPTS, EXCERPT_CHARS = 160, 700
 #: Long texts are compressed in pieces, each helped by the dictionary from its start.
-PIECE_CHARS = 8192
-LEVEL = 3
+PIECE_BYTES = 4096
+LEVEL = 9
 #: Choices are rejected when the runner-up is less than this share larger.
 LEAST_MARGIN = 0.01
 #: How steeply the score falls with the relative size of a language's result.
@@ -29,7 +29,12 @@ SHARPNESS = 60.0
 UNDETERMINED = "und"
 FOLDS, HELD_OUT_FOLD = 4, 2
 
-_LETTER = re.compile(r"[^\W\d_]")
+_NO_LETTERS = re.compile(r"[\W\d_]+")
+
+
+def plain(text: str) -> bytes:
+    """Lower-case letters with single spaces, so that symbols and layout cost nothing."""
+    return _NO_LETTERS.sub(" ", text).lower().encode()
 
 
 def learn_dictionaries(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, bytes]:
@@ -38,14 +43,14 @@ def learn_dictionaries(labelled: DataFrame, text_col: str = "text", lang_col: st
     Null labels and texts teach nothing. The sample is the ``EXCERPTS`` distinct
     excerpts of a language with the smallest hashes, so reruns agree.
     """
-    excerpt = F.lower(F.substring(text_col, 1, EXCERPT_CHARS))
+    excerpt = F.substring(text_col, 1, EXCERPT_CHARS)
     excerpts = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(lang_col).alias("lang"), excerpt.alias("excerpt"), F.xxhash64(excerpt).alias("order")
     )
     place = F.dense_rank().over(Window.partitionBy("lang").orderBy("order"))
     sample = excerpts.withColumn("place", place).where(F.col("place") <= EXCERPTS)
     joined = sample.groupBy("lang").agg(F.array_join(F.sort_array(F.collect_set("excerpt")), "\n").alias("content"))
-    return {r["lang"]: r["content"].encode() for r in joined.collect()}
+    return {r["lang"]: plain(r["content"]) for r in joined.collect()}
 
 
 class CompressionClassifier:
@@ -61,13 +66,13 @@ class CompressionClassifier:
 
     def classify(self, text: str | None) -> tuple[str, float, bool]:
         """Language, score and whether the margin was too narrow to trust."""
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not (letters := plain(text)).strip():
             return UNDETERMINED, 0.0, True
-        pieces = [text[i : i + PIECE_CHARS].lower().encode() for i in range(0, len(text), PIECE_CHARS)]
+        pieces = [letters[i : i + PIECE_BYTES] for i in range(0, len(letters), PIECE_BYTES)]
         sizes = np.array([sum(len(c.compress(p)) for p in pieces) for c in self.compressors], float)
         best = int(sizes.argmin())
         others = np.delete(sizes, best)
-        narrow = bool(others.size) and others.min() < sizes[best] * (1 + LEAST_MARGIN)
+        narrow = bool((others < sizes[best] * (1 + LEAST_MARGIN)).any())
         score = 1 / np.exp(SHARPNESS * (1 - sizes / sizes[best])).sum()
         return self.languages[best], float(score), narrow
 
