@@ -218,7 +218,10 @@ def shap_long(
             if class_col:
                 want = batch.column(class_col).to_numpy(zero_copy_only=False).astype(np.int64)
                 phi = shap_values(lp, x, p)  # (r, p, all classes)
-                chosen = phi[np.arange(r), :, want]  # (r, p)
+                # A class that the forest never saw has probability, base and contributions 0.
+                phi = np.concatenate([phi, np.zeros((r, p, 1))], axis=2)
+                known = np.minimum(want, phi.shape[2] - 1)
+                chosen = phi[np.arange(r), :, known]  # (r, p)
                 out_cls = np.repeat(want, p).astype(np.int32)
                 out_phi = chosen.reshape(-1)
             else:
@@ -235,8 +238,9 @@ def shap_long(
             if with_output:
                 prob = predict_proba(forest, x)
                 if class_col:
-                    cols.append(pa.array(np.repeat(lp.base[want], p)))
-                    cols.append(pa.array(np.repeat(prob[np.arange(r), want], p)))
+                    cols.append(pa.array(np.repeat(np.append(lp.base, 0.0)[known], p)))
+                    prob = np.concatenate([prob, np.zeros((r, 1))], axis=1)
+                    cols.append(pa.array(np.repeat(prob[np.arange(r), known], p)))
                 else:
                     cols.append(pa.array(np.tile(np.repeat(lp.base[cls], p), r)))
                     cols.append(pa.array(np.repeat(prob[:, cls], p, axis=1).reshape(-1)))
@@ -295,25 +299,23 @@ def base_values(nodes: DataFrame) -> DataFrame:
 def forest_summary(spark: SparkSession, nodes: DataFrame) -> DataFrame:
     """Per model and tree: nodes, leaves, depth, distinct features tested and root cover.
 
-    Depth comes from a recursive query that walks parent-to-child edges one
-    level per step, so no tree is ever gathered into one task.
+    Depth comes from pointer doubling: each node knows an ancestor and its
+    distance, and each round joins it with that ancestor's own. Rounds grow with
+    the logarithm of the depth, and no tree is ever gathered into one task.
     """
     edges = nodes.filter(F.col("left_child") >= 0).select(
         "model_name", "tree_id", F.col("node_id").alias("parent"),
         F.explode(F.array("left_child", "right_child")).alias("child"),
     )
-    view = f"forest_edges_{os.getpid()}_{id(edges)}"
-    edges.createOrReplaceTempView(view)
-    depth = spark.sql(f"""
-        WITH RECURSIVE walk(model_name, tree_id, node_id, level) AS (
-          SELECT DISTINCT model_name, tree_id, 0, 0 FROM {view}
-          UNION ALL
-          SELECT e.model_name, e.tree_id, e.child, w.level + 1
-          FROM walk w JOIN {view} e
-            ON e.model_name = w.model_name AND e.tree_id = w.tree_id AND e.parent = w.node_id
-        )
-        SELECT model_name, tree_id, max(level) AS depth FROM walk GROUP BY model_name, tree_id
-    """)
+    tree = ["model_name", "tree_id"]
+    roots = nodes.select(*tree, F.lit(0).alias("node_id"), F.lit(0).alias("up"), F.lit(0).alias("steps")).distinct()
+    walked = edges.select(*tree, F.col("child").alias("node_id"), F.col("parent").alias("up"), F.lit(1).alias("steps"))
+    walked = walked.union(roots).checkpoint()
+    while not walked.where("up != 0").isEmpty():
+        above = walked.select(*tree, F.col("node_id").alias("up"), F.col("up").alias("higher"), F.col("steps").alias("more"))
+        joined = walked.join(above, [*tree, "up"])
+        walked = joined.select(*tree, "node_id", F.col("higher").alias("up"), (F.col("steps") + F.col("more")).alias("steps")).checkpoint()
+    depth = walked.groupBy(*tree).agg(F.max("steps").alias("depth"))
     cover = F.aggregate("class_counts", F.lit(0.0), lambda acc, v: acc + v)
     stats = nodes.groupBy("model_name", "tree_id").agg(
         F.count(F.lit(1)).alias("nodes"),

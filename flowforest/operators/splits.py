@@ -83,30 +83,15 @@ def split_mode_sides(
 
 
 def class_counts(
-    isolated: DataFrame,
-    editions: DataFrame,
+    df: DataFrame,
     codes=(7, 10, 11),
     code_col: str = CODE_COL,
     partition_col: str = DATASET_COL,
 ) -> DataFrame:
-    """Per edition, the rows of each listed code (0 when absent) and their total.
-
-    One grouped count pivoted on the fixed code list; ``editions`` supplies
-    every edition, including those without an isolated row.
-    """
-    codes = list(codes)
-    counts = (
-        isolated.groupBy(c(partition_col))
-        .pivot(code_col, codes)
-        .agg(F.count(F.lit(1)))
-    )
-    names = [f"n_{k}" for k in codes]
-    counts = counts.select(c(partition_col), *[F.col(str(k)).alias(n) for k, n in zip(codes, names)])
-    out = editions.select(c(partition_col)).distinct().join(counts, partition_col, "left")
-    filled = [F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in names]
-    out = out.select(c(partition_col), *filled)
-    total = sum((F.col(n) for n in names[1:]), F.col(names[0]))
-    return out.withColumn("isolated_total", total)
+    """Per edition of ``df``, the rows of each listed code (0 when absent) and their total, in one aggregation."""
+    counts = [F.count(F.when(c(code_col) == k, 1)).alias(f"n_{k}") for k in codes]
+    total = F.count(F.when(c(code_col).isin(list(codes)), 1)).alias("isolated_total")
+    return df.groupBy(c(partition_col)).agg(*counts, total)
 
 
 def smallest_by(df: DataFrame, n: int, id_col: str = ID_COL, accuracy: int = 100_000) -> DataFrame:

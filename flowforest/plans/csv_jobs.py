@@ -19,9 +19,13 @@ def csv_lines_table(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, CSV_LINES)
 
 
-def csv_scan(spark: SparkSession, root: str) -> DataFrame:
-    """All raw export files read as one typed flow table, columns matched by header name."""
-    rows, _ = csv_lines.scan_lines(csv_lines_table(spark, root))
+def csv_scan(spark: SparkSession, root: str, malformed_dir: str | None = None) -> DataFrame:
+    """All raw export files read as one typed flow table, columns matched by header name.
+
+    Malformed lines are set aside as the table ``malformed_dir``, by default in a new shared folder.
+    """
+    rows, malformed = csv_lines.scan_lines(csv_lines_table(spark, root))
+    malformed.write.parquet(malformed_dir or shared_dir(spark, "malformed_lines"))
     return rows
 
 

@@ -85,6 +85,16 @@ def _forest_stage(model: PipelineModel) -> str:
     return f"{index}_{model.stages[index].uid}"
 
 
+def save_in_free_minute(model, run_root: str, dataset: str, manifest: dict) -> tuple[str, str]:
+    """Save the run under the present minute or, where that is taken, the next free one, so no fitted model is lost."""
+    now = dt.datetime.now()
+    while True:
+        try:
+            return save_run(model, run_root, dataset, manifest, now)
+        except runs.RunExists:
+            now += dt.timedelta(minutes=1)
+
+
 def run_experiment(
     encoded: DataFrame,
     dataset: str,
@@ -121,7 +131,7 @@ def run_experiment(
         "features": list(features), "label_dictionary": _dictionary_rows(encoded, dataset),
         "grid": [p.__dict__ for p in grid_points] if grid_points else None,
     }
-    name, run_dir = save_run(model, run_root, dataset, manifest)
+    name, run_dir = save_in_free_minute(model, run_root, dataset, manifest)
     key = name[-runs.RUN_KEY_LENGTH:]
     exported = export_test_set(test, run_dir, key, features)
     scored = training.predict(model, exported).persist()

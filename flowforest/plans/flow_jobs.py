@@ -1,11 +1,13 @@
 """Jobs over the flow record table: cleaning, encoding, splits and counts.
 
-Each job takes a Spark session and the folder holding the tables, and returns
-a lazy DataFrame; nothing runs until the caller acts on it.
+Each job takes a Spark session and the folder holding the tables, and returns a
+DataFrame. Jobs that encode labels first collect the small label dictionary.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from flowforest.operators import cleaning, features, labels, splits
 from flowforest.schema import (
     CODE_COL, DATASET_COL, FEATURES, HOLDOUT_CODES, HOLDOUT_KEYWORD, ID_COL, LABEL_COL, SPLIT_SEED, TRAIN_RATIO,
 )
-from flowforest.sources.tables import read_table
+from flowforest.sources.tables import read_table, shared_dir
 
 FLOW_RECORDS = "flow_records"
 
@@ -52,9 +54,12 @@ def clean_flows(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.clean_flow_table(flow_records(spark, root))
 
 
-def bad_row_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Every raw row cleaning removes, with its reason."""
-    return cleaning.bad_row_quarantine(flow_records(spark, root))
+def bad_row_quarantine(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
+    """Every raw row cleaning removes, with its reason, written as the quarantine
+    table ``table_dir`` (by default in a new shared folder) and read back."""
+    path = table_dir or shared_dir(spark, "quarantine")
+    cleaning.bad_row_quarantine(flow_records(spark, root)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _encoded(rows: DataFrame) -> DataFrame:
@@ -67,6 +72,15 @@ def encoded_flows(spark: SparkSession, root: str) -> DataFrame:
     return _encoded(flow_records(spark, root))
 
 
+def write_encoded_flows(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
+    """Write the encoded flows as ``<table_dir>/flows`` with the label dictionary of
+    each edition beside them as ``<table_dir>/labels``; read the flows back."""
+    path = table_dir or shared_dir(spark, "encoded")
+    label_dictionary(spark, root).write.parquet(os.path.join(path, "labels"))
+    encoded_flows(spark, root).write.parquet(os.path.join(path, "flows"))
+    return spark.read.parquet(os.path.join(path, "flows"))
+
+
 def edition_flows(spark: SparkSession, root: str, dataset: str) -> DataFrame:
     """Encoded clean flows of one edition. Codes are per edition, so the edition is
     filtered first and the filter reaches the Parquet scan."""
@@ -129,8 +143,7 @@ def split_dataset(spark: SparkSession, root: str, keywords=(HOLDOUT_KEYWORD, Non
 
 def class_counts(spark: SparkSession, root: str, codes=(7, 10, 11)) -> DataFrame:
     """Held-out test rows per edition and code, zero when absent, and their total."""
-    enc = encoded_flows(spark, root)
-    return splits.class_counts(splits.isolate_classes(enc, codes), enc, codes)
+    return splits.class_counts(encoded_flows(spark, root), codes)
 
 
 def head_sample(spark: SparkSession, root: str, n: int = 100_000) -> DataFrame:
@@ -183,8 +196,9 @@ def unique_records(spark: SparkSession, root: str) -> DataFrame:
 def late_flow_report(spark: SparkSession, root: str, late_after_seconds: int = 3600) -> DataFrame:
     """Per edition and capture day: flows, flows that arrived over an hour late, largest delay."""
     rows = unique_records(spark, root).filter(F.col("ts").isNotNull())
-    micros = F.unix_micros(F.col("ingested_at").cast("timestamp")) - F.unix_micros(F.col("ts").cast("timestamp"))
-    rows = rows.select(DATASET_COL, F.to_date("ts").alias("day"), ID_COL, (micros / 1e6).alias("delay"))
+    # Both times lack a zone; their difference must not pass through the session's.
+    delay = (F.col("ingested_at") - F.col("ts")).cast("interval second").cast("decimal(18,6)").cast("double")
+    rows = rows.select(DATASET_COL, F.to_date("ts").alias("day"), ID_COL, delay.alias("delay"))
     return rows.groupBy(DATASET_COL, "day").agg(
         F.count(ID_COL).alias("flows"),
         F.count(F.when(F.col("delay") > late_after_seconds, 1)).alias("late_flows"),
@@ -225,6 +239,30 @@ def holdout_codes_by_name(spark: SparkSession, root: str, group: str = HOLDOUT_K
     return labels.codes_by_name(label_dictionary(spark, root), names)
 
 
+def holdout_by_class_name(spark: SparkSession, root: str, group: str = HOLDOUT_KEYWORD) -> DataFrame:
+    """Side of each encoded flow when the catalogue's hold-out classes, by exact name, are the test set.
+
+    Codes shift when an edition lacks a label; names do not.
+    """
+    classes = read_table(spark, root, "attack_classes").filter(F.col("holdout_group") == group)
+    names = [r["class_name"] for r in classes.select("class_name").collect()]
+    side = F.when(F.col(LABEL_COL).isin(names), "test").otherwise("train")
+    return encoded_flows(spark, root).select(ID_COL, DATASET_COL, LABEL_COL, CODE_COL, side.alias("side"))
+
+
+def label_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Clean flows of one edition with equal features but different labels, one row per group."""
+    rows = clean_flows(spark, root)
+    pair = F.array_sort(F.collect_set(F.struct(LABEL_COL, ID_COL)))
+    # Adding 0.0 makes -0.0 and 0.0 one key.
+    keys = [(F.col(name) + F.lit(0)).alias(name) for name in FEATURES]
+    found = rows.groupBy(DATASET_COL, *keys).agg(F.min(LABEL_COL).alias("low"), F.max(LABEL_COL).alias("high"), pair.alias("pairs"))
+    ids = F.array_sort(F.transform("pairs", lambda p: p[ID_COL]))
+    names = F.array_distinct(F.transform("pairs", lambda p: p[LABEL_COL]))
+    conflicts = found.filter("low != high").select(DATASET_COL, names.alias("labels"), ids.alias("record_ids"))
+    return conflicts.select(F.col("record_ids")[0].alias("first_record_id"), DATASET_COL, "labels", "record_ids")
+
+
 def approx_distinct_flow_vectors(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Per edition and label: exact rows and an estimate of distinct flows (ids ignored).
 

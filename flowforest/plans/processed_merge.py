@@ -37,7 +37,9 @@ def _commit_dirs(spark: SparkSession, table_dir: str) -> list[str]:
     try:
         marks = spark.read.text(pattern).select(F.col("value").cast("int").alias("seq"),
                                                 F.col("_metadata.file_path").alias("path")).collect()
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     by_seq = sorted({(r["seq"], r["path"].rsplit("/" + MARKER + "/", 1)[0]) for r in marks})
     return [path for _, path in by_seq]

@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from flowforest.functions.columns import hash_fraction_bucket
 from flowforest.operators import splits
+from flowforest.plans import flow_jobs
 
 
 def test_hash_bucket_example(spark):
@@ -49,5 +50,21 @@ def test_smallest_by_is_exact(spark):
 
 def test_class_counts_include_editions_without_held_out_rows(spark):
     df = spark.createDataFrame([(1, "a", 7), (2, "a", 10), (3, "b", 0)], "record_id long, dataset string, GT int")
-    got = {r.dataset: tuple(r)[1:] for r in splits.class_counts(splits.isolate_classes(df), df).collect()}
+    got = {r.dataset: tuple(r)[1:] for r in splits.class_counts(df).collect()}
     assert got == {"a": (1, 1, 0, 2), "b": (0, 0, 0, 0)}
+
+
+def test_sides_by_class_name_survive_a_missing_label(spark, scratch, data_root):
+    """Without 'Bot' every later code shifts by one, but the held-out classes stay the same."""
+    flows = spark.read.parquet(f"{data_root}/sf0.001/flow_records.parquet")
+    flows.filter("label != 'Bot'").write.parquet(f"{scratch}/flow_records.parquet")
+    spark.read.parquet(f"{data_root}/sf0.001/attack_classes.parquet").write.parquet(f"{scratch}/attack_classes.parquet")
+    sides = flow_jobs.holdout_by_class_name(spark, scratch)
+    held_out = {r.label for r in sides.filter("side = 'test'").select("label").distinct().collect()}
+    assert held_out == {"PortScan", "SSH-Patator", "FTP-Patator"}
+
+
+def test_label_conflicts_group_equal_features_with_different_labels(spark, data_root):
+    found = flow_jobs.label_conflicts(spark, f"{data_root}/sf0.01").collect()
+    assert all(len(r.labels) == len(r.record_ids) > 1 and r.first_record_id == min(r.record_ids) for r in found)
+    assert all(r.labels == sorted(set(r.labels)) for r in found)
