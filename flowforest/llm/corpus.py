@@ -17,6 +17,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Text that a Python worker handles at once; a single longer text is handled alone.
 SLICE_BYTES = 24_000_000
 
+#: Ids sent to every executor at most, about 100 MB there; with more of them both sides are shuffled.
+BROADCAST_IDS = 2_000_000
+
 
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "documents")
@@ -32,6 +35,12 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``id`` is in ``ids``, without moving long rows where the counted ids are few enough."""
+    ids = ids.select("id").distinct().checkpoint()
+    return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "id", "left_semi")
+
+
 def text_slices(batch: pa.RecordBatch, text_column: int, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut an Arrow batch so that each slice holds at most ``most`` bytes of text, or one row."""
     texts = batch.column(text_column)

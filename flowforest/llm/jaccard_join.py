@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowforest.llm.components import connected_components
-from flowforest.llm.corpus import read_documents, text_slices
+from flowforest.llm.corpus import read_documents, text_slices, with_ids
 from flowforest.llm.word_arrays import mix, split_words
 
 SHINGLE_WORDS, LEAST_PERCENT = 5, 80
@@ -99,25 +99,36 @@ def block_keys(own: np.ndarray, percent: int, bands: list[Band]) -> np.ndarray:
     return np.concatenate(keys) if keys else np.empty(0, np.uint64)
 
 
-def sketches(docs: DataFrame, words_each: int, percent: int) -> DataFrame:
-    """Per row with words: id, size, two hashes that name the set, token bitmap and block keys; size 0 without words."""
+def sketches(docs: DataFrame, words_each: int) -> DataFrame:
+    """Per row: id, size of its set (0 without words), two hashes that name the set, and its token bitmap."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, 1, SLICE_BYTES):
                 sets = shingle_sets(part.column(1), words_each)
-                bands = size_bands(max(map(len, sets), default=0), percent)
-                keys = [block_keys(s, percent, bands).view(np.int64) for s in sets]
-                ends = np.cumsum([0, *map(len, keys)])
                 names = np.array([(s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64)) for s in sets], np.uint64).view(np.int64)
                 columns = [
                     part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(names[:, 0]), pa.array(names[:, 1]),
                     pa.array([_signature(s) for s in sets], pa.binary()),
-                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys))),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "size", "name1", "name2", "signature", "keys"])
+                yield pa.RecordBatch.from_arrays(columns, ["id", "size", "name1", "name2", "signature"])
+
+    return docs.mapInArrow(sketch, "id long, size long, name1 long, name2 long, signature binary")
+
+
+def blocks(docs: DataFrame, words_each: int, percent: int) -> DataFrame:
+    """Per row: id and the keys of its blocks. Cheap to find again, so they are never stored."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, 1, SLICE_BYTES):
+                sets = shingle_sets(part.column(1), words_each)
+                bands = size_bands(max(map(len, sets), default=0), percent)
+                keys = [block_keys(s, percent, bands).view(np.int64) for s in sets]
+                ends = pa.array(np.cumsum([0, *map(len, keys)]), pa.int32())
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(ends, pa.array(np.concatenate(keys)))], ["id", "keys"])
 
-    return docs.mapInArrow(sketch, "id long, size long, name1 long, name2 long, signature binary, keys array<bigint>")
+    return docs.mapInArrow(deal, "id long, keys array<bigint>")
 
 
 def _signature(own: np.ndarray) -> bytes:
@@ -204,8 +215,8 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, words_each: int, percent: i
                 values = pa.array(np.concatenate(sets).view(np.int64)) if sets else pa.array([], pa.int64())
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(ends, values)], ["id", "own"])
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = docs.join(wanted, "id", "left_semi").mapInArrow(build, "id long, own array<bigint>").checkpoint()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    sets = with_ids(docs, wanted).mapInArrow(build, "id long, own array<bigint>").checkpoint()
     both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
     common = both.select("a", "b", F.size(F.array_intersect("of_a", "of_b")).alias("n"), (F.size("of_a") + F.size("of_b")).alias("total"))
     return common.where(100 * F.col("n") >= percent * (F.col("total") - F.col("n"))).select("a", "b")
@@ -225,12 +236,12 @@ def join_similar(
     with its text count once; other columns are ignored. Ids are whole numbers.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    found = sketches(docs, words_each, percent).checkpoint()
+    found = sketches(docs, words_each).checkpoint()
     classes = found.where("size > 0").groupBy("size", "name1", "name2").agg(F.min("id").alias("first"))
-    firsts = found.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
+    firsts = with_ids(docs, classes.select(F.col("first").alias("id")))
 
     block = Window.partitionBy("key")
-    members = firsts.select("id", F.explode("keys").alias("key"))
+    members = blocks(firsts, words_each, percent).select("id", F.explode("keys").alias("key"))
     members = members.withColumns({"hub": F.min("id").over(block), "members": F.count("id").over(block)})
     members = members.where("members > 1").checkpoint()
     tried = members.where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
