@@ -29,7 +29,9 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Cuts only between a visible character and white space or before the last white space of a run, where SPLIT cuts too.
 COARSE = re.compile(f"[{_SPACE}]?[^{_SPACE}]+|[{_SPACE}]+(?=[{_SPACE}][^{_SPACE}])|[{_SPACE}]+")
 #: Pieces a worker remembers before it starts afresh; bounds its memory.
-REMEMBERED_PIECES = 500_000
+REMEMBERED_PIECES = 300_000
+#: Text encoded together.
+SLICE_BYTES = 10_000_000
 #: Ranks whose lists are sorted together.
 RANKS_AT_ONCE = 128
 #: Stands between pieces; no UTF-8 text has this byte.
@@ -217,7 +219,7 @@ def encode_documents(docs: DataFrame, vocab_file: str, id_col: str = "doc_id", t
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(Vocabulary(definition.value))
         for batch in batches:
-            for part in text_slices(batch, 1):
+            for part in text_slices(batch, 1, SLICE_BYTES):
                 ids, ends = encoder.encode(part.column(1).to_pylist())
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
                 yield pa.RecordBatch.from_arrays([part.column(0), lists], ["id", "ids"])

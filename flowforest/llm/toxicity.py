@@ -108,14 +108,16 @@ def _pool(p: Parameters, states: np.ndarray, mask: np.ndarray) -> tuple[np.ndarr
 
 
 def score_windows(p: Parameters, slots: np.ndarray, chars: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Score of each window. Gate inputs are computed once for each word, not for each window."""
-    vectors = _vectors(p, slots, chars)
-    gates = {d: vectors @ p[f"in_{d}"] + p[f"bias_{d}"] for d in "fb"}
+    """Score of each window. Gate inputs are computed once for each word of a stretch, not for each window."""
     out = np.empty(len(places), np.float32)
     for at in range(0, len(places), WINDOWS_AT_ONCE):
         place = places[at : at + WINDOWS_AT_ONCE].T
         place = place[: int((place >= 0).sum(0).max())]
         mask = (place >= 0).astype(np.float32)[:, :, None]
+        low, high = int(place[0].min()), int(place.max()) + 1
+        vectors = _vectors(p, slots[low:high], chars[low:high])
+        gates = {d: vectors @ p[f"in_{d}"] + p[f"bias_{d}"] for d in "fb"}
+        place = np.maximum(place - low, 0)  # the mask hides what lies beyond a text
         ahead = _read(gates["f"][place], mask, p["back_f"], range(len(place)))
         behind = _read(gates["b"][place], mask, p["back_b"], range(len(place) - 1, -1, -1))
         out[at : at + WINDOWS_AT_ONCE] = _pool(p, np.concatenate([ahead, behind], 2), mask)[2]
