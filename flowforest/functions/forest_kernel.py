@@ -40,6 +40,22 @@ class FlatForest:
         cover = self.counts.sum(axis=1, keepdims=True)
         return np.divide(self.counts, cover, out=np.zeros_like(self.counts), where=cover > 0)
 
+    def groups(self, most_bytes: int) -> list[FlatForest]:
+        """The trees in order, cut into forests of at most ``most_bytes`` of node data; a larger tree stands alone."""
+        ends = np.append(self.roots[1:], len(self.feature))
+        most_nodes = most_bytes // (8 * (4 + self.num_classes))
+        out, first = [], 0
+        while first < self.num_trees:
+            start = self.roots[first]
+            after = max(first + 1, int(np.searchsorted(ends, start + most_nodes, side="right")))
+            nodes = slice(start, ends[after - 1])
+            left, right = (np.where(side[nodes] >= 0, side[nodes] - start, -1) for side in (self.left, self.right))
+            roots = self.roots[first:after] - start
+            out.append(FlatForest(self.feature[nodes], self.threshold[nodes], left, right, self.counts[nodes], roots,
+                                  self.features, self.depth))
+            first = after
+        return out
+
 
 def tree_depth(left: np.ndarray, right: np.ndarray, root: int) -> int:
     depth, frontier = 0, np.array([root])
@@ -68,16 +84,11 @@ def reached_leaves(forest: FlatForest, x: np.ndarray) -> np.ndarray:
     return node
 
 
-def predict_proba(forest: FlatForest, x: np.ndarray) -> np.ndarray:
-    """Mean over trees of the reached leaf's class distribution, shape (rows, classes)."""
-    values = forest.leaf_values()
+def predict_proba(forest: FlatForest, x: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
+    """Mean over trees of the reached leaf's class distribution, shape (rows, classes).
+
+    ``values`` is the forest's ``leaf_values()`` where the caller has it already.
+    """
+    values = forest.leaf_values() if values is None else values
     leaves = reached_leaves(forest, x)
     return values[leaves].mean(axis=1)
-
-
-def argmax_with_tolerance(prob: np.ndarray, tol: float = 1e-12) -> np.ndarray:
-    """Index of the largest entry; entries within ``tol`` of it tie, and the smallest index wins."""
-    if prob.shape[0] == 0:
-        return np.zeros(0, dtype=np.float64)
-    top = prob.max(axis=1, keepdims=True)
-    return np.argmax(prob >= top - tol, axis=1).astype(np.float64)

@@ -1,14 +1,11 @@
 """Scoring and explaining flows with a random forest stored as a node table.
 
 A forest is a table with one row per tree node (model_name, tree_id, node_id,
-feature, threshold, left_child, right_child, class_counts). A model is a
-bounded object: its node count is checked against a limit before it is
-shipped to the tasks inside the scoring closure (PySpark broadcasts closures
-above its size threshold), as MLlib does with its own models. Rows are then
-scored and explained where they lie, in Arrow batches, with no shuffle.
-Beyond the limit, ``score_by_join`` walks the trees by joins instead, and
-``shap_long_by_tree_groups`` explains size-bounded groups of trees one at a
-time and sums their tree-weighted parts.
+feature, threshold, left_child, right_child, class_counts). Its trees are cut
+into groups of bounded size. Each group is shipped to the tasks inside one
+Python stage, and the stages follow each other over the same rows, adding
+their trees' part to an array column. Rows are scored and explained where they
+lie, with no shuffle, and a larger forest only takes more stages.
 """
 
 from __future__ import annotations
@@ -17,26 +14,24 @@ import os
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowforest.functions.columns import c
-from flowforest.functions.forest_kernel import FlatForest, argmax_with_tolerance, predict_proba, tree_depth
+from flowforest.functions.forest_kernel import FlatForest, predict_proba, tree_depth
 from flowforest.functions.tree_shap import leaf_paths, shap_values
 from flowforest.schema import CODE_COL, FEATURES, ID_COL
 
-# Most nodes a forest may have and still be broadcast to every task.
-MAX_BROADCAST_NODES = 4_000_000
+#: Node data that one Python stage ships to its tasks. Explanations take up to four times as much.
+GROUP_BYTES = 64_000_000
+#: How far contributions and base value may miss the forest's probability.
+ADDITIVITY_TOLERANCE = 1e-9
 
 NODE_COLUMNS = ["model_name", "tree_id", "node_id", "feature", "threshold", "left_child", "right_child",
                 "class_counts"]
 
 
-class ForestTooLarge(ValueError):
-    pass
-
-
 def _ship_by_value() -> None:
     """Send the batch kernels to Python workers inside the task closures, so
     executors need no installed copy of this package."""
@@ -48,38 +43,20 @@ def _ship_by_value() -> None:
         cloudpickle.register_pickle_by_value(sys.modules[name])
 
 
-def forest_features(nodes: DataFrame, model_name: str, order: list[str] = FEATURES) -> list[str]:
-    """Distinct features a model tests, in the order of ``order``."""
-    used = {
-        r["feature"]
-        for r in nodes.filter(F.col("model_name") == model_name)
-        .filter(F.col("feature").isNotNull()).select("feature").distinct().collect()
-    }
-    return [f for f in order if f in used]
-
-
-def node_count(nodes: DataFrame, model_name: str) -> int:
-    return nodes.filter(F.col("model_name") == model_name).count()
-
-
 def load_forest(
     nodes: DataFrame,
     model_name: str,
     features: list[str] | None = None,
-    max_nodes: int = MAX_BROADCAST_NODES,
 ) -> FlatForest:
-    """Read one model's nodes into flat arrays after checking the node count.
+    """Read one model's nodes into flat arrays. The forest is whole only here; tasks get groups of its trees.
 
     ``features`` fixes the feature index order; it defaults to the features
     the model tests, in flow-table column order.
     """
     model = nodes.filter(F.col("model_name") == model_name).select(*NODE_COLUMNS[1:])
-    n = model.count()
-    if n == 0:
-        raise KeyError(f"no nodes for model {model_name!r}")
-    if n > max_nodes:
-        raise ForestTooLarge(f"model {model_name!r} has {n} nodes, above the broadcast limit {max_nodes}")
     pdf = model.toPandas().sort_values(["tree_id", "node_id"]).reset_index(drop=True)
+    if pdf.empty:
+        raise KeyError(f"no nodes for model {model_name!r}")
     if features is None:
         used = set(pdf["feature"].dropna())
         features = [f for f in FEATURES if f in used] + sorted(used - set(FEATURES))
@@ -87,15 +64,18 @@ def load_forest(
     missing = set(pdf["feature"].dropna()) - set(index_of)
     if missing:
         raise ValueError(f"model tests features outside the given list: {sorted(missing)}")
-    key = {(int(t), int(k)): i for i, (t, k) in enumerate(zip(pdf["tree_id"], pdf["node_id"]))}
-    trees = pdf["tree_id"].to_numpy()
-
-    def glob(col):
-        return np.array(
-            [key[(int(t), int(v))] if v >= 0 else -1 for t, v in zip(trees, pdf[col].to_numpy())], dtype=np.int64
-        )
-
-    left, right = glob("left_child"), glob("right_child")
+    trees = pdf["tree_id"].to_numpy(np.int64)
+    places = (trees << 32) + pdf["node_id"].to_numpy(np.int64)
+
+    def place_of(tree: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """Where a tree's node stands (the last of repeated rows); -1 for no node."""
+        wanted = (tree << 32) + node
+        found = np.searchsorted(places, wanted, side="right") - 1
+        if (places[found] != wanted)[node >= 0].any():
+            raise KeyError(f"model {model_name!r} lacks nodes that others point to")
+        return np.where(node >= 0, found, -1)
+
+    left, right = (place_of(trees, pdf[n].fillna(-1).to_numpy(np.int64)) for n in ("left_child", "right_child"))
     feature = np.array([index_of[f] if isinstance(f, str) else -1 for f in pdf["feature"]], dtype=np.int64)
     # A split whose feature or threshold is missing cannot be evaluated: the
     # node then answers with its own class weights (the cover-weighted mean of its subtree).
@@ -103,7 +83,8 @@ def load_forest(
     feature = np.where((left >= 0) & (right >= 0) & ~np.isnan(threshold), feature, -1)
     threshold = np.nan_to_num(threshold, nan=0.0)
     counts = np.vstack([np.asarray(v, dtype=np.float64) for v in pdf["class_counts"]])
-    roots = np.array([key[(int(t), 0)] for t in sorted(set(trees.tolist()))], dtype=np.int64)
+    tree_ids = np.unique(trees)
+    roots = place_of(tree_ids, np.zeros_like(tree_ids))
     depth = max(tree_depth(left, right, int(r)) for r in roots)
     return FlatForest(feature, threshold, left, right, counts, roots, list(features), depth)
 
@@ -122,6 +103,34 @@ def _list_array(values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.array(values.reshape(-1), type=pa.float64()))
 
 
+def _sum_over_trees(rows: DataFrame, forest: FlatForest, out: str, kernel_of) -> DataFrame:
+    """``rows`` with the array column ``out``: the mean over all trees of what a kernel computes for each row.
+
+    ``kernel_of(group)`` gives a function without arguments, which a task calls
+    once for the function from an Arrow batch to a matrix with a line per row.
+    """
+    _ship_by_value()
+    schema = T.StructType([*rows.schema.fields, T.StructField(out, T.ArrayType(T.DoubleType(), False), False)])
+    for group in forest.groups(GROUP_BYTES):
+        rows = rows.mapInArrow(_adder(kernel_of(group), group.num_trees / forest.num_trees, out), schema)
+    return rows
+
+
+def _adder(kernel, share: float, out: str):
+    def run(batches):
+        compute = kernel()
+        field = pa.field(out, pa.list_(pa.field("element", pa.float64(), False)), False)
+        for batch in batches:
+            part = compute(batch) * share
+            columns, fields = batch.columns, list(batch.schema)
+            if fields[-1].name == out:  # what the groups before this one came to
+                part += columns.pop().flatten().to_numpy().reshape(part.shape)
+                fields.pop()
+            yield pa.RecordBatch.from_arrays([*columns, _list_array(part)], schema=pa.schema([*fields, field]))
+
+    return run
+
+
 def score(
     df: DataFrame,
     forest: FlatForest,
@@ -135,120 +144,118 @@ def score(
     prediction is its largest entry, ties within 1e-12 going to the smallest
     class code.
     """
-    _ship_by_value()
-    keep = list(keep)
     names = forest.features
-    fields = [df.schema[k] for k in keep]
-    schema = T.StructType(fields + [
-        T.StructField(prediction_col, T.DoubleType(), False),
-        T.StructField(probability_col, T.ArrayType(T.DoubleType(), False), False),
-    ])
 
-    def run(batches):
-        model = forest
-        for batch in batches:
-            prob = predict_proba(model, _matrix(batch, names))
-            pred = argmax_with_tolerance(prob)
-            cols = [batch.column(k) for k in keep] + [pa.array(pred, pa.float64()), _list_array(prob)]
-            yield pa.RecordBatch.from_arrays(cols, schema=pa.schema(
-                [pa.field(k, batch.schema.field(k).type) for k in keep]
-                + [pa.field(prediction_col, pa.float64(), False),
-                   pa.field(probability_col, pa.list_(pa.field("element", pa.float64(), False)), False)]
-            ))
+    def kernel_of(group: FlatForest):
+        def kernel():
+            values = group.leaf_values()
+            return lambda batch: predict_proba(group, _matrix(batch, names), values)
 
-    return df.select(*[c(k) for k in dict.fromkeys(keep + names)]).mapInArrow(run, schema)
+        return kernel
 
+    rows = df.select(*[c(k) for k in dict.fromkeys([*keep, *names])])
+    scored = _sum_over_trees(rows, forest, probability_col, kernel_of)
+    least = F.array_max(c(probability_col)) - F.lit(1e-12)
+    first = F.array_position(F.transform(c(probability_col), lambda p: p >= least), F.lit(True)) - 1
+    return scored.select(*[c(k) for k in keep], first.cast("double").alias(prediction_col), c(probability_col))
 
-def shap_long(
+
+def explain(
     df: DataFrame,
     forest: FlatForest,
     classes: list[int] | None = None,
     id_col: str = ID_COL,
-    with_values: bool = True,
     class_col: str | None = None,
     keep: list[str] = (),
-    with_output: bool = False,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Tree SHAP value per row, class and feature.
+    """Tree SHAP of each row in arrays: id, ``keep``, ``feature_values``, ``classes``, ``base_values``,
+    ``probabilities`` and ``contributions`` (all features of the first class, then of the next).
 
-    Output columns: id, ``keep`` columns, class, feature, feature_value (when
-    ``with_values``) and shap_value. With ``class_col`` each row is explained
-    for the one class that column names; otherwise for every class in
-    ``classes`` (all classes by default). ``with_output`` adds the forest's
-    base_value and the row's probability for the class.
+    With ``class_col`` each row is explained for the one class that column
+    names; otherwise for every class in ``classes`` (all classes by default).
+    A class that the forest never saw has probability, base and contributions 0.
 
     Explaining is CPU-bound, so rows are first spread round-robin over
     ``partitions`` tasks (see ``_task_count``).
     """
-    _ship_by_value()
-    classes = list(range(forest.num_classes)) if classes is None else list(classes)
-    paths = leaf_paths(forest)
-    names = forest.features
+    names, p = forest.features, len(forest.features)
+    codes = np.arange(forest.num_classes) if class_col else np.array(range(forest.num_classes) if classes is None else classes)
     keep = [k for k in keep if k != id_col]
-    cls = np.array(classes, dtype=np.int64)
-    p = len(names)
-    k = 1 if class_col else len(classes)
-    fields = [df.schema[id_col]] + [df.schema[n] for n in keep] + [
-        T.StructField("class", T.IntegerType(), False), T.StructField("feature", T.StringType(), False)]
-    if with_values:
-        fields.append(T.StructField("feature_value", T.DoubleType(), True))
-    fields.append(T.StructField("shap_value", T.DoubleType(), False))
-    schema = T.StructType(fields)
-    tail = [pa.field("class", pa.int32(), False), pa.field("feature", pa.string(), False)]
-    if with_values:
-        tail.append(pa.field("feature_value", pa.float64(), True))
-    tail.append(pa.field("shap_value", pa.float64(), False))
-    if with_output:
-        fields += [T.StructField("base_value", T.DoubleType(), False),
-                   T.StructField("probability", T.DoubleType(), False)]
-        tail += [pa.field("base_value", pa.float64(), False), pa.field("probability", pa.float64(), False)]
-        schema = T.StructType(fields)
-    selected = list(dict.fromkeys([id_col] + keep + names + ([class_col] if class_col else [])))
+    base = np.zeros(forest.num_classes)
 
-    def run(batches):
-        lp = paths
-        for batch in batches:
+    def kernel_of(group: FlatForest):
+        paths = leaf_paths(group)
+        base[:] += paths.base * (group.num_trees / forest.num_trees)
+
+        def compute(batch: pa.RecordBatch, values: np.ndarray) -> np.ndarray:
             x = _matrix(batch, names)
-            r = x.shape[0]
-            if r == 0:
-                continue
-            front = [batch.column(n) for n in [id_col] + keep]
-            take = pa.array(np.repeat(np.arange(r), k * p))
+            phi, prob = shap_values(paths, x, p, codes), predict_proba(group, x, values)[:, codes]
             if class_col:
                 want = batch.column(class_col).to_numpy(zero_copy_only=False).astype(np.int64)
-                phi = shap_values(lp, x, p)  # (r, p, all classes)
-                # A class that the forest never saw has probability, base and contributions 0.
-                phi = np.concatenate([phi, np.zeros((r, p, 1))], axis=2)
-                known = np.minimum(want, phi.shape[2] - 1)
-                chosen = phi[np.arange(r), :, known]  # (r, p)
-                out_cls = np.repeat(want, p).astype(np.int32)
-                out_phi = chosen.reshape(-1)
-            else:
-                phi = shap_values(lp, x, p, cls)  # (r, p, k)
-                out_cls = np.tile(np.repeat(cls, p), r).astype(np.int32)
-                out_phi = np.transpose(phi, (0, 2, 1)).reshape(-1)
-            out_feat = pa.DictionaryArray.from_arrays(
-                pa.array(np.tile(np.arange(p, dtype=np.int32), r * k)), pa.array(names, pa.string())
-            ).cast(pa.string())
-            cols = [col.take(take) for col in front] + [pa.array(out_cls), out_feat]
-            if with_values:
-                cols.append(pa.array(np.tile(x, (1, k)).reshape(-1)))
-            cols.append(pa.array(out_phi))
-            if with_output:
-                prob = predict_proba(forest, x)
-                if class_col:
-                    cols.append(pa.array(np.repeat(np.append(lp.base, 0.0)[known], p)))
-                    prob = np.concatenate([prob, np.zeros((r, 1))], axis=1)
-                    cols.append(pa.array(np.repeat(prob[np.arange(r), known], p)))
-                else:
-                    cols.append(pa.array(np.tile(np.repeat(lp.base[cls], p), r)))
-                    cols.append(pa.array(np.repeat(prob[:, cls], p, axis=1).reshape(-1)))
-            arrow_schema = pa.schema([batch.schema.field(n) for n in [id_col] + keep] + tail)
-            yield pa.RecordBatch.from_arrays(cols, schema=arrow_schema)
-
-    spread = df.select(*[c(n) for n in selected]).repartition(_task_count(df, partitions))
-    return spread.mapInArrow(run, schema)
+                own = np.arange(len(x)), np.minimum(want, len(codes))
+                phi = np.concatenate([phi, np.zeros((len(x), p, 1))], axis=2)[own[0], :, own[1]][:, :, None]
+                prob = np.concatenate([prob, np.zeros((len(x), 1))], axis=1)[own][:, None]
+            by_class = phi.transpose(0, 2, 1).reshape(len(x), phi.shape[2] * p)
+            return np.concatenate([prob, by_class], axis=1)
+
+        def kernel():
+            values = group.leaf_values()
+            return lambda batch: compute(batch, values)
+
+        return kernel
+
+    selected = dict.fromkeys([id_col, *keep, *names, *([class_col] if class_col else [])])
+    rows = df.select(*[c(n) for n in selected]).repartition(_task_count(df, partitions))
+    rows = _sum_over_trees(rows, forest, "_sums", kernel_of)
+    k = 1 if class_col else len(codes)
+    bases = F.array(*map(F.lit, base.tolist()))
+    if class_col:
+        own_class = c(class_col).cast("int")
+        shown, bases = F.array(own_class), F.array(F.coalesce(F.get(bases, own_class), F.lit(0.0)))
+    else:
+        shown, bases = F.array(*map(F.lit, codes.tolist())), F.array(*map(F.lit, base[codes].tolist()))
+    return rows.select(
+        c(id_col), *[c(n) for n in keep], F.array(*[c(n).cast("double") for n in names]).alias("feature_values"),
+        shown.alias("classes"), bases.alias("base_values"), F.slice("_sums", 1, k).alias("probabilities"),
+        F.slice("_sums", k + 1, max(1, k * p)).alias("contributions"),
+    )
+
+
+def additivity_breaks(explained: DataFrame, n_features: int, id_col: str = ID_COL) -> DataFrame:
+    """Rows and classes of ``explain`` whose base value and contributions miss the forest's probability:
+    id, class, explained and probability."""
+    rows = explained.select(c(id_col), "base_values", "probabilities", "contributions", F.posexplode("classes").alias("_k", "class"))
+    own = F.slice("contributions", F.col("_k") * n_features + 1, F.lit(n_features))
+    total = F.get("base_values", "_k") + F.aggregate(own, F.lit(0.0), lambda a, v: a + v)
+    rows = rows.select(c(id_col), "class", total.alias("explained"), F.get("probabilities", "_k").alias("probability"))
+    near = F.abs(F.col("explained") - F.col("probability")) <= ADDITIVITY_TOLERANCE
+    return rows.where(~F.coalesce(near, F.lit(False)))
+
+
+def long_form(
+    explained: DataFrame, features: list[str], id_col: str = ID_COL, with_values: bool = True, with_output: bool = False
+) -> DataFrame:
+    """``explain``'s arrays as one row per row, class and feature: id, kept columns, class, feature,
+    feature_value (when ``with_values``) and shap_value; ``with_output`` adds base_value and probability."""
+    arrays = ("feature_values", "classes", "base_values", "probabilities", "contributions")
+    kept = [c(n) for n in explained.columns if n not in arrays]
+    rows = explained.select(*kept, *arrays[:4], F.posexplode("contributions").alias("_at", "shap_value"))
+    p = max(1, len(features))
+    feature, number = F.col("_at") % p, (F.col("_at") / p).cast("int")
+    values = [F.get("feature_values", feature).alias("feature_value")] if with_values else []
+    output = [F.get("base_values", number).alias("base_value"), F.get("probabilities", number).alias("probability")]
+    return rows.select(
+        *kept, F.get("classes", number).cast("int").alias("class"), F.get(F.array(*map(F.lit, features)), feature).alias("feature"),
+        *values, "shap_value", *(output if with_output else []),
+    )
+
+
+def shap_long(
+    df: DataFrame, forest: FlatForest, id_col: str = ID_COL, with_values: bool = True, with_output: bool = False, **options
+) -> DataFrame:
+    """Tree SHAP value per row, class and feature (options as in ``explain``, columns as in ``long_form``)."""
+    return long_form(explain(df, forest, id_col=id_col, **options), forest.features, id_col, with_values, with_output)
 
 
 def _task_count(df: DataFrame, partitions: int | None) -> int:
@@ -262,27 +269,22 @@ def _task_count(df: DataFrame, partitions: int | None) -> int:
     return max(1, 2 * spark.sparkContext.defaultParallelism, shuffle)
 
 
+def force_rows(rows: DataFrame, forest: FlatForest, id_col: str = ID_COL, code_col: str = CODE_COL) -> DataFrame:
+    """How each feature pushes a row's true class probability away from the base value: id, class, feature,
+    feature_value, shap_value, direction, rank (largest push first), base_value and output_value."""
+    long = shap_long(rows, forest, id_col, with_output=True, class_col=code_col)
+    order = F.row_number().over(Window.partitionBy(id_col).orderBy(F.abs("shap_value").desc(), F.col("feature")))
+    direction = F.when(F.col("shap_value") > 0, "up").when(F.col("shap_value") < 0, "down").otherwise("none")
+    return long.select(id_col, "class", "feature", "feature_value", "shap_value", direction.alias("direction"),
+                       order.alias("rank"), "base_value", F.col("probability").alias("output_value"))
+
+
 def shap_wide(df: DataFrame, forest: FlatForest, class_code: int = 0, id_col: str = ID_COL,
               partitions: int | None = None) -> DataFrame:
     """One row per input row: id and one 32-bit float SHAP value per feature for one class."""
-    _ship_by_value()
-    paths = leaf_paths(forest)
-    names = forest.features
-    schema = T.StructType([df.schema[id_col]] + [T.StructField(n, T.FloatType(), False) for n in names])
-    arrow_schema = pa.schema([pa.field(id_col, pa.int64(), df.schema[id_col].nullable)]
-                             + [pa.field(n, pa.float32(), False) for n in names])
-    cls = np.array([class_code])
-
-    def run(batches):
-        lp = paths
-        for batch in batches:
-            x = _matrix(batch, names)
-            phi = shap_values(lp, x, len(names), cls)[:, :, 0].astype(np.float32)
-            cols = [batch.column(id_col)] + [pa.array(phi[:, j]) for j in range(len(names))]
-            yield pa.RecordBatch.from_arrays(cols, schema=arrow_schema)
-
-    spread = df.select(*[c(n) for n in dict.fromkeys([id_col] + names)]).repartition(_task_count(df, partitions))
-    return spread.mapInArrow(run, schema)
+    explained = explain(df, forest, [class_code], id_col, partitions=partitions)
+    values = [F.get("contributions", F.lit(i)).cast("float").alias(n) for i, n in enumerate(forest.features)]
+    return explained.select(c(id_col), *values)
 
 
 def base_values(nodes: DataFrame) -> DataFrame:
@@ -353,107 +355,3 @@ def nodes_from_mllib(spark: SparkSession, model_path: str, model_name: str, feat
         F.col("rightChild").cast("int").alias("right_child"),
         F.col("impurityStats").alias("class_counts"),
     )
-
-
-def score_by_join(
-    df: DataFrame,
-    nodes: DataFrame,
-    model_name: str,
-    keep: list[str] = (ID_COL, CODE_COL),
-    features: list[str] = FEATURES,
-    id_col: str = ID_COL,
-    checkpoint_every: int = 8,
-) -> DataFrame:
-    """Score rows with a forest too large to ship to every task.
-
-    Each (row, tree) pair walks down one level per step by an equi-join with
-    the model's nodes on (tree_id, node_id); tree ids are fanned out with a
-    generator, not a cross join. Lineage is cut with a checkpoint every few
-    levels. The leaves' class distributions are then averaged per row and
-    class with a partial aggregate. Same output as ``score``.
-    """
-    keep = list(keep)
-    model = nodes.filter(F.col("model_name") == model_name).select(
-        "tree_id", "node_id", "feature", "threshold", "left_child", "right_child", "class_counts")
-    trees = [r["tree_id"] for r in model.select("tree_id").distinct().collect()]
-    levels = forest_summary(df.sparkSession, nodes.filter(F.col("model_name") == model_name)).agg(
-        F.max("depth")).collect()[0][0] or 0
-    names = F.array(*[F.lit(f) for f in features])
-    state = df.select(c(id_col).alias("_id"), F.array(*[c(f).cast("double") for f in features]).alias("_x"),
-                      F.explode(F.array(*[F.lit(t) for t in trees])).alias("tree_id"), F.lit(0).alias("node_id"))
-    walkable = (F.col("left_child") >= 0) & (F.col("right_child") >= 0) & F.col("feature").isNotNull() \
-        & F.col("threshold").isNotNull()
-    for level in range(levels):
-        step = state.join(model, ["tree_id", "node_id"], "left")
-        value = F.element_at("_x", F.array_position(names, F.col("feature")).cast("int"))
-        nxt = F.when(walkable, F.when(value <= F.col("threshold"), F.col("left_child"))
-                     .otherwise(F.col("right_child"))).otherwise(F.col("node_id"))
-        state = step.select("_id", "_x", "tree_id", nxt.alias("node_id"))
-        if checkpoint_every and (level + 1) % checkpoint_every == 0 and df.sparkSession.sparkContext.getCheckpointDir():
-            state = state.checkpoint()
-    leaves = state.join(model.select("tree_id", "node_id", "class_counts"), ["tree_id", "node_id"])
-    cover = F.aggregate("class_counts", F.lit(0.0), lambda acc, v: acc + v)
-    per_class = leaves.select("_id", cover.alias("_cover"), F.posexplode("class_counts").alias("_k", "_n")).groupBy(
-        "_id", "_k").agg(F.avg(F.col("_n") / F.col("_cover")).alias("_p"))
-    probs = per_class.groupBy("_id").agg(F.sort_array(F.collect_list(F.struct("_k", "_p"))).alias("_kp"))
-    probability = F.transform("_kp", lambda s: s["_p"])
-    out = probs.select(F.col("_id").alias(id_col), probability.alias("probability"))
-    top = F.array_max("probability")
-    first = F.array_position(F.transform("probability", lambda p: p >= top - F.lit(1e-12)), F.lit(True))
-    out = out.withColumn("prediction", (first - 1).cast("double"))
-    extra = [k for k in keep if k != id_col]
-    if extra:
-        out = out.join(df.select(c(id_col), *[c(k) for k in extra]), id_col)
-    return out.select(*keep, "prediction", "probability")
-
-
-def tree_groups(nodes: DataFrame, model_name: str, max_nodes: int = MAX_BROADCAST_NODES) -> list[list[int]]:
-    """The model's trees cut into groups of at most ``max_nodes`` nodes (a larger tree stands alone)."""
-    sizes = (nodes.filter(F.col("model_name") == model_name).groupBy("tree_id").count()
-             .orderBy("tree_id").collect())
-    groups, current, total = [], [], 0
-    for r in sizes:
-        if current and total + r["count"] > max_nodes:
-            groups.append(current)
-            current, total = [], 0
-        current.append(r["tree_id"])
-        total += r["count"]
-    if current:
-        groups.append(current)
-    return groups
-
-
-def shap_long_by_tree_groups(
-    df: DataFrame,
-    nodes: DataFrame,
-    model_name: str,
-    features: list[str] | None = None,
-    id_col: str = ID_COL,
-    max_nodes: int = MAX_BROADCAST_NODES,
-    **options,
-) -> DataFrame:
-    """Tree SHAP for a forest too large to ship at once; same output as ``shap_long``
-    with the same ``options`` (classes, with_values, class_col, keep, with_output).
-
-    A forest's SHAP values, base values and probabilities are means over its
-    trees, so each group of trees (at most ``max_nodes`` nodes) is shipped and
-    explained on its own, weighted by its share of the trees, and the parts are
-    summed per row, class and feature with one aggregation.
-    """
-    features = forest_features(nodes, model_name) if features is None else features
-    groups = tree_groups(nodes, model_name, max_nodes)
-    n_trees = sum(len(g) for g in groups)
-    summed = ["shap_value"] + (["base_value", "probability"] if options.get("with_output") else [])
-    parts = None
-    for group in groups:
-        # A single tree above the limit is still explained alone: a tree is the unit MLlib itself holds in memory.
-        limit = 1 << 62 if len(group) == 1 else max_nodes
-        flat = load_forest(nodes.filter(F.col("tree_id").isin(group)), model_name, features, max_nodes=limit)
-        part = shap_long(df, flat, id_col=id_col, **options)
-        part = part.select(*[(F.col(n) * F.lit(len(group) / n_trees)).alias(n) if n in summed else F.col(n)
-                             for n in part.columns])
-        parts = part if parts is None else parts.unionByName(part)
-    keys = [n for n in parts.columns if n not in summed and n != "feature_value"]
-    firsts = [F.first("feature_value").alias("feature_value")] if "feature_value" in parts.columns else []
-    out = parts.groupBy(*keys).agg(*firsts, *[F.sum(n).alias(n) for n in summed])
-    return out.select(*parts.columns)

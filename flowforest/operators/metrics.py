@@ -128,17 +128,23 @@ def _weighted_f1_agg(counts: DataFrame) -> DataFrame:
 
 
 def pr_curve_terms(
-    scored: DataFrame, label_col: str = CODE_COL, score_col: str = PREDICTION_COL, threshold: float = 0.5
+    scored: DataFrame,
+    label_col: str = CODE_COL,
+    score_col: str = PREDICTION_COL,
+    threshold: float = 0.5,
+    weight_col: str | None = None,
 ) -> DataFrame:
     """Trapezoid areas of the precision-recall curve, one row per distinct score.
 
     Positives are rows whose label exceeds ``threshold``. Rows are first
     counted per distinct score (a small table), then running sums in
-    descending score order give each point.
+    descending score order give each point. With ``weight_col`` a row stands
+    for that many rows.
     """
+    weight = c(weight_col) if weight_col else F.lit(1)
     positive = (c(label_col) > F.lit(threshold)).cast("bigint")
     per_score = scored.groupBy(c(score_col).alias("score")).agg(
-        F.sum(positive).alias("pos"), F.count(F.lit(1)).alias("cnt")
+        F.sum(positive * weight).alias("pos"), F.sum(weight).alias("cnt")
     )
     order = Window.orderBy(F.col("score").desc())
     running = Window.orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, 0)
@@ -190,12 +196,15 @@ def metrics_report(
     """One row: accuracy, precision and recall of ``label``, weighted F1, PR area
     (and the scored row count first, with ``with_rows``).
 
-    The scored rows are read by two small aggregations (per class pair and per
-    score); both are combined by a union and a single final aggregate.
+    Without ``score_col`` the predicted code is the score; the curve then follows
+    from the counts per class pair too, and the scored rows are read once.
     """
-    score_col = prediction_col if score_col is None else score_col
     counts = per_class_counts(scored, label_col, prediction_col)
-    terms = pr_curve_terms(scored, label_col, score_col)
+    if score_col is None:
+        cells = confusion_matrix(scored, label_col, prediction_col)
+        terms = pr_curve_terms(cells, label_col, prediction_col, weight_col="rows")
+    else:
+        terms = pr_curve_terms(scored, label_col, score_col)
     cls = counts.select(
         F.lit("c").alias("kind"), "class", "support", "predicted", "tp",
         F.lit(None).cast("double").alias("area"), F.lit(None).cast("bigint").alias("P"),

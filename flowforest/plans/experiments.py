@@ -70,13 +70,7 @@ def force_table_of(spark: SparkSession, model, run_dir: str, picked: DataFrame,
     nodes = forest.nodes_from_mllib(spark, os.path.join(run_dir, "model", "stages", _forest_stage(model)),
                                     os.path.basename(run_dir), features)
     flat = forest.load_forest(nodes, os.path.basename(run_dir), features)
-    with_code = rows.join(picked.select(ID_COL), ID_COL).withColumn("_k", F.col(CODE_COL).cast("int"))
-    long = forest.shap_long(with_code, flat, class_col="_k", with_output=True)
-    order = F.row_number().over(
-        Window.partitionBy(ID_COL).orderBy(F.abs("shap_value").desc(), F.col("feature")))
-    direction = F.when(F.col("shap_value") > 0, "up").when(F.col("shap_value") < 0, "down").otherwise("none")
-    return long.select(ID_COL, "class", "feature", "feature_value", "shap_value", direction.alias("direction"),
-                       order.alias("rank"), "base_value", F.col("probability").alias("output_value"))
+    return forest.force_rows(rows.join(picked.select(ID_COL), ID_COL), flat)
 
 
 def _forest_stage(model: PipelineModel) -> str:

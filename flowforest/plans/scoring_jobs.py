@@ -1,18 +1,21 @@
 """Jobs that score, evaluate and explain flows with a stored forest.
 
 The stored forests live in the forest node table. Scoring and explanation run
-where the rows lie, with the (size-checked) forest broadcast to every task.
+where the rows lie; the forest is shipped to the tasks in groups of trees.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flowforest.functions.forest_kernel import FlatForest
 from flowforest.operators import exemplars, forest, labels, metrics
 from flowforest.plans.flow_jobs import label_dictionary, original_flows
 from flowforest.schema import CODE_COL, DATASET_COL, ID_COL, LABEL_COL
-from flowforest.sources.tables import read_table
+from flowforest.sources.tables import read_table, shared_dir
 
 SCORING_MODEL = "original-07-07-2026-1012"
 HOLDOUT_MODEL = "original-09-07-2026-0915"
@@ -23,19 +26,13 @@ def forest_nodes(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "forest_nodes")
 
 
-def stored_forest(spark: SparkSession, root: str, model_name: str, features: list[str] | None = None):
-    return forest.load_forest(forest_nodes(spark, root), model_name, features)
+def stored_forest(spark: SparkSession, root: str, model_name: str) -> FlatForest:
+    return forest.load_forest(forest_nodes(spark, root), model_name)
 
 
 def score_stored(spark: SparkSession, root: str, rows: DataFrame, model_name: str,
                  keep: list[str] = (ID_COL, CODE_COL)) -> DataFrame:
-    """Score rows with a stored forest: shipped to the tasks when its node count
-    is under the limit, walked by joins otherwise."""
-    try:
-        model = stored_forest(spark, root, model_name)
-    except forest.ForestTooLarge:
-        return forest.score_by_join(rows, forest_nodes(spark, root), model_name, keep)
-    return forest.score(rows, model, keep)
+    return forest.score(rows, stored_forest(spark, root, model_name), keep)
 
 
 def forest_predict(spark: SparkSession, root: str, model_name: str = SCORING_MODEL) -> DataFrame:
@@ -166,19 +163,24 @@ def shap_base_values(spark: SparkSession, root: str) -> DataFrame:
     return forest.base_values(forest_nodes(spark, root))
 
 
-def explain_stored(spark: SparkSession, root: str, rows: DataFrame, model_name: str, **options) -> DataFrame:
-    """Tree SHAP of rows under a stored forest (options as in ``forest.shap_long``):
-    the forest is shipped whole when under the limit, else in groups of trees."""
-    try:
-        model = stored_forest(spark, root, model_name)
-    except forest.ForestTooLarge:
-        return forest.shap_long_by_tree_groups(rows, forest_nodes(spark, root), model_name, **options)
-    return forest.shap_long(rows, model, **options)
+def shap_values(spark: SparkSession, root: str, model_name: str = SCORING_MODEL) -> DataFrame:
+    """Tree SHAP value of every feature the forest tests, for every class, for every scored flow.
+
+    Rows whose contributions do not add up to the forest's probability are
+    written to ``additivity_breaks`` in the job's output folder.
+    """
+    return checked_explanations(original_flows(spark, root), stored_forest(spark, root, model_name),
+                                shared_dir(spark, "shap_values"))
 
 
-def shap_values(spark: SparkSession, root: str, model_name: str = SCORING_MODEL) -> DataFrame:
-    """Tree SHAP value of every feature the forest tests, for every class, for every scored flow."""
-    return explain_stored(spark, root, original_flows(spark, root), model_name)
+def checked_explanations(rows: DataFrame, model: FlatForest, out_dir: str) -> DataFrame:
+    """Explain ``rows`` for every class, write the explanations and their additivity breaks under ``out_dir``."""
+    path = os.path.join(out_dir, "explanations")
+    forest.explain(rows, model).write.parquet(path)
+    explained = rows.sparkSession.read.parquet(path)
+    breaks = forest.additivity_breaks(explained, len(model.features))
+    breaks.write.parquet(os.path.join(out_dir, "additivity_breaks"))
+    return forest.long_form(explained, model.features)
 
 
 # Column order of the wide explanation table.
@@ -191,22 +193,15 @@ WIDE_ORDER = [
 
 def shap_values_wide(spark: SparkSession, root: str, class_code: int = 0) -> DataFrame:
     """Class-0 SHAP values, one 32-bit float column per forest feature."""
-    rows = original_flows(spark, root)
-    try:
-        model = stored_forest(spark, root, SCORING_MODEL)
-        wide = forest.shap_wide(rows, model, class_code)
-        names = model.features
-    except forest.ForestTooLarge:
-        names = forest.forest_features(forest_nodes(spark, root), SCORING_MODEL)
-        long = explain_stored(spark, root, rows, SCORING_MODEL, classes=[class_code], with_values=False)
-        wide = long.groupBy(ID_COL).pivot("feature", names).agg(F.first("shap_value").cast("float"))
+    model = stored_forest(spark, root, SCORING_MODEL)
+    wide, names = forest.shap_wide(original_flows(spark, root), model, class_code), model.features
     ordered = [f for f in WIDE_ORDER if f in names] + [f for f in names if f not in WIDE_ORDER]
     return wide.select(ID_COL, *ordered)
 
 
 def global_shap_importance(spark: SparkSession, root: str) -> DataFrame:
     """Features ranked by mean absolute contribution to each class probability."""
-    values = shap_values(spark, root)
+    values = forest.shap_long(original_flows(spark, root), stored_forest(spark, root, SCORING_MODEL), with_values=False)
     agg = values.groupBy("class", "feature").agg(
         F.avg(F.abs("shap_value")).alias("mean_abs_shap"), F.avg("shap_value").alias("mean_shap")
     )
@@ -214,39 +209,24 @@ def global_shap_importance(spark: SparkSession, root: str) -> DataFrame:
     return agg.withColumn("rank", F.row_number().over(order))
 
 
-def _explained_for_class(rows: DataFrame, spark: SparkSession, root: str, model_name: str, class_col: str,
-                         keep: list[str]) -> DataFrame:
-    """SHAP values of each row for the one class its ``class_col`` names."""
-    rows = rows.withColumn("_k", F.col(class_col).cast("int"))
-    return explain_stored(spark, root, rows, model_name, class_col="_k", keep=keep)
+def _scored_with_features(rows: DataFrame, model: FlatForest) -> DataFrame:
+    """Scored rows that still carry the features, so that some of them can be explained without a join."""
+    return forest.score(rows, model, keep=[ID_COL, CODE_COL, *model.features])
 
 
 def force_table(spark: SparkSession, root: str) -> DataFrame:
     """For each exemplar flow, how each feature pushes its true class probability
     away from the base value: value, contribution, direction, rank."""
-    scored = forest_predict(spark, root)
-    picked = exemplars.exemplar_rows(scored, (10, 11, 7)).select(
-        ID_COL, F.col(CODE_COL).alias("_gt"), F.col("probability").alias("_prob"))
-    rows = original_flows(spark, root).join(picked, ID_COL)
-    long = _explained_for_class(rows, spark, root, SCORING_MODEL, "_gt", ["_prob"])
-    base = forest.base_values(forest_nodes(spark, root)).filter(F.col("model_name") == SCORING_MODEL)
-    out = long.join(F.broadcast(base.select("class", "base_value")), "class")
-    order = Window.partitionBy(ID_COL).orderBy(F.abs("shap_value").desc(), F.col("feature"))
-    direction = (F.when(F.col("shap_value") > 0, "up").when(F.col("shap_value") < 0, "down")
-                 .otherwise("none"))
-    return out.select(
-        ID_COL, "class", "feature", "feature_value", "shap_value", direction.alias("direction"),
-        F.row_number().over(order).alias("rank"), "base_value",
-        F.element_at("_prob", F.col("class") + 1).alias("output_value"),
-    )
+    model = stored_forest(spark, root, SCORING_MODEL)
+    picked = exemplars.exemplar_rows(_scored_with_features(original_flows(spark, root), model), (10, 11, 7))
+    return forest.force_rows(picked, model)
 
 
 def explain_misclassified(spark: SparkSession, root: str) -> DataFrame:
     """Each misclassified flow's feature contributions toward the wrongly predicted class."""
-    wrong = forest_predict(spark, root).filter(F.col(CODE_COL) != F.col("prediction")).select(
-        ID_COL, "prediction")
-    rows = original_flows(spark, root).join(wrong, ID_COL)
-    out = _explained_for_class(rows, spark, root, SCORING_MODEL, "prediction", [CODE_COL, "prediction"])
+    model = stored_forest(spark, root, SCORING_MODEL)
+    wrong = _scored_with_features(original_flows(spark, root), model).filter(F.col(CODE_COL) != F.col("prediction"))
+    out = forest.shap_long(wrong, model, class_col="prediction", keep=[CODE_COL, "prediction"])
     order = Window.partitionBy(ID_COL).orderBy(F.col("shap_value").desc(), F.col("feature"))
     return out.select(ID_COL, CODE_COL, "prediction", "feature", "shap_value",
                       F.row_number().over(order).alias("rank"))
@@ -254,9 +234,8 @@ def explain_misclassified(spark: SparkSession, root: str) -> DataFrame:
 
 def holdout_shap_summary(spark: SparkSession, root: str) -> DataFrame:
     """Mean contribution per feature toward the class a hold-out forest gives unseen attacks."""
-    rows = original_flows(spark, root).filter(F.col(CODE_COL).isin(list(HELD_OUT)))
-    scored = score_stored(spark, root, rows, HOLDOUT_MODEL, keep=[ID_COL]).select(ID_COL, "prediction")
-    rows = rows.join(scored, ID_COL)
-    out = _explained_for_class(rows, spark, root, HOLDOUT_MODEL, "prediction", [CODE_COL])
+    model = stored_forest(spark, root, HOLDOUT_MODEL)
+    unseen = original_flows(spark, root).filter(F.col(CODE_COL).isin(list(HELD_OUT)))
+    out = forest.shap_long(_scored_with_features(unseen, model), model, class_col="prediction", keep=[CODE_COL])
     return out.groupBy(CODE_COL, "feature").agg(
         F.count(F.lit(1)).alias("rows"), F.avg("shap_value").alias("mean_shap"))

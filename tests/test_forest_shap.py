@@ -136,11 +136,6 @@ def test_unevaluable_split_answers_with_node_counts(spark):
     assert np.allclose(predict_proba(flat, np.array([[1.0]])), [[0.75, 0.25]])
 
 
-def test_load_forest_checks_the_node_limit(spark):
-    with pytest.raises(forest.ForestTooLarge):
-        forest.load_forest(node_table(spark, FIXED), "m", ["a", "b", "c"], max_nodes=5)
-
-
 def test_mllib_forest_round_trip(spark, scratch):
     rng = np.random.default_rng(0)
     n = 600
@@ -160,20 +155,34 @@ def test_mllib_forest_round_trip(spark, scratch):
     assert np.allclose(leaf_paths(flat).base + phi.sum(axis=1), [theirs[i] for i in range(20)], atol=1e-9)
 
 
-def test_join_walk_matches_shipped_forest(spark):
+def test_groups_of_trees_give_the_same_scores(spark, monkeypatch):
     rng = np.random.default_rng(11)
     nodes = node_table(spark, random_forest_rows(rng, n_trees=4, depth=5))
     rows = spark.createDataFrame(
         [(i, *map(float, rng.integers(0, 10, 4)), 0) for i in range(120)],
         "record_id long, f0 double, f1 double, f2 double, f3 double, GT int")
-    feats = ["f0", "f1", "f2", "f3"]
-    flat = forest.load_forest(nodes, "m", feats)
-    shipped = {r.record_id: (r.prediction, r.probability) for r in forest.score(rows, flat).collect()}
-    joined = {r.record_id: (r.prediction, r.probability)
-              for r in forest.score_by_join(rows, nodes, "m", features=feats).collect()}
-    assert set(shipped) == set(joined)
-    for k, (pred, prob) in shipped.items():
-        assert joined[k][0] == pred and np.allclose(joined[k][1], prob, atol=1e-12)
+    flat = forest.load_forest(nodes, "m", ["f0", "f1", "f2", "f3"])
+    whole = {r.record_id: (r.prediction, r.probability) for r in forest.score(rows, flat).collect()}
+    monkeypatch.setattr(forest, "GROUP_BYTES", 1)  # each tree is a group
+    assert len(flat.groups(1)) == 4 and sum(len(g.feature) for g in flat.groups(1)) == len(flat.feature)
+    parts = {r.record_id: (r.prediction, r.probability) for r in forest.score(rows, flat).collect()}
+    assert whole.keys() == parts.keys()
+    for k, (pred, prob) in whole.items():
+        assert parts[k][0] == pred and np.allclose(parts[k][1], prob, atol=1e-12)
+
+
+def test_broken_explanations_are_reported(spark):
+    rng = np.random.default_rng(6)
+    flat = forest.load_forest(node_table(spark, random_forest_rows(rng)), "m", ["f0", "f1", "f2", "f3"])
+    rows = spark.createDataFrame([(i, *map(float, rng.integers(0, 10, 4))) for i in range(30)],
+                                 "record_id long, f0 double, f1 double, f2 double, f3 double")
+    explained = forest.explain(rows, flat)
+    assert forest.additivity_breaks(explained, 4).count() == 0
+    # Deliberately wrong: row 7's contributions to class 1 (entries 4 to 7) are moved.
+    moved = F.transform("contributions", lambda v, i: F.when((F.col("record_id") == 7) & (i == 5), v + 0.01).otherwise(v))
+    breaks = forest.additivity_breaks(explained.withColumn("contributions", moved), 4).collect()
+    assert [(r.record_id, r["class"]) for r in breaks] == [(7, 1)]
+    assert breaks[0].explained - breaks[0].probability == pytest.approx(0.01)
 
 
 def test_size_caps_fall_back_to_the_same_values(spark, monkeypatch):
@@ -191,39 +200,21 @@ def test_size_caps_fall_back_to_the_same_values(spark, monkeypatch):
     assert np.allclose(shap_values(capped, x, 4), full, atol=1e-12)
 
 
-def test_tree_groups_give_the_same_explanations(spark):
+@pytest.mark.parametrize("options", [{}, {"class_col": "GT", "keep": ["GT"], "with_output": True}])
+def test_groups_of_trees_give_the_same_explanations(spark, monkeypatch, options):
     rng = np.random.default_rng(21)
     nodes = node_table(spark, random_forest_rows(rng, n_trees=5, depth=4))
-    feats = ["f0", "f1", "f2", "f3"]
     rows = spark.createDataFrame(
-        [(i, *map(float, rng.integers(0, 10, 4))) for i in range(40)],
-        "record_id long, f0 double, f1 double, f2 double, f3 double")
-    whole = forest.shap_long(rows, forest.load_forest(nodes, "m", feats))
-    groups = forest.tree_groups(nodes, "m", max_nodes=20)
-    assert len(groups) > 1 and sorted(t for g in groups for t in g) == [0, 1, 2, 3, 4]
-    split = forest.shap_long_by_tree_groups(rows, nodes, "m", feats, max_nodes=20)
-    a = {(r.record_id, r["class"], r.feature): (r.feature_value, r.shap_value) for r in whole.collect()}
-    b = {(r.record_id, r["class"], r.feature): (r.feature_value, r.shap_value) for r in split.collect()}
-    assert a.keys() == b.keys()
-    for k in a:
-        assert a[k][0] == b[k][0] and a[k][1] == pytest.approx(b[k][1], abs=1e-12)
-
-
-def test_tree_groups_carry_class_choice_and_outputs(spark):
-    rng = np.random.default_rng(23)
-    nodes = node_table(spark, random_forest_rows(rng, n_trees=4, depth=4))
-    feats = ["f0", "f1", "f2", "f3"]
-    rows = spark.createDataFrame(
-        [(i, *map(float, rng.integers(0, 10, 4)), int(rng.integers(0, 3))) for i in range(30)],
+        [(i, *map(float, rng.integers(0, 10, 4)), int(rng.integers(0, 4))) for i in range(40)],  # class 3 is unseen
         "record_id long, f0 double, f1 double, f2 double, f3 double, GT int")
-    opts = dict(class_col="GT", keep=["GT"], with_output=True)
-    whole = forest.shap_long(rows, forest.load_forest(nodes, "m", feats), **opts)
-    split = forest.shap_long_by_tree_groups(rows, nodes, "m", feats, max_nodes=20, **opts)
+    flat = forest.load_forest(nodes, "m", ["f0", "f1", "f2", "f3"])
+    whole = forest.shap_long(rows, flat, **options)
+    monkeypatch.setattr(forest, "GROUP_BYTES", 1000)
+    assert len(flat.groups(1000)) > 1
+    split = forest.shap_long(rows, flat, **options)
     assert split.columns == whole.columns
-    a = {(r.record_id, r.feature): r for r in whole.collect()}
-    b = {(r.record_id, r.feature): r for r in split.collect()}
-    assert a.keys() == b.keys()
+    a, b = ({(r.record_id, r["class"], r.feature): r for r in df.collect()} for df in (whole, split))
+    assert a.keys() == b.keys() and len(a) == 40 * 4 * (1 if options else 3)
     for k, r in a.items():
-        assert r["class"] == b[k]["class"] == r.GT
-        for col in ("shap_value", "base_value", "probability"):
+        for col in set(whole.columns) - {"feature"}:
             assert r[col] == pytest.approx(b[k][col], abs=1e-12)
