@@ -302,8 +302,19 @@ def rescore_run(spark: SparkSession, run_root: str, model_name: str, nodes: Data
     and measure them. One row: model name, run key, test rows and five metrics."""
     key = model_name[-runs.RUN_KEY_LENGTH:]
     test = csv_files.read_csv_table(spark, os.path.join(run_root, f"test_data-{key}"))
-    flat = forest.load_forest(nodes, model_name)
-    scored = forest.score(test, flat)
+    return _measured(forest.score(test, forest.load_forest(nodes, model_name)), model_name)
+
+
+def rescore_saved_run(spark: SparkSession, run_root: str, run_name: str) -> DataFrame:
+    """Reload a run that ``run_experiment`` saved under ``run_root``, its fitted model and its test set, and
+    measure it again. Same columns as ``rescore_run``."""
+    run_dir = os.path.join(run_root, run_name)
+    test = csv_files.read_csv_table(spark, os.path.join(run_dir, f"test_data-{run_name[-runs.RUN_KEY_LENGTH:]}"))
+    model = PipelineModel.load(os.path.join(run_dir, "model"))
+    return _measured(training.predict(model, test), run_name)
+
+
+def _measured(scored: DataFrame, name: str) -> DataFrame:
     report = metrics.metrics_report(scored, with_rows=True)
-    return report.select(F.lit(model_name).alias("model_name"), F.lit(key).alias("run_key"),
+    return report.select(F.lit(name).alias("model_name"), F.lit(name[-runs.RUN_KEY_LENGTH:]).alias("run_key"),
                          F.col("rows").alias("test_rows"), *METRIC_COLUMNS)

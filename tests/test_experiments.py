@@ -41,6 +41,14 @@ def test_random_run_beats_the_majority_class(spark, encoded, scratch):
         assert r.b + r.s == pytest.approx(r.o, abs=1e-9)
 
 
+def test_saved_run_is_reloaded_with_the_same_metrics(spark, encoded, scratch):
+    out = experiments.run_experiment(encoded, "original", scratch, num_trees=5, max_depth=5)
+    again = experiments.rescore_saved_run(spark, scratch, out["run_name"]).first()
+    assert again.model_name == out["run_name"] and again.test_rows == out["test_rows"]
+    for name in experiments.METRIC_COLUMNS:
+        assert again[name] == pytest.approx(out[name], abs=1e-12)
+
+
 def test_runs_are_never_overwritten(spark, encoded, scratch):
     model = training.fit_forest(encoded.limit(200), FEATURES, 2, 2)
     now = dt.datetime(2026, 7, 6, 12, 0)
