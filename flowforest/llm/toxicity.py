@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowforest.llm.corpus import fold_of, read_documents, text_slices
@@ -229,11 +229,27 @@ def learn_network(labelled: DataFrame, text_col: str = "text", toxic_col: str =
     """
     rows = labelled.where(F.col(text_col).isNotNull() & F.col(toxic_col).isNotNull())
     rows = rows.select(F.substring(text_col, 1, TRAIN_CHARS).alias("text"), (F.col(toxic_col) == 1).alias("toxic"))
-    order = (F.xxhash64("text"), "text")
-    sample = [row for label in (True, False) for row in rows.where(F.col("toxic") == label).orderBy(*order).limit(DOCS_PER_LABEL).collect()]
+    rows = rows.withColumn("order", F.xxhash64("text"))
+    place = F.row_number().over(Window.partitionBy("toxic").orderBy("order", "text"))
+    sample = rows.withColumn("place", place).where(F.col("place") <= DOCS_PER_LABEL).collect()
+    sample.sort(key=lambda row: (not row["toxic"], row["place"]))
     return train(pa.array([r["text"] for r in sample], pa.string()), np.array([r["toxic"] for r in sample], bool), seed)
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Text and ``toxic`` of the documents that ``learn_network`` picks among all labelled ones.
+
+    They are picked by the hashes of their texts, so that no other text is moved.
+    """
+    text = F.substring(text_col, 1, TRAIN_CHARS)
+    hashed = docs.where(F.col(text_col).isNotNull()).select(id_col, F.xxhash64(text).alias("_order"))
+    known = labels.where(F.col("toxic").isNotNull()).select(id_col, (F.col("toxic") == 1).cast("int").alias("toxic"))
+    place = F.row_number().over(Window.partitionBy("toxic").orderBy("_order", id_col))
+    picked = hashed.join(known, id_col).distinct().withColumn("_place", place).where(F.col("_place") <= DOCS_PER_LABEL).drop("_place")
+    texts = docs.select(id_col, text.alias(text_col), F.xxhash64(text).alias("_order"))
+    return texts.join(F.broadcast(picked), [id_col, "_order"]).select(text_col, "toxic")
+
+
 def score_toxicity(docs: DataFrame, network: Parameters, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: id and ``score``, 0 to 1. Null and empty texts score 0. Other columns are ignored."""
     shared = docs.sparkSession.sparkContext.broadcast(network)
@@ -249,11 +265,17 @@ def score_toxicity(docs: DataFrame, network: Parameters, id_col: str = "doc_id",
     return rows.mapInArrow(score, f"id {id_type}, score double").withColumnRenamed("id", id_col)
 
 
-def drop_toxic(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The documents that a network trained on the labelled ones scores under 0.5, with all their columns."""
-    network = learn_network(docs.join(labels.select(id_col, "toxic"), id_col))
-    scores = score_toxicity(docs, network, id_col).where("score >= 0.5").select(id_col).distinct()
-    return docs.join(scores, id_col, "left_anti")
+def drop_toxic(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows that a network trained on the labelled documents scores under 0.5, with all their columns."""
+    network = learn_network(labelled_sample(docs, labels, id_col, text_col), text_col)
+    shared, text_at = docs.sparkSession.sparkContext.broadcast(network), docs.columns.index(text_col)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, text_at, SLICE_BYTES):
+                yield part.filter(pa.array(score_texts(shared.value, part.column(text_at)) < 0.5))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
@@ -261,6 +283,6 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     docs = read_documents(spark, root)
     held_out = fold_of("doc_id", FOLDS) == HELD_OUT_FOLD
     labels = read_table(spark, root, "labels").select("doc_id", "toxic")
-    network = learn_network(docs.where(~held_out).join(labels, "doc_id"))
+    network = learn_network(labelled_sample(docs.where(~held_out), labels))
     scored = score_toxicity(docs, network)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
