@@ -35,10 +35,10 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose ``id`` is in ``ids``, without moving long rows where the counted ids are few enough."""
-    ids = ids.select("id").distinct().checkpoint()
-    return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "id", "left_semi")
+def with_ids(rows: DataFrame, ids: DataFrame, id_col: str = "id") -> DataFrame:
+    """The rows whose id is in ``ids``, without moving long rows where the counted ids are few enough."""
+    ids = ids.select(id_col).distinct().checkpoint()
+    return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, id_col, "left_semi")
 
 
 def text_slices(batch: pa.RecordBatch, text_column: int, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -31,6 +31,8 @@ SIGNATURE_BITS = 1024
 BAND_RATIO = 1.4
 #: Larger blocks are cut into parts, and each pair of parts is traversed by itself.
 BLOCK_MEMBERS = 4096
+#: Pairs of tree nodes that are compared together.
+NODE_PAIRS = 1 << 16
 
 
 def shingle_sets(texts: pa.Array, words_each: int) -> list[np.ndarray]:
@@ -144,26 +146,32 @@ def may_match(sizes, others, missing, others_missing, percent: int) -> np.ndarra
 
 
 def tree_pairs(sizes: np.ndarray, signatures: np.ndarray, groups: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of documents of different groups that may be similar, by dual traversal of a signature tree.
+    """Pairs of documents of different groups that may be similar."""
+    left, right = zip(*traversal(sizes, signatures, groups, percent), strict=True)
+    return np.concatenate(left), np.concatenate(right)
+
+
+def traversal(
+    sizes: np.ndarray, signatures: np.ndarray, groups: np.ndarray, percent: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of ``tree_pairs`` part by part, by dual traversal of a signature tree.
 
     A level of the tree has for each node: the bits that any and that all documents
-    below have, and their least and largest size.
+    below have, and their least and largest size and group. Node pairs go down the
+    tree at most NODE_PAIRS together, which bounds memory whatever is pruned.
     """
     order = np.lexsort((groups, sizes))
     bits = np.ascontiguousarray(signatures[order]).view(np.uint64)
-    levels = [(bits, bits, sizes[order], sizes[order])]
+    levels = [(bits, bits, sizes[order], sizes[order], groups[order], groups[order])]
+    merges = (np.bitwise_or, np.bitwise_and, np.minimum, np.maximum, np.minimum, np.maximum)
     while len(levels[-1][0]) > 1:
-        some, every, least, most = levels[-1]
-        starts = np.arange(0, len(some), 2)
-        merge = lambda how, of, starts=starts: how.reduceat(of, starts)
-        levels.append((merge(np.bitwise_or, some), merge(np.bitwise_and, every), merge(np.minimum, least), merge(np.maximum, most)))
-    left = right = np.zeros(1, np.int64)
-    for level in reversed(range(len(levels))):
-        some, every, least, most = levels[level]
-        if level < len(levels) - 1:
-            left, right = (np.repeat(left * 2, 4) + np.tile([0, 0, 1, 1], len(left)), np.repeat(right * 2, 4) + np.tile([0, 1, 0, 1], len(right)))
-            real = (left < len(some)) & (right < len(some)) & (left <= right)
-            left, right = left[real], right[real]
+        starts = np.arange(0, len(levels[-1][0]), 2)
+        levels.append(tuple(merge.reduceat(values, starts) for merge, values in zip(merges, levels[-1], strict=True)))
+    yield np.empty(0, np.int64), np.empty(0, np.int64)
+    waiting = [(len(levels) - 1, np.zeros(1, np.int64), np.zeros(1, np.int64))]
+    while waiting:
+        level, left, right = waiting.pop()
+        some, every, least, most, low, high = levels[level]
         missing = np.bitwise_count(every[left] & ~some[right]).sum(1, dtype=np.int64)
         others = np.bitwise_count(every[right] & ~some[left]).sum(1, dtype=np.int64)
         # The best case: sizes as close as the two ranges allow.
@@ -171,10 +179,20 @@ def tree_pairs(sizes: np.ndarray, signatures: np.ndarray, groups: np.ndarray, pe
         large = np.maximum(np.maximum(least[left], least[right]), small)
         a, b = np.where(most[left] <= most[right], small, large), np.where(most[left] <= most[right], large, small)
         keep = may_match(a, b, missing, others, percent) | (left == right) & (level > 0)
+        keep &= np.minimum(low[left], low[right]) != np.maximum(high[left], high[right])  # not all of one group
         left, right = left[keep], right[keep]
-    left, right = order[left], order[right]
-    apart = groups[left] != groups[right]
-    return left[apart], right[apart]
+        if level == 0:
+            yield order[left], order[right]
+            continue
+        left, right = np.repeat(left * 2, 4) + np.tile([0, 0, 1, 1], len(left)), np.repeat(right * 2, 4) + np.tile([0, 1, 0, 1], len(right))
+        real = (left < len(levels[level - 1][0])) & (right < len(levels[level - 1][0])) & (left <= right)
+        left, right = left[real], right[real]
+        waiting += [(level - 1, left[at : at + NODE_PAIRS], right[at : at + NODE_PAIRS]) for at in range(0, len(left), NODE_PAIRS)]
+
+
+def _pair_batch(found: list[np.ndarray]) -> pa.RecordBatch:
+    pairs = np.unique(np.sort(np.concatenate(found), 1), axis=0)
+    return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
 
 def _traverse(members: DataFrame, percent: int) -> DataFrame:
@@ -192,18 +210,38 @@ def _traverse(members: DataFrame, percent: int) -> DataFrame:
             if batch is not None and len(starts):  # the last block may go on in the next batch
                 rest = table.slice(starts[-1]).combine_chunks().to_batches()[0]
                 starts, ends = starts[:-1], ends[:-1]
-            found = []
+            found, held = [], 0
             ids, sizes, groups = (table.column(i).to_numpy() for i in (3, 4, 5))
             for a, b in zip(starts, ends, strict=True):
                 signatures = np.frombuffer(b"".join(table.column(6)[a:b].to_pylist()), np.uint8).reshape(b - a, -1)
-                left, right = tree_pairs(sizes[a:b], signatures, groups[a:b], percent)
-                found.append(np.stack([ids[a:b][left], ids[a:b][right]], 1))
-            pairs = np.unique(np.sort(np.concatenate(found), 1), axis=0) if found else np.empty((0, 2), np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+                for left, right in traversal(sizes[a:b], signatures, groups[a:b], percent):
+                    found.append(np.stack([ids[a:b][left], ids[a:b][right]], 1))
+                    held += len(left)
+                    if held > NODE_PAIRS:
+                        yield _pair_batch(found)
+                        found, held = [], 0
+            if held:
+                yield _pair_batch(found)
 
     return members.mapInArrow(traverse, "a long, b long")
 
 
+def plausible_pairs(pairs: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sizes and bitmaps leave room for enough overlap; ``found`` comes from ``sketches``."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, other = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint64).reshape(-1, SIGNATURE_BITS // 64) for i in (3, 5))
+            missing, others = (np.bitwise_count(x).sum(1, dtype=np.int64) for x in (one & ~other, other & ~one))
+            possible = may_match(batch.column(2).to_numpy(), batch.column(4).to_numpy(), missing, others, percent)
+            yield batch.select(["a", "b"]).filter(pa.array(possible))
+
+    known = found.select("id", "size", "signature").distinct()
+    both = pairs.join(known.toDF("a", "size_a", "bits_a"), "a").join(known.toDF("b", "size_b", "bits_b"), "b")
+    both = both.select("a", "b", "size_a", "bits_a", "size_b", "bits_b")
+    return both.mapInArrow(keep, "a long, b long").distinct().checkpoint()
+
+
 def similar_pairs(pairs: DataFrame, docs: DataFrame, words_each: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole shingle sets are similar enough."""
 
@@ -245,7 +283,7 @@ def join_similar(
     members = members.withColumns({"hub": F.min("id").over(block), "members": F.count("id").over(block)})
     members = members.where("members > 1").checkpoint()
     tried = members.where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
-    links = similar_pairs(tried, docs, words_each, percent).checkpoint()
+    links = similar_pairs(plausible_pairs(tried, found, percent), docs, words_each, percent).checkpoint()
     groups = connected_components(links)
 
     # Blocks that still hold several groups.
@@ -272,7 +310,7 @@ def join_similar(
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """The documents with the smallest id of their group of similar ones, with all their columns."""
     kept = join_similar(docs, id_col=id_col, **options).where(F.col(id_col) == F.col("component_id")).select(id_col)
-    return docs.join(kept, id_col, "left_semi")
+    return with_ids(docs, kept, id_col)
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
