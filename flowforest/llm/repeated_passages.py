@@ -15,10 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowforest.llm.corpus import read_documents, text_slices, word_count
+from flowforest.llm.corpus import BROADCAST_IDS, read_documents, text_slices, with_ids, word_count
 from flowforest.llm.word_arrays import split_words
 
 PASSAGE_WORDS = 50
@@ -100,8 +101,8 @@ def find_repeated(docs: DataFrame, length: int = PASSAGE_WORDS, id_col: str = "d
     # Texts stay where they are: copies are dropped by id from the short lists of suffixes.
     suffixes = _suffixes(docs, length).join(classes.select(F.col("first").alias("id")), "id", "left_semi").checkpoint().select("id", F.explode("keys").alias("key"))
     shared = suffixes.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high").select("key")
-    matches = suffixes.join(shared, "key").groupBy("id").agg(F.collect_set("key").alias("keys"))
-    stretches = _extended(docs.join(matches, "id"), length).checkpoint()
+    matches = suffixes.join(shared, "key").groupBy("id").agg(F.collect_set("key").alias("keys")).checkpoint()
+    stretches = _extended(with_ids(docs, matches).join(matches, "id"), length).checkpoint()
     shared = stretches.groupBy("hash").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high")
     found = stretches.join(shared, "hash").select("id", "start", (F.col("id") == F.col("low")).alias("first")).distinct()
 
@@ -120,27 +121,39 @@ def cut_repeated(docs: DataFrame, length: int = PASSAGE_WORDS, id_col: str = "do
     white space is left go; those that had no words before stay.
     """
     later = find_repeated(docs, length, id_col, text_col).where(~F.col("first"))
-    later = later.groupBy(id_col).agg(F.sort_array(F.collect_list(F.struct("start_word", "end_word"))).alias("_cuts"))
+    later = later.groupBy(id_col).agg(F.sort_array(F.collect_list(F.struct("start_word", "end_word"))).alias("_cuts")).checkpoint()
+    few = (later.agg(F.sum(F.size("_cuts"))).first()[0] or 0) <= BROADCAST_IDS
+    text_at = docs.columns.index(text_col)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, 1, SLICE_BYTES):
-                words, texts = split_words(part.column(1)), []
-                for i, cuts in enumerate(part.column(2).to_pylist()):
-                    first, at = words.ends[i], words.text_starts[i]
-                    kept = []
-                    for span in cuts or ():
-                        kept.append(words.data[at : max(at, words.starts[first + span["start_word"]])])
-                        at = max(at, words.stops[first + span["end_word"] - 1])
-                    kept.append(words.data[at : max(at, words.text_starts[i + 1])])
-                    texts.append(b"".join(x.tobytes() for x in kept).decode())
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(texts, pa.string())], ["id", "text"])
-
-    shortened = docs.select(id_col, text_col).join(later, id_col)
-    id_type = docs.schema[id_col].dataType.simpleString()
-    shortened = shortened.mapInArrow(cut, f"id {id_type}, text string").toDF(id_col, "_text").dropDuplicates([id_col])
-    joined = docs.join(shortened, id_col, "left").where(F.col("_text").isNull() | (word_count(F.col("_text")) > 0))
-    return joined.select(*[F.coalesce("_text", docs[c]).alias(c) if c == text_col else docs[c] for c in docs.columns])
+            whole = pc.is_null(batch.column(len(batch.columns) - 1))
+            yield pa.RecordBatch.from_arrays(batch.filter(whole).columns[:-1], batch.schema.names[:-1])
+            for part in text_slices(batch.filter(pc.invert(whole)), text_at, SLICE_BYTES):
+                texts = pa.array(_without(part.column(text_at), part.columns[-1].to_pylist()), pa.string())
+                columns = [texts if i == text_at else column for i, column in enumerate(part.columns[:-1])]
+                yield pa.RecordBatch.from_arrays(columns, part.schema.names[:-1]).filter(pc.is_valid(texts))
+
+    marked = docs.join(F.broadcast(later) if few else later, id_col, "left").select(*[docs[c] for c in docs.columns], "_cuts")
+    return marked.mapInArrow(cut, docs.schema)
+
+
+def _without(texts: pa.Array, cuts: list[list[dict]]) -> list[str | None]:
+    """The texts without the given spans of words; null where no word is left."""
+    words, left = split_words(texts), []
+    for i, spans in enumerate(cuts):
+        first, last, at = words.ends[i], words.ends[i + 1], words.text_starts[i]
+        kept = []
+        for span in spans:
+            start, end = first + span["start_word"], min(first + span["end_word"], last)
+            if start >= end:  # found in another text of the same id
+                continue
+            kept.append(words.data[at : max(at, words.starts[start])])
+            at = max(at, words.stops[end - 1])
+        kept.append(words.data[at : max(at, words.text_starts[i + 1])])
+        text = b"".join(x.tobytes() for x in kept).decode()
+        left.append(text if first == last or text.strip(" \t\n\v\f\r") else None)
+    return left
 
 
 def document_passages(spark: SparkSession, root: str) -> DataFrame:
