@@ -31,7 +31,7 @@ COARSE = re.compile(f"[{_SPACE}]?[^{_SPACE}]+|[{_SPACE}]+(?=[{_SPACE}][^{_SPACE}
 #: Pieces a worker remembers before it starts afresh; bounds its memory.
 REMEMBERED_PIECES = 300_000
 #: Text encoded together.
-SLICE_BYTES = 10_000_000
+SLICE_BYTES = 2_000_000
 #: Ranks whose lists are sorted together.
 RANKS_AT_ONCE = 128
 #: Stands between pieces; no UTF-8 text has this byte.

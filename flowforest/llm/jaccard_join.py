@@ -25,7 +25,7 @@ from flowforest.llm.corpus import read_documents, text_slices, with_ids
 from flowforest.llm.word_arrays import mix, split_words
 
 SHINGLE_WORDS, LEAST_PERCENT = 5, 80
-SLICE_BYTES = 3_000_000
+SLICE_BYTES = 1_500_000
 SIGNATURE_BITS = 1024
 #: Ratio of the largest to the smallest set size that share a segmentation.
 BAND_RATIO = 1.4

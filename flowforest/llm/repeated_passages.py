@@ -23,7 +23,7 @@ from flowforest.llm.corpus import BROADCAST_IDS, read_documents, text_slices, wi
 from flowforest.llm.word_arrays import split_words
 
 PASSAGE_WORDS = 50
-SLICE_BYTES = 3_000_000
+SLICE_BYTES = 1_500_000
 
 
 def _half(length: int) -> int:
