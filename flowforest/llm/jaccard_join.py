@@ -174,10 +174,9 @@ def traversal(
         some, every, least, most, low, high = levels[level]
         missing = np.bitwise_count(every[left] & ~some[right]).sum(1, dtype=np.int64)
         others = np.bitwise_count(every[right] & ~some[left]).sum(1, dtype=np.int64)
-        # The best case: sizes as close as the two ranges allow.
-        small = np.minimum(most[left], most[right])
-        large = np.maximum(np.maximum(least[left], least[right]), small)
-        a, b = np.where(most[left] <= most[right], small, large), np.where(most[left] <= most[right], large, small)
+        # The best case: the largest overlap that any two documents below can have, in the smallest sets that hold it.
+        overlap = np.minimum(most[left] - missing, most[right] - others)
+        a, b = np.maximum(overlap + missing, least[left]), np.maximum(overlap + others, least[right])
         keep = may_match(a, b, missing, others, percent) | (left == right) & (level > 0)
         keep &= np.minimum(low[left], low[right]) != np.maximum(high[left], high[right])  # not all of one group
         left, right = left[keep], right[keep]

@@ -84,6 +84,17 @@ def test_signature_tree_keeps_every_similar_pair():
     assert close and close <= kept and len(kept) < len(sets) * (len(sets) - 1) // 2
 
 
+def test_signature_tree_keeps_a_text_and_its_copy_with_a_shared_footer():
+    import numpy as np
+
+    body, footer = np.arange(100, dtype=np.uint64), np.arange(100, 110, dtype=np.uint64)
+    sets = [body[:99], body, np.concatenate([body[:91], footer]), np.concatenate([body, footer])]
+    signatures = np.stack([np.frombuffer(jaccard_join._signature(s), np.uint8) for s in sets])
+    left, right = jaccard_join.tree_pairs(np.array([len(s) for s in sets]), signatures, np.arange(4), 90)
+    kept = {tuple(sorted(p)) for p in zip(left.tolist(), right.tolist(), strict=True)}
+    assert kept == {(0, 1), (0, 3), (1, 3), (2, 3)}  # the last one holds the first two whole
+
+
 @pytest.mark.parametrize("length", [50, 9])
 def test_repeated_passages_equal_brute_force(docs, texts, length):
     holders, words = collections.defaultdict(set), {i: WORD.findall(t or "") for i, t in texts.items()}
