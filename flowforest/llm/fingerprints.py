@@ -19,7 +19,7 @@ from flowforest.llm.corpus import read_documents
 #: The band, ln(documents / documents with the term): terms in about 3 % to 20 % of the documents.
 #: No more than exp(3.5) = 33 times the mean number of distinct terms in a document can lie in it.
 LOWEST_IDF, HIGHEST_IDF = 1.6, 3.5
-#: One random part of the lexicon for each entry: the share of terms that it keeps.
+#: One random part of the lexicon for each entry: the share of terms drawn for it. Terms in no part are dealt out after that.
 PART_SHARES = [0.01, 0.03] * 16
 SEED = 5
 #: Neighbouring documents are found in stretches of ids of about this many documents.
@@ -50,12 +50,17 @@ def add_fingerprint(
 ) -> DataFrame:
     """Add a column with one hash per part of the lexicon, 0 where the text has no term of the part.
 
-    A last hash covers all terms of a text that has none in the lexicon, and is 0
-    otherwise. Null and empty texts are equal. Terms are compared by their hashes.
+    Every term of the lexicon is in at least one part. A last hash covers all terms
+    of a text that has none in any part, and is 0 otherwise. Null and empty texts
+    are equal. Terms are compared by their hashes.
     """
     draw = random.Random(seed)
     numbers = list(lexicon.values())
     parts = [[n for n in numbers if draw.random() < share] for share in shares]
+    drawn = set().union(*parts)
+    for n in numbers:
+        if n not in drawn:
+            draw.choice(parts).append(n)
     listed = lambda part: F.split(F.lit(" ".join(map(str, part))), " ").cast("array<bigint>") if part else F.array().cast("array<bigint>")
     hashed = F.transform(terms(F.coalesce(F.col(text_col), F.lit(""))), lambda term: F.xxhash64(term))
     rows = docs.withColumn("_terms", hashed).withColumn("_kept", F.array_intersect(listed(numbers), "_terms"))

@@ -190,6 +190,14 @@ def test_fingerprints_follow_the_text(docs, texts):
     assert {r.doc_id: r.next.text for r in following} == {i: texts[order[(k + 1) % len(order)]] for k, i in enumerate(order)}
 
 
+def test_every_term_of_the_lexicon_counts(spark):
+    words = [f"w{i}" for i in range(300)]
+    rows = spark.createDataFrame([(w,) for w in words], "text string")
+    lexicon = {r.text: r.hash for r in rows.select("text", F.xxhash64("text").alias("hash")).collect()}
+    prints = {tuple(r["print"]) for r in fingerprints.add_fingerprint(rows, lexicon, "print").collect()}
+    assert len(prints) == len(words) and not any(set(p) == {0} for p in prints)
+
+
 def test_license_lines_are_found(spark):
     rows = [(1, "some prose\nReleased under the MIT licence.\nmore"), (2, "the license of a poet is under the sea"), (3, None), (4, ""),
             (5, "x\n\nThis work is licensed under the\nGNU General Public License, version 3.\n\ny")]
