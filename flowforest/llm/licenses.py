@@ -1,15 +1,17 @@
-"""Licence scan: lines and paragraphs compared with licence templates by word bigrams.
+"""Licence scan: runs of words anywhere in a text, compared with licence templates by word bigrams.
 
 Everything is native Spark. Texts and templates are normalised to lower-case
-words, and likeness is the Dice coefficient of their sets of word bigrams. Two
-sets can only reach the threshold when their sizes are close, so every template
-is listed under each size that may match it, and a passage meets templates by
-an equality join on its size.
+words, and likeness is the Dice coefficient of their sets of word bigrams. A run
+that matches a template best begins and ends with a bigram of it, so only such
+runs are compared, of all sizes that can reach the threshold.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowforest.llm.corpus import read_documents
@@ -62,6 +64,34 @@ def telling_words(template: list[str], least_dice: float) -> set[str]:
     return chosen
 
 
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once."""
+    return F.transform(F.array(value), body)[0]
+
+
+def matching_runs(own: Column, template: Column, least_dice: float) -> Column:
+    """The best run from each place where one can match: ``dice``, ``start`` and ``size``, in bigrams of ``own``."""
+    wanted, least, most = template["wanted"], template["least"], template["most"]
+    places = F.transform(own, lambda pair, at: F.struct(at.alias("at"), F.array_position(wanted, pair).alias("pair")))
+
+    def from_place(hits: Column, first: Column, number: Column) -> Column:
+        near = F.filter(F.slice(hits, number + 1, most), lambda hit: hit["at"] < first["at"] + most)
+
+        def best(near: Column) -> Column:
+            def run(count: Column) -> Column:
+                size = near[count - 1]["at"] - first["at"] + 1
+                common = F.size(F.array_distinct(F.slice(near["pair"], F.lit(1), count)))
+                return F.struct((2 * common / (size + F.size(wanted))).alias("dice"), first["at"].alias("start"), size.alias("size"))
+
+            enough = F.size(F.array_distinct(near["pair"])) >= least
+            return F.when(enough, F.array_max(F.transform(F.sequence(least, F.size(near)), run)))
+
+        return _bound(near, best)
+
+    runs = _bound(F.filter(places, lambda hit: hit["pair"] > 0), lambda hits: F.transform(hits, lambda first, number: from_place(hits, first, number)))
+    return F.filter(runs, lambda run: run["dice"] >= least_dice)
+
+
 def scan_licenses(
     docs: DataFrame,
     templates: list[tuple[str, str]] = TEMPLATES,
@@ -71,33 +101,51 @@ def scan_licenses(
 ) -> DataFrame:
     """Per row and licence found in it: id, ``license``, ``passage`` (the best match as it stands) and ``dice``.
 
-    Passages are lines, and paragraphs of several lines that are at most twice as
-    long as the longest template. Sizes count every bigram, the common part each
-    distinct one once. A passage counts for its best template only; equal values
-    go to the first licence by name. Null, empty and one-word texts match
-    nothing; repeated rows give one result; other columns are ignored.
+    Passages are runs of words, whatever stands around them or between their
+    words. Sizes count every bigram, the common part each distinct one once. A
+    passage does not count where one of another licence that shares words with it
+    matches better; equal values go to the first licence by name. Null, empty and
+    one-word texts match nothing; repeated rows give one result; other columns
+    are ignored.
     """
     known = docs.sparkSession.createDataFrame(templates, "license string, template string")
-    known = known.select("license", normal_words(F.col("template")).alias("words")).where(F.size("words") > 1)
-    telling = sorted(set().union(*(telling_words(r["words"], least_dice) for r in known.select("words").collect())))
-    known = known.select("license", bigrams(F.col("words")).alias("wanted"))
-    # 2 * min(a, b) / (a + b) bounds the coefficient of sizes a and b.
+    known = known.select("license", normal_words(F.col("template")).alias("words")).where(F.size("words") > 1).collect()
+    telling = sorted(set().union(*(telling_words(r["words"], least_dice) for r in known)))
+    # A match has at least d / (2 - d) of the template's bigrams, and at most (2 - d) / d times as many.
     ratio = (2 - least_dice) / least_dice
-    least, most = F.ceil(F.size("wanted") / ratio - 1e-9), F.floor(F.size("wanted") * ratio + 1e-9)
-    known = known.withColumn("size", F.explode(F.sequence(least, most)))
-
-    longest = 2 * max((len(text) for _, text in templates), default=0)
-    text = F.col(text_col)
-    paragraphs = F.filter(F.split(text, r"\n[\x20\x09-\x0D]*\n"), lambda p: (F.length(p) <= longest) & F.trim(p).contains("\n"))
-    passages = docs.select(F.col(id_col).alias("id"), F.explode(F.concat(F.split(text, "\n"), paragraphs)).alias("passage"))
-    passages = passages.withColumn("words", normal_words(F.col("passage")))
-    passages = passages.where(F.arrays_overlap("words", F.array(*map(F.lit, telling))))
-    passages = passages.withColumn("own", bigrams(F.col("words"))).withColumn("size", F.size("own").cast("long"))
-    met = passages.join(F.broadcast(known), "size")  # a row for each template of a size that may match
-    dice = 2 * F.size(F.array_intersect("own", "wanted")) / (F.size("own") + F.size("wanted"))
-    met = met.select("id", "license", "passage", dice.alias("dice")).where(F.col("dice") >= least_dice)
-    best = met.groupBy("id", "passage").agg(F.min(F.struct((-F.col("dice")).alias("order"), "license")).alias("best"))
-    found = best.groupBy("id", F.col("best.license").alias("license")).agg(F.min(F.struct("best.order", "passage")).alias("best"))
+    listed, pairs = [], set()
+    for r in known:
+        wanted = [f"{a} {b}" for a, b in zip(r["words"], r["words"][1:], strict=False)]
+        pairs.update(wanted)
+        least, most = math.ceil(len(wanted) / ratio - 1e-9), math.floor(len(wanted) * ratio + 1e-9)
+        fields = {"license": F.lit(r["license"]), "wanted": F.array(*map(F.lit, wanted)), "least": F.lit(least), "most": F.lit(most)}
+        listed.append(F.struct(*[value.alias(name) for name, value in fields.items()]))
+
+    text = F.col("text")
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = rows.where(F.arrays_overlap(normal_words(text), F.array(*map(F.lit, telling))))
+    words = F.transform(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), F.lit(0)), F.lower)
+    rows = rows.withColumn("own", bigrams(words))
+    shared = F.array_intersect("own", F.array(*map(F.lit, sorted(pairs))))
+    possible = _bound(shared, lambda shared: F.filter(F.array(*listed), lambda t: F.size(F.array_intersect(shared, t["wanted"])) >= t["least"]))
+    rows = rows.select("id", "text", "own", F.explode(possible).alias("template"))
+    rows = rows.withColumn("runs", matching_runs(F.col("own"), F.col("template"), least_dice)).where(F.size("runs") > 0)
+    # Words with what follows them; a passage ends before the white space after its last word.
+    pieces = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+[^\p{L}\p{N}]*+"), F.lit(0))
+    as_it_stands = lambda pieces, run: F.array_join(F.slice(pieces, run["start"] + 1, run["size"] + 1), "")
+    shown = _bound(pieces, lambda pieces: F.transform("runs", lambda run: run.withField("passage", as_it_stands(pieces, run))))
+    rows = rows.select("id", F.xxhash64("text").alias("name"), F.col("template.license").alias("license"), F.explode(shown).alias("run"))
+    found = rows.select("id", "name", "license", "run.*").withColumn("order", F.struct(-F.col("dice"), "license")).distinct().checkpoint()
+
+    # The best licence at each word tells which passages lose to another licence.
+    word = Window.partitionBy("id", "name", "word")
+    by_word = found.select("id", "name", "license", "start", "size", "order", F.explode(F.sequence(F.col("start"), F.col("start") + F.col("size"))).alias("word"))
+    by_word = by_word.withColumn("wins", F.min("order").over(word)["license"] == F.col("license"))
+    best = by_word.groupBy("id", "name", "license", "start", "size").agg(F.min("wins").alias("wins")).where("wins").drop("wins")
+    same = [F.col(f"f.{c}").eqNullSafe(F.col(f"b.{c}")) for c in best.columns]
+    found = found.alias("f").join(best.alias("b"), same, "left_semi")
+    passage = F.regexp_replace("passage", r"(?<=\S)\s[^\p{L}\p{N}]*+$", "")
+    found = found.groupBy("id", "license").agg(F.min(F.struct((-F.col("dice")).alias("order"), passage.alias("passage"))).alias("best"))
     return found.select(F.col("id").alias(id_col), "license", "best.passage", (-F.col("best.order")).alias("dice"))
 
 

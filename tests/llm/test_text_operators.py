@@ -205,6 +205,22 @@ def test_license_lines_are_found(spark):
     assert {(r.doc_id, r.license) for r in found} == {(1, "MIT"), (5, "GPL-3.0")}
 
 
+def test_license_notices_are_found_among_other_words(spark):
+    mit = next(text for name, text in licenses.TEMPLATES if name == "MIT" and len(text) > 100).split()
+    gpl = next(text for name, text in licenses.TEMPLATES if name == "GPL-3.0" and len(text) > 100)
+    header = "\n".join(" * " + " ".join(mit[i : i + 9]) for i in range(0, len(mit), 9))
+    rows = [
+        (1, "Copyright 2020 Foo. Released under the MIT License. All else is prose."),
+        (2, f"/*\n * Copyright 2020 Foo\n *\n{header}\n *\n * {'The software comes as it is. ' * 30}\n */\nint main;"),
+        (3, f"{'word ' * 500}{gpl} {'word ' * 500}Licensed under CC BY-SA 4.0. Bye"),
+        (4, "the software license of a poet " * 50),
+    ]
+    found = {(r.doc_id, r.license): r for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert set(found) == {(1, "MIT"), (2, "MIT"), (3, "GPL-3.0"), (3, "CC-BY-SA-4.0")}
+    assert found[1, "MIT"].passage == "Released under the MIT License." and found[1, "MIT"].dice == 1
+    assert found[2, "MIT"].passage.startswith("Permission is hereby") and found[2, "MIT"].passage.endswith("conditions:")
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     results = [
