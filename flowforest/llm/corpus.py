@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from flowforest.sources.tables import read_table
 
@@ -41,6 +42,16 @@ def with_ids(rows: DataFrame, ids: DataFrame, id_col: str = "id") -> DataFrame:
     return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, id_col, "left_semi")
 
 
+def with_keys(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Add ``_key``: the id, or for a row without one a number from 2**62 on that its text gives.
+
+    So rows without an id can be joined, and count as one document only where their texts are equal.
+    """
+    by_text = F.shiftrightunsigned(F.xxhash64(text_col), 2) + F.lit(1 << 62)
+    kind = "long" if isinstance(docs.schema[id_col].dataType, IntegralType) else "string"
+    return docs.withColumn("_key", F.coalesce(F.col(id_col).cast(kind), by_text.cast(kind)))
+
+
 def text_slices(batch: pa.RecordBatch, text_column: int, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut an Arrow batch so that each slice holds at most ``most`` bytes of text, or one row."""
     texts = batch.column(text_column)

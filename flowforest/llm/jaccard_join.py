@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowforest.llm.components import connected_components
-from flowforest.llm.corpus import read_documents, text_slices, with_ids
+from flowforest.llm.corpus import WORD, read_documents, text_slices, with_ids, with_keys
 from flowforest.llm.word_arrays import mix, split_words
 
 SHINGLE_WORDS, LEAST_PERCENT = 5, 80
@@ -306,10 +306,21 @@ def join_similar(
     return out.select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
 
 
-def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The documents with the smallest id of their group of similar ones, with all their columns."""
-    kept = join_similar(docs, id_col=id_col, **options).where(F.col(id_col) == F.col("component_id")).select(id_col)
-    return with_ids(docs, kept, id_col)
+def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The documents with the smallest id of their group of similar ones, with all their columns.
+
+    Of rows that repeat an id with its text one stays. Rows without an id are
+    compared like others and come after all ids; those without a word too all stay.
+    """
+    keyed = with_keys(docs, id_col, text_col)
+    kept = join_similar(keyed, id_col="_key", text_col=text_col, **options).where("_key = component_id").select("_key")
+    named = F.col(id_col).isNotNull() | F.coalesce(F.col(text_col).rlike(WORD), F.lit(False))
+    again = keyed.where(named).groupBy("_key", F.xxhash64(text_col)).count().where("count > 1")
+    kept = kept.join(again.select("_key", F.lit(True).alias("again")).distinct(), "_key", "left").checkpoint()
+    # Only texts of repeated rows are moved.
+    once = with_ids(keyed, kept.where("again is null"), "_key")
+    repeated = with_ids(keyed, kept.where("again"), "_key").dropDuplicates(["_key", text_col])
+    return once.unionByName(repeated).drop("_key")
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowforest.llm.corpus import BROADCAST_IDS, read_documents, text_slices, with_ids, word_count
+from flowforest.llm.corpus import BROADCAST_IDS, read_documents, text_slices, with_ids, with_keys, word_count
 from flowforest.llm.word_arrays import split_words
 
 PASSAGE_WORDS = 50
@@ -118,10 +118,12 @@ def cut_repeated(docs: DataFrame, length: int = PASSAGE_WORDS, id_col: str = "do
     """The documents without the passages that a document of smaller id also has.
 
     All columns stay as they are but the text. Documents of which nothing but
-    white space is left go; those that had no words before stay.
+    white space is left go; those that had no words before stay. Rows without an
+    id come after all ids.
     """
-    later = find_repeated(docs, length, id_col, text_col).where(~F.col("first"))
-    later = later.groupBy(id_col).agg(F.sort_array(F.collect_list(F.struct("start_word", "end_word"))).alias("_cuts")).checkpoint()
+    keyed = with_keys(docs, id_col, text_col)
+    later = find_repeated(keyed, length, "_key", text_col).where(~F.col("first"))
+    later = later.groupBy("_key").agg(F.sort_array(F.collect_list(F.struct("start_word", "end_word"))).alias("_cuts")).checkpoint()
     few = (later.agg(F.sum(F.size("_cuts"))).first()[0] or 0) <= BROADCAST_IDS
     text_at = docs.columns.index(text_col)
 
@@ -134,7 +136,7 @@ def cut_repeated(docs: DataFrame, length: int = PASSAGE_WORDS, id_col: str = "do
                 columns = [texts if i == text_at else column for i, column in enumerate(part.columns[:-1])]
                 yield pa.RecordBatch.from_arrays(columns, part.schema.names[:-1]).filter(pc.is_valid(texts))
 
-    marked = docs.join(F.broadcast(later) if few else later, id_col, "left").select(*[docs[c] for c in docs.columns], "_cuts")
+    marked = keyed.join(F.broadcast(later) if few else later, "_key", "left").select(*[keyed[c] for c in docs.columns], "_cuts")
     return marked.mapInArrow(cut, docs.schema)
 
 

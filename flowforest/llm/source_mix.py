@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowforest.llm.corpus import read_documents, word_count
+from flowforest.llm.corpus import read_documents, with_keys, word_count
 
 WEIGHTS = (3, 1, 2)
 BUDGET_PERCENT = 150
@@ -106,15 +106,17 @@ def _last_finish(queue: DataFrame, budget: float, parts: int) -> float:
     return last if last is not None else cut["range"] / parts
 
 
-def mix_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The mixed documents themselves: every row as often as the mix takes it.
 
-    Rows that share an id share its first decision.
+    Rows that share an id share its first decision, and so do rows without an id
+    that share a text.
     """
-    copies = plan_mixture(docs, id_col=id_col, **options).select(id_col, F.col("copies").alias("_copies"))
-    copies = copies.where("_copies > 0").groupBy(id_col).agg(F.max("_copies").alias("_copies"))
+    keyed = with_keys(docs, id_col, text_col)
+    copies = plan_mixture(keyed, id_col="_key", text_col=text_col, **options).select("_key", F.col("copies").alias("_copies"))
+    copies = copies.where("_copies > 0").groupBy("_key").agg(F.max("_copies").alias("_copies"))
     again = F.explode(F.array_repeat(F.lit(0), F.col("_copies"))).alias("_copy")
-    return docs.join(copies, id_col).select(*[docs[c] for c in docs.columns], again).drop("_copy")
+    return keyed.join(copies, "_key").select(*[keyed[c] for c in docs.columns], again).drop("_copy")
 
 
 def document_mixture(spark: SparkSession, root: str) -> DataFrame:

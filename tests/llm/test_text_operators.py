@@ -221,6 +221,24 @@ def test_license_notices_are_found_among_other_words(spark):
     assert found[2, "MIT"].passage.startswith("Permission is hereby") and found[2, "MIT"].passage.endswith("conditions:")
 
 
+def test_rows_without_an_id_stay_and_repeated_rows_go(spark):
+    draw = random.Random(4)
+    a, b, c, d, passage = (" ".join(f"w{draw.randrange(10**6)}" for _ in range(60)) for _ in range(5))
+    rows = [(None, a), (None, a), (None, b), (1, c), (1, c), (2, c), (None, c), (3, d), (None, None), (None, None), (4, ""), (4, "")]
+    table = spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id long, text string, source string")
+    kept = jaccard_join.keep_one_of_each(table)
+    wanted = [(None, a), (None, b), (1, c), (3, d), (None, None), (None, None), (4, "")]
+    assert kept.columns == table.columns
+    assert collections.Counter((r.doc_id, r.text) for r in kept.collect()) == collections.Counter(wanted)
+
+    mixed = collections.Counter((r.doc_id, r.text) for r in source_mix.mix_documents(kept, budget_percent=200).collect() if r.text)
+    assert mixed == {row: 2 for row in wanted if row[1]}
+
+    sharing = spark.createDataFrame([(None, f"{a} {passage}"), (5, f"{b} {passage}")], "doc_id long, text string")
+    cut = {r.doc_id: r.text.split() for r in repeated_passages.cut_repeated(sharing).collect()}
+    assert cut == {None: a.split(), 5: f"{b} {passage}".split()}
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     results = [
