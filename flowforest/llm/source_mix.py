@@ -59,7 +59,7 @@ def plan_mixture(
 ) -> DataFrame:
     """Per row: id, size (words), source_size, target and ``copies``, how often the mix takes it.
 
-    Null and empty texts have size 0. A null source is a source of its own.
+    Null and empty texts have size 0; a source that has no others is not taken. A null source is a source of its own.
     Repeated rows queue one by one. Other columns are ignored. The order depends
     only on ids and the seed, so reruns agree.
     """
@@ -82,7 +82,8 @@ def plan_mixture(
     queued = rows.join(stretches, same).withColumn("so_far", F.col("before") + F.col("so_far"))
     queued = queued.select("id", "size", "source_size", "target", "so_far").checkpoint()
 
-    finish = lambda turn: (F.col("so_far") + turn * F.col("source_size")) / F.col("target")
+    # A source without words has no target, and its documents no finish time.
+    finish = lambda turn: F.try_divide(F.col("so_far") + turn * F.col("source_size"), "target")
     turns = F.explode(F.array(*[finish(turn) for turn in range(passes)]))
     last = _last_finish(queued.where("size > 0").select("size", turns.alias("finish")), total["words"] * budget_percent / 100, parts)
     taken = sum((F.coalesce(finish(turn) <= last, F.lit(False))).cast("int") for turn in range(passes))
