@@ -7,17 +7,17 @@ it smallest is chosen. Where the runner-up comes close, the choice is rejected.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowforest.llm.corpus import fold_of, read_documents
+from flowforest.llm.corpus import fold_of, read_documents, text_slices
 
-#: Each dictionary holds the starts of this many labelled documents of its language, so cut.
+#: Each dictionary holds a piece of this many labelled documents of its language, at most so long.
 EXCERPTS, EXCERPT_CHARS = 160, 700
 #: Long texts are compressed in pieces, each helped by the dictionary from its start.
 PIECE_BYTES = 4096
@@ -29,7 +29,9 @@ SHARPNESS = 60.0
 UNDETERMINED = "und"
 FOLDS, HELD_OUT_FOLD = 4, 2
 
-_NO_LETTERS = re.compile(r"[\W\d_]+")
+#: Anything but letters and the marks that belong to them.
+_NO_LETTERS = regex.compile(r"[^\p{L}\p{M}]+")
+_LETTER = regex.compile(r"\p{L}")
 
 
 def plain(text: str) -> bytes:
@@ -41,9 +43,11 @@ def learn_dictionaries(labelled: DataFrame, text_col: str = "text", lang_col: st
     """One dictionary per language, from a bounded sample of its labelled texts.
 
     Null labels and texts teach nothing. The sample is the ``EXCERPTS`` distinct
-    excerpts of a language with the smallest hashes, so reruns agree.
+    excerpts of a language with the smallest hashes, so reruns agree. An excerpt
+    starts at a place that the text's hash chooses.
     """
-    excerpt = F.substring(text_col, 1, EXCERPT_CHARS)
+    places = F.greatest(F.char_length(text_col) - EXCERPT_CHARS, F.lit(0)) + 1
+    excerpt = F.substring(F.col(text_col), F.pmod(F.xxhash64(text_col), places).cast("int") + 1, F.lit(EXCERPT_CHARS))
     excerpts = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(lang_col).alias("lang"), excerpt.alias("excerpt"), F.xxhash64(excerpt).alias("order")
     )
@@ -66,8 +70,9 @@ class CompressionClassifier:
 
     def classify(self, text: str | None) -> tuple[str, float, bool]:
         """Language, score and whether the margin was too narrow to trust."""
-        if not text or not self.languages or not (letters := plain(text)).strip():
+        if not text or not self.languages or not _LETTER.search(text):
             return UNDETERMINED, 0.0, True
+        letters = plain(text)
         pieces = [letters[i : i + PIECE_BYTES] for i in range(0, len(letters), PIECE_BYTES)]
         sizes = np.array([sum(len(c.compress(p)) for p in pieces) for c in self.compressors], float)
         best = int(sizes.argmin())
@@ -91,9 +96,10 @@ def identify_languages(
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classifier = CompressionClassifier(content.value)
         for batch in batches:
-            found = list(map(classifier.classify, batch.column(1).to_pylist()))
-            columns = [pa.array([x[i] for x in found], t) for i, t in enumerate((pa.string(), pa.float64(), pa.bool_()))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "lang_pred", "score", "rejected"])
+            for part in text_slices(batch, 1):
+                found = list(map(classifier.classify, part.column(1).to_pylist()))
+                columns = [pa.array([x[i] for x in found], t) for i, t in enumerate((pa.string(), pa.float64(), pa.bool_()))]
+                yield pa.RecordBatch.from_arrays([part.column(0), *columns], ["id", "lang_pred", "score", "rejected"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
