@@ -11,22 +11,23 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+from dataclasses import dataclass
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowforest.llm.corpus import fold_of, read_documents, text_slices
-from flowforest.llm.word_arrays import Words, split_words
+from flowforest.llm.corpus import fold_of, read_documents
+from flowforest.llm.word_arrays import Words, word_pieces
 from flowforest.sources.tables import read_table
 
 WINDOW, STRIDE = 64, 56
 #: Sizes of the word and character tables with their vectors and of each direction's state.
 WORD_SLOTS, WORD_SIZE, CHAR_SLOTS, CHAR_SIZE, STATE = 1 << 15, 6, 1 << 15, 6, 8
-#: Character triples of a word that count, from its start.
-TRIPLES = 8
-#: Bounds of the training sample: so many labelled documents of each kind, so much of each.
-DOCS_PER_LABEL, TRAIN_CHARS = 1500, 5000
+#: Bound of the training sample: so many labelled documents of each kind, each with its whole text.
+DOCS_PER_LABEL = 1500
 EPOCHS, BATCH, RATE = 6, 128, 0.01
 WINDOWS_AT_ONCE = 1024
 FOLDS, HELD_OUT_FOLD = 5, 0
@@ -35,38 +36,61 @@ SLICE_BYTES = 1_000_000
 Parameters = dict[str, np.ndarray]
 
 
-def windows_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Word slots, character triples, windows (rows of word numbers, -1 beyond the text) and each window's text."""
-    words = split_words(texts, lower=True)
-    slots = (words.hashes % np.uint64(WORD_SLOTS)).astype(np.int64)
+@dataclass
+class Vocabulary:
+    """Distinct words: the slot of each, where its character triples end, and the slots of all triples."""
+
+    slots: np.ndarray
+    ends: np.ndarray
+    triples: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> Vocabulary:
+        sizes = np.diff(self.ends, prepend=0)[chosen]
+        ends = sizes.cumsum()
+        return Vocabulary(self.slots[chosen], ends, self.triples[np.arange(sizes.sum()) + np.repeat(self.ends[chosen] - ends, sizes)])
+
+    def __add__(self, other: Vocabulary) -> Vocabulary:
+        ends = np.concatenate([self.ends, other.ends + len(self.triples)])
+        return Vocabulary(np.concatenate([self.slots, other.slots]), ends, np.concatenate([self.triples, other.triples]))
+
+
+def windows_of(words: Words) -> tuple[Vocabulary, np.ndarray, np.ndarray]:
+    """Distinct words, windows (rows of their numbers, -1 beyond the text) and each window's text."""
     counts = np.diff(words.ends)
     per_text = np.where(counts > 0, 1 + np.maximum(0, -(-(counts - WINDOW) // STRIDE)), 0)
     owner = np.repeat(np.arange(len(counts)), per_text)
     number = np.arange(len(owner)) - np.repeat(per_text.cumsum() - per_text, per_text)
     places = (words.ends[:-1][owner] + number * STRIDE)[:, None] + np.arange(WINDOW)
-    places = np.where(places < words.ends[1:][owner][:, None], places, -1)
-    return slots, _characters(words), places, owner
-
-
-def _characters(words: Words) -> np.ndarray:
-    """For each word, the slots of its first TRIPLES character triples; 0 fills up."""
-    shown = np.zeros(len(words.data) + TRIPLES + 2, np.int32)
-    shown[1 : len(words.data) + 1] = words.data  # already in lower case
-    lengths = words.stops - words.starts
-    out = np.zeros((len(lengths), TRIPLES), np.int32)
-    for i in range(TRIPLES):
-        own = np.flatnonzero(lengths > i)
-        at = words.starts[own] + i + 1
-        before = shown[at - 1] if i else 0
-        after = np.where(lengths[own] > i + 1, shown[at + 1], 0)
-        out[own, i] = 1 + (before * 7919 + shown[at] * 263 + after) % (CHAR_SLOTS - 1)
-    return out
+    hashes, first, kind = np.unique(words.hashes, return_index=True, return_inverse=True)
+    inside = places < words.ends[1:][owner][:, None]
+    places = np.where(inside, np.append(kind, -1)[np.minimum(places, len(kind))], -1)
+    return Vocabulary((hashes % np.uint64(WORD_SLOTS)).astype(np.int64), *_triples(words, first)), places, owner
+
 
+def _triples(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each chosen word's character triples end, and the slots of all: one for each byte, with its neighbours."""
+    starts, sizes = words.starts[chosen], (words.stops - words.starts)[chosen]
+    ends = sizes.cumsum()
+    at = np.arange(sizes.sum()) + np.repeat(starts - ends + sizes, sizes)
+    shown = np.concatenate([[0], words.data, [0]]).astype(np.int32)  # already in lower case
+    before, after = shown[at], shown[at + 2]
+    before[ends - sizes], after[ends - 1] = 0, 0
+    return ends, 1 + (before * 7919 + shown[at + 1] * 263 + after) % (CHAR_SLOTS - 1)
 
-def _vectors(p: Parameters, slots: np.ndarray, triples: np.ndarray) -> np.ndarray:
+
+def _pieces(texts: pa.Array) -> Iterator[tuple[int, Vocabulary, np.ndarray, np.ndarray]]:
+    """The windows of many or long texts in parts, each with the number of its first text."""
+    row = 0
+    for part, before, words in word_pieces(pa.RecordBatch.from_arrays([texts], ["text"]), 0, SLICE_BYTES, WINDOW - STRIDE, lower=True):
+        row -= before > 0  # goes on with the same text
+        yield row, *windows_of(words)
+        row += part.num_rows
+
+
+def _vectors(p: Parameters, known: Vocabulary) -> np.ndarray:
     """The two input vectors of each word, side by side."""
-    chars = sum(p["chars"][triples[:, i]] for i in range(TRIPLES))
-    return np.concatenate([p["words"][slots], chars], 1)
+    sums = np.add.reduceat(p["chars"][known.triples], np.concatenate([[0], known.ends[:-1]]), axis=0) if len(known.ends) else p["chars"][:0]
+    return np.concatenate([p["words"][known.slots], sums], 1)
 
 
 def new_parameters(rng: np.random.Generator) -> Parameters:
@@ -107,17 +131,15 @@ def _pool(p: Parameters, states: np.ndarray, mask: np.ndarray) -> tuple[np.ndarr
     return weights, pooled, _sigmoid(pooled @ p["out"] + p["bias"])[:, 0]
 
 
-def score_windows(p: Parameters, slots: np.ndarray, chars: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Score of each window. Gate inputs are computed once for each word of a stretch, not for each window."""
-    out = np.empty(len(places), np.float32)
+def score_windows(p: Parameters, known: Vocabulary, places: np.ndarray) -> np.ndarray:
+    """Score of each window. Gate inputs are computed once for each distinct word."""
+    out, vectors = np.empty(len(places), np.float32), _vectors(p, known)
+    gates = {d: vectors @ p[f"in_{d}"] + p[f"bias_{d}"] for d in "fb"}
     for at in range(0, len(places), WINDOWS_AT_ONCE):
         place = places[at : at + WINDOWS_AT_ONCE].T
         place = place[: int((place >= 0).sum(0).max())]
         mask = (place >= 0).astype(np.float32)[:, :, None]
-        low, high = int(place[0].min()), int(place.max()) + 1
-        vectors = _vectors(p, slots[low:high], chars[low:high])
-        gates = {d: vectors @ p[f"in_{d}"] + p[f"bias_{d}"] for d in "fb"}
-        place = np.maximum(place - low, 0)  # the mask hides what lies beyond a text
+        place = np.maximum(place, 0)  # the mask hides what lies beyond a text
         ahead = _read(gates["f"][place], mask, p["back_f"], range(len(place)))
         behind = _read(gates["b"][place], mask, p["back_b"], range(len(place) - 1, -1, -1))
         out[at : at + WINDOWS_AT_ONCE] = _pool(p, np.concatenate([ahead, behind], 2), mask)[2]
@@ -126,18 +148,19 @@ def score_windows(p: Parameters, slots: np.ndarray, chars: np.ndarray, places: n
 
 def score_texts(p: Parameters, texts: pa.Array) -> np.ndarray:
     """Worst window of each text; 0 for texts without words."""
-    slots, chars, places, owner = windows_of(texts)
     scores = np.zeros(len(texts))
-    np.maximum.at(scores, owner, score_windows(p, slots, chars, places))
+    for row, known, places, owner in _pieces(texts):
+        np.maximum.at(scores, row + owner, score_windows(p, known, places))
     return scores
 
 
-def _gradients(p: Parameters, slots, chars, places, wanted: np.ndarray) -> Parameters:
+def _gradients(p: Parameters, known: Vocabulary, places: np.ndarray, wanted: np.ndarray) -> Parameters:
     """Gradient of the log loss over a batch of windows."""
     place = places.T
     mask = (place >= 0).astype(np.float32)[:, :, None]
-    present, number = np.unique(place, return_inverse=True)
-    inputs = _vectors(p, slots[present], chars[present])[number.reshape(place.shape)]
+    present, number = np.unique(np.maximum(place, 0), return_inverse=True)
+    known = known.take(present)
+    inputs = _vectors(p, known)[number.reshape(place.shape)]
     kept: dict[str, list] = {"f": [], "b": []}
     steps = {"f": range(len(place)), "b": range(len(place) - 1, -1, -1)}
     states = np.concatenate(
@@ -172,9 +195,9 @@ def _gradients(p: Parameters, slots, chars, places, wanted: np.ndarray) -> Param
     flat = (to_inputs * mask).reshape(-1, WORD_SIZE + CHAR_SIZE)
     by_word = np.stack([np.bincount(number.ravel(), flat[:, i], len(present)) for i in range(flat.shape[1])], 1)
     g["words"], g["chars"] = np.zeros_like(p["words"]), np.zeros_like(p["chars"])
-    np.add.at(g["words"], slots[present], by_word[:, :WORD_SIZE])
-    for i in range(TRIPLES):
-        np.add.at(g["chars"], chars[present, i], by_word[:, WORD_SIZE:])
+    np.add.at(g["words"], known.slots, by_word[:, :WORD_SIZE])
+    by_triple = np.repeat(by_word[:, WORD_SIZE:], np.diff(known.ends, prepend=0), axis=0)
+    g["chars"] += np.stack([np.bincount(known.triples, by_triple[:, i], CHAR_SLOTS) for i in range(CHAR_SIZE)], 1).astype(np.float32)
     g["chars"][0] = 0
     return g
 
@@ -188,7 +211,7 @@ def train(texts: pa.Array, toxic: np.ndarray, seed: int = 0, epochs: int = EPOCH
     judges = np.arange(len(toxic)) % 4 == 3
     check, check_toxic = texts.filter(pa.array(judges)), toxic[judges]
     texts, toxic = texts.filter(pa.array(~judges)), toxic[~judges]
-    slots, chars, places, owner = windows_of(texts)
+    known, places, owner = _all_windows(texts)
     if len(set(toxic[owner].tolist())) < 2 or len(set(check_toxic.tolist())) < 2:
         return p | {"out": np.zeros_like(p["out"]), "bias": np.full(1, -5, np.float32)}
     wanted = toxic[owner].astype(np.float32)
@@ -197,13 +220,13 @@ def train(texts: pa.Array, toxic: np.ndarray, seed: int = 0, epochs: int = EPOCH
     for epoch in range(epochs):
         chosen = np.arange(len(owner))
         if epoch:
-            order = np.lexsort((-score_windows(p, slots, chars, places), owner))
+            order = np.lexsort((-score_windows(p, known, places), owner))
             chosen = order[np.diff(owner[order], prepend=-1) > 0]
         chosen = rng.permutation(chosen)
         for at in range(0, len(chosen), BATCH):
             part = chosen[at : at + BATCH]
             step += 1
-            for k, g in _gradients(p, slots, chars, places[part], wanted[part]).items():
+            for k, g in _gradients(p, known, places[part], wanted[part]).items():
                 first[k] += 0.1 * (g - first[k])
                 second[k] += 0.01 * (g * g - second[k])
                 fair = RATE * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
@@ -211,6 +234,17 @@ def train(texts: pa.Array, toxic: np.ndarray, seed: int = 0, epochs: int = EPOCH
     return _balanced(p, score_texts(p, check), check_toxic)
 
 
+def _all_windows(texts: pa.Array) -> tuple[Vocabulary, np.ndarray, np.ndarray]:
+    """The windows of all texts together."""
+    parts, shift = [*_pieces(texts)], 0
+    places = [np.empty((0, WINDOW), np.int64)]
+    for _, known, own, _ in parts:
+        places.append(np.where(own < 0, -1, own + shift))
+        shift += len(known.slots)
+    known = reduce(Vocabulary.__add__, (part[1] for part in parts), Vocabulary(*np.empty((3, 0), np.int64)))
+    return known, np.concatenate(places), np.concatenate([np.empty(0, np.int64), *[row + owner for row, _, _, owner in parts]])
+
+
 def _balanced(p: Parameters, scores: np.ndarray, toxic: np.ndarray) -> Parameters:
     """Shift the last bias so that 0.5 lies where it parts the training documents with the fewest mistakes."""
     order = np.argsort(scores)
@@ -222,17 +256,21 @@ def _balanced(p: Parameters, scores: np.ndarray, toxic: np.ndarray) -> Parameter
     return p | {"bias": (p["bias"] - np.log(ends / (1 - ends)).mean()).astype(np.float32)}
 
 
+def _sample(rows: DataFrame, *order: str) -> DataFrame:
+    """The first DOCS_PER_LABEL rows of each kind. Every partition first keeps its own, so none is sorted in one task."""
+    first = lambda toxic: rows.where(F.col("toxic") == F.lit(toxic)).orderBy(*order).limit(DOCS_PER_LABEL)
+    return first(True).union(first(False))
+
+
 def learn_network(labelled: DataFrame, text_col: str = "text", toxic_col: str = "toxic", seed: int = 0) -> Parameters:
     """Train on a bounded sample: per label, the DOCS_PER_LABEL documents with the smallest text hashes.
 
     Rows with a null text or label teach nothing.
     """
     rows = labelled.where(F.col(text_col).isNotNull() & F.col(toxic_col).isNotNull())
-    rows = rows.select(F.substring(text_col, 1, TRAIN_CHARS).alias("text"), (F.col(toxic_col) == 1).alias("toxic"))
-    rows = rows.withColumn("order", F.xxhash64("text"))
-    place = F.row_number().over(Window.partitionBy("toxic").orderBy("order", "text"))
-    sample = rows.withColumn("place", place).where(F.col("place") <= DOCS_PER_LABEL).collect()
-    sample.sort(key=lambda row: (not row["toxic"], row["place"]))
+    rows = rows.select(F.col(text_col).alias("text"), (F.col(toxic_col) == 1).alias("toxic"), F.xxhash64(text_col).alias("order"))
+    sample = _sample(rows, "order", "text").collect()
+    sample.sort(key=lambda row: (not row["toxic"], row["order"], row["text"]))
     return train(pa.array([r["text"] for r in sample], pa.string()), np.array([r["toxic"] for r in sample], bool), seed)
 
 
@@ -241,24 +279,23 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
 
     They are picked by the hashes of their texts, so that no other text is moved.
     """
-    text = F.substring(text_col, 1, TRAIN_CHARS)
-    hashed = docs.where(F.col(text_col).isNotNull()).select(id_col, F.xxhash64(text).alias("_order"))
-    known = labels.where(F.col("toxic").isNotNull()).select(id_col, (F.col("toxic") == 1).cast("int").alias("toxic"))
-    place = F.row_number().over(Window.partitionBy("toxic").orderBy("_order", id_col))
-    picked = hashed.join(known, id_col).distinct().withColumn("_place", place).where(F.col("_place") <= DOCS_PER_LABEL).drop("_place")
-    texts = docs.select(id_col, text.alias(text_col), F.xxhash64(text).alias("_order"))
-    return texts.join(F.broadcast(picked), [id_col, "_order"]).select(text_col, "toxic")
+    order = F.xxhash64(text_col).alias("_order")
+    hashed = docs.where(F.col(text_col).isNotNull()).select(id_col, order)
+    known = labels.where(F.col("toxic").isNotNull()).select(id_col, (F.col("toxic") == 1).alias("toxic"))
+    picked = _sample(hashed.join(known, id_col).distinct().checkpoint(), "_order", id_col)
+    texts = docs.select(id_col, text_col, order)
+    return texts.join(F.broadcast(picked), [id_col, "_order"]).select(text_col, F.col("toxic").cast("int").alias("toxic"))
 
 
 def score_toxicity(docs: DataFrame, network: Parameters, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row: id and ``score``, 0 to 1. Null and empty texts score 0. Other columns are ignored."""
+    """Per row: id and ``score``, 0 to 1. Null and empty texts score 0. Repeated rows are scored each, with
+    equal results; an empty table gives no row. Other columns are ignored."""
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, 1, SLICE_BYTES):
-                scores = score_texts(shared.value, part.column(1))
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(scores, pa.float64())], ["id", "score"])
+            scores = score_texts(shared.value, batch.column(1))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["id", "score"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
@@ -272,8 +309,7 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, text_at, SLICE_BYTES):
-                yield part.filter(pa.array(score_texts(shared.value, part.column(text_at)) < 0.5))
+            yield batch.filter(pa.array(score_texts(shared.value, batch.column(text_at)) < 0.5))
 
     return docs.mapInArrow(keep, docs.schema)
 
