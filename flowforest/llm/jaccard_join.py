@@ -3,11 +3,12 @@
 Equal sets are one class, and only its first document is compared. Candidates
 meet in blocks: a set is dealt by hash into more segments than two similar sets
 can differ in, so at least one segment of theirs is equal, and equal segments
-form a block. Each block first compares its members with its first one. Blocks
-whose members are still in different groups then build a signature tree: its
-nodes hold the combined token bitmaps and the size range of the documents below,
-and a traversal of node pairs drops those whose largest possible overlap is too
-small. Every pair left is checked on the whole sets.
+form a block. Each block first compares its members with its first one. Where
+members are still in different groups, the documents of such blocks build a
+signature tree: its nodes hold the combined token bitmaps and the size range of the
+documents below, and a traversal of node pairs drops those whose largest possible
+overlap is too small. Every pair left is checked on the whole sets at once, and
+only links that join two groups leave the task.
 """
 
 from __future__ import annotations
@@ -29,8 +30,8 @@ SLICE_BYTES = 1_500_000
 SIGNATURE_BITS = 1024
 #: Ratio of the largest to the smallest set size that share a segmentation.
 BAND_RATIO = 1.4
-#: Larger blocks are cut into parts, and each pair of parts is traversed by itself.
-BLOCK_MEMBERS = 4096
+#: Larger clusters are cut into parts of about so many documents and shingles, and each pair of parts is compared by itself.
+PART_MEMBERS, PART_TOKENS = 4096, 1 << 21
 #: Pairs of tree nodes that are compared together.
 NODE_PAIRS = 1 << 16
 
@@ -189,40 +190,63 @@ def traversal(
         waiting += [(level - 1, left[at : at + NODE_PAIRS], right[at : at + NODE_PAIRS]) for at in range(0, len(left), NODE_PAIRS)]
 
 
-def _pair_batch(found: list[np.ndarray]) -> pa.RecordBatch:
-    pairs = np.unique(np.sort(np.concatenate(found), 1), axis=0)
-    return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
-
-
-def _traverse(members: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs of every block; ``members`` holds whole blocks in order."""
-
-    def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-        for batch in [*batches, None]:
-            table = pa.Table.from_batches([x for x in (rest, batch) if x is not None]).combine_chunks() if rest or batch else None
-            if table is None:
-                return
-            names = np.stack([table.column(i).to_numpy() for i in range(3)], 1)
-            starts = np.flatnonzero(np.concatenate([[True], (names[1:] != names[:-1]).any(1)])) if len(names) else np.empty(0, int)
-            ends = [*starts[1:], len(names)]
-            if batch is not None and len(starts):  # the last block may go on in the next batch
-                rest = table.slice(starts[-1]).combine_chunks().to_batches()[0]
-                starts, ends = starts[:-1], ends[:-1]
-            found, held = [], 0
-            ids, sizes, groups = (table.column(i).to_numpy() for i in (3, 4, 5))
-            for a, b in zip(starts, ends, strict=True):
-                signatures = np.frombuffer(b"".join(table.column(6)[a:b].to_pylist()), np.uint8).reshape(b - a, -1)
-                for left, right in traversal(sizes[a:b], signatures, groups[a:b], percent):
-                    found.append(np.stack([ids[a:b][left], ids[a:b][right]], 1))
-                    held += len(left)
-                    if held > NODE_PAIRS:
-                        yield _pair_batch(found)
-                        found, held = [], 0
-            if held:
-                yield _pair_batch(found)
-
-    return members.mapInArrow(traverse, "a long, b long")
+def block_links(
+    sizes: np.ndarray, tokens: np.ndarray, groups: np.ndarray, sides: np.ndarray, percent: int
+) -> Iterator[tuple[int, int]]:
+    """Links between documents of different ``sides`` that join groups, so fewer than there are documents.
+
+    ``tokens`` holds one document's set after the other. Pairs that the signature
+    tree leaves are compared on the whole sets, unless links have joined them by then.
+    """
+    ends = np.concatenate([[0], sizes.cumsum()])
+    signatures = np.stack([np.frombuffer(_signature(tokens[a:b]), np.uint8) for a, b in zip(ends[:-1], ends[1:], strict=True)])
+    names, local = np.unique(tokens, return_inverse=True)
+    groups, present = groups.copy(), np.zeros(len(names), bool)
+    for left, right in traversal(sizes, signatures, sides, percent):
+        apart = groups[left] != groups[right]
+        left, right = left[apart], right[apart]
+        order = np.argsort(left, kind="stable")
+        for others in np.split(order, np.flatnonzero(np.diff(left[order])) + 1) if len(order) else ():
+            one, others = left[others[0]], right[others]
+            others = others[groups[others] != groups[one]]
+            present[local[ends[one] : ends[one + 1]]] = True
+            common = np.array([np.count_nonzero(present[local[ends[o] : ends[o + 1]]]) for o in others], np.int64)
+            present[local[ends[one] : ends[one + 1]]] = False
+            for other in others[100 * common >= percent * (sizes[one] + sizes[others] - common)]:
+                if groups[one] != groups[other]:
+                    yield int(one), int(other)
+                    groups[groups == groups[other]] = groups[one]
+
+
+def _whole_blocks(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
+    """Rows that agree in the first ``keys`` columns, by which the batches are sorted."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        names = np.stack([batch.column(i).to_numpy() for i in range(keys)], 1)
+        starts = [0, *(np.flatnonzero((names[1:] != names[:-1]).any(1)) + 1), len(names)]
+        for a, b in zip(starts[:-1], starts[1:], strict=True):
+            if held and b > a and any(held[0].column(i)[0] != batch.column(i)[a] for i in range(keys)):
+                yield pa.Table.from_batches(held)
+                held = []
+            if b > a:
+                held.append(batch.slice(a, b - a))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _links(members: DataFrame, percent: int) -> DataFrame:
+    """Links that join groups, part by part; ``members`` holds whole parts in order."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _whole_blocks(batches, 3):
+            low, high, ids, groups, places = (block.column(i).to_numpy() for i in (1, 2, 3, 4, 5))
+            sets = block.column(6).combine_chunks()
+            sizes, tokens = np.diff(sets.offsets.to_numpy()).astype(np.int64), sets.flatten().to_numpy().view(np.uint64)
+            found = [(ids[a], ids[b]) for a, b in block_links(sizes, tokens, groups, groups if low[0] == high[0] else places, percent)]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found, strict=True)], ["a", "b"])
+
+    return members.mapInArrow(compare, "a long, b long")
 
 
 def plausible_pairs(pairs: DataFrame, found: DataFrame, percent: int) -> DataFrame:
@@ -241,8 +265,8 @@ def plausible_pairs(pairs: DataFrame, found: DataFrame, percent: int) -> DataFra
     return both.mapInArrow(keep, "a long, b long").distinct().checkpoint()
 
 
-def similar_pairs(pairs: DataFrame, docs: DataFrame, words_each: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole shingle sets are similar enough."""
+def whole_sets(docs: DataFrame, ids: DataFrame, words_each: int) -> DataFrame:
+    """``id`` and ``own``, the hashes of all shingles, of the documents in ``ids``."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -252,13 +276,45 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, words_each: int, percent: i
                 values = pa.array(np.concatenate(sets).view(np.int64)) if sets else pa.array([], pa.int64())
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(ends, values)], ["id", "own"])
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id"))
-    sets = with_ids(docs, wanted).mapInArrow(build, "id long, own array<bigint>").checkpoint()
+    return with_ids(docs, ids).mapInArrow(build, "id long, own array<bigint>")
+
+
+def similar_pairs(pairs: DataFrame, docs: DataFrame, words_each: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole shingle sets are similar enough."""
+    sets = whole_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")), words_each).checkpoint()
     both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
     common = both.select("a", "b", F.size(F.array_intersect("of_a", "of_b")).alias("n"), (F.size("of_a") + F.size("of_b")).alias("total"))
     return common.where(100 * F.col("n") >= percent * (F.col("total") - F.col("n"))).select("a", "b")
 
 
+def links_between_groups(open_: DataFrame, docs: DataFrame, words_each: int, percent: int) -> DataFrame:
+    """Links that join the groups of documents which share blocks. ``open_`` has id, hub and group.
+
+    Blocks that share a document form a cluster, in which every document comes once
+    with its whole set. Documents of the cluster's largest group are compared with
+    the others only. Both kinds are cut into parts of bounded size, and each pair of
+    parts is compared by itself.
+    """
+    clusters = connected_components(open_.select(F.col("hub").alias("a"), F.col("id").alias("b")))
+    rows = whole_sets(docs, open_.select("id"), words_each).dropDuplicates(["id"])
+    rows = rows.join(open_.select("id", "group").distinct(), "id").join(clusters, "id", "left")
+    rows = rows.withColumn("cluster", F.coalesce("component", "id")).drop("component").checkpoint()
+
+    held = rows.groupBy("cluster", "group").agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("own")).alias("tokens"))
+    held = held.groupBy("cluster").agg(F.max(F.struct("n", "tokens", "group")).alias("most"), F.sum("n").alias("n"), F.sum("tokens").alias("tokens"))
+    parts = lambda n, tokens: F.greatest(F.lit(1), F.ceil(n / PART_MEMBERS), F.ceil(tokens / PART_TOKENS)).cast("int")
+    held = held.select(
+        "cluster", F.col("most.group").alias("largest"), parts(F.col("most.n"), F.col("most.tokens")).alias("parts"),
+        parts(F.col("n") - F.col("most.n"), F.col("tokens") - F.col("most.tokens")).alias("other_parts"),
+    )
+    rows, inside, spread = rows.join(held, "cluster"), F.col("group") == F.col("largest"), F.xxhash64("id")
+    place = F.when(inside, F.col("other_parts") + F.pmod(spread, "parts")).otherwise(F.pmod(spread, "other_parts"))
+    last = F.col("other_parts") + F.when(inside, 0).otherwise(F.col("parts")) - 1
+    rows = rows.withColumn("place", place).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+    rows = rows.select("cluster", F.least("place", "other").alias("low"), F.greatest("place", "other").alias("high"), "id", "group", "place", "own")
+    return _links(rows.repartition("cluster", "low", "high").sortWithinPartitions("cluster", "low", "high"), percent)
+
+
 def join_similar(
     docs: DataFrame,
     words_each: int = SHINGLE_WORDS,
@@ -289,15 +345,8 @@ def join_similar(
     members = members.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
     mixed = members.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.max("members").alias("n"))
     mixed = mixed.where("low != high and n > 2").select("key")
-    parts = F.ceil(F.col("members") / BLOCK_MEMBERS).cast("int")
-    part = F.pmod(F.xxhash64("id"), parts).cast("int")
-    left = members.join(mixed, "key").select("key", "id", "group", parts.alias("parts"), part.alias("part"))
-    left = left.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).where("parts = 1 or part != other")
-    left = left.select("key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "id", "group")
-    left = left.join(found.select("id", "size", "signature"), "id").select("key", "low", "high", "id", "size", "group", "signature")
-    left = left.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
-    more = _traverse(left, percent).distinct().join(tried, ["a", "b"], "left_anti").checkpoint()
-    links = links.union(similar_pairs(more, docs, words_each, percent))
+    open_ = members.join(mixed, "key").select("id", "hub", "group").distinct().checkpoint()
+    links = links.union(links_between_groups(open_, docs, words_each, percent))
 
     groups = connected_components(links).withColumnRenamed("id", "first")
     by_class = found.where("size > 0").join(classes, ["size", "name1", "name2"]).select("id", "first").distinct()
