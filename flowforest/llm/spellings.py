@@ -47,6 +47,12 @@ def letter_pairs(word: str) -> np.ndarray:
     return letters[:-1] << 21 | letters[1:]
 
 
+def letter_parity(word: str) -> int:
+    """A bit for each letter that occurs an odd number of times. One changed letter changes two bits at most."""
+    letters = np.frombuffer(word.encode("utf-32-le"), np.uint32).astype(np.uint64)
+    return int(np.bitwise_xor.reduce(np.uint64(1) << letters * np.uint64(37) % np.uint64(63)))
+
+
 def pivots_and_prefix(word: str, ranks: np.ndarray) -> tuple[list[tuple[int, int]], list[tuple[int, int]], int]:
     """Two pairs that don't overlap, the rarest three or more pairs, both as (pair, place), and the last one's order.
 
@@ -98,17 +104,19 @@ def near_words(words: DataFrame) -> DataFrame:
             rows = []
             for word, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 pivots, prefix, last = pivots_and_prefix(word, ranks.value)
-                rows += [(word, n, len(word), last, pair, at, True) for pair, at in pivots]
-                rows += [(word, n, len(word), last, pair, at, False) for pair, at in prefix]
+                own = (word, n, len(word), letter_parity(word), last)
+                rows += [(*own, pair, at, True) for pair, at in pivots]
+                rows += [(*own, pair, at, False) for pair, at in prefix]
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows, strict=True)], ["word", "n", "size", "last", "pair", "place", "pivot"])
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows, strict=True)], ["word", "n", "size", "parity", "last", "pair", "place", "pivot"])
 
-    found = words.select("word", "n").mapInArrow(choose, "word string, n long, size long, last long, pair long, place long, pivot boolean").checkpoint()
-    pivots = found.where("pivot").select("pair", "place", "size", "last", "word", "n")
+    found = words.select("word", "n").mapInArrow(choose, "word string, n long, size long, parity long, last long, pair long, place long, pivot boolean").checkpoint()
+    pivots = found.where("pivot").select("pair", "place", "size", "last", "parity", "word", "n")
     shifts = F.explode(F.array(*[F.struct(F.lit(at).alias("at"), F.lit(size).alias("size")) for at, size in SHIFTS])).alias("shift")
-    prefixes = found.where("not pivot").select("pair", "place", "size", F.col("last").alias("other_last"), F.col("word").alias("other"), F.col("n").alias("other_n"), shifts)
+    prefixes = found.where("not pivot").select("pair", "place", "size", F.col("last").alias("other_last"), F.col("parity").alias("other_parity"), F.col("word").alias("other"), F.col("n").alias("other_n"), shifts)
     prefixes = prefixes.withColumns({"place": F.col("place") + F.col("shift.at"), "size": F.col("size") + F.col("shift.size")}).drop("shift")
-    close = (F.col("last") <= F.col("other_last")) & (F.levenshtein("word", "other", 1) == 1)
+    alike = F.bit_count(F.col("parity").bitwiseXOR(F.col("other_parity"))) <= 2  # far cheaper than comparing letters
+    close = (F.col("last") <= F.col("other_last")) & alike & (F.levenshtein("word", "other", 1) == 1)
     pairs = pivots.join(prefixes, ["pair", "place", "size"]).where(close)
     both = F.explode(F.array(*[F.struct(F.col(a).alias("word"), F.col(b).alias("other"), F.col(n).alias("other_n")) for a, b, n in (("word", "other", "other_n"), ("other", "word", "n"))]))
     return pairs.select(both.alias("pair")).select("pair.*").distinct()

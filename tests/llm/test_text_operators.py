@@ -95,6 +95,28 @@ def test_signature_tree_keeps_a_text_and_its_copy_with_a_shared_footer():
     assert kept == {(0, 1), (0, 3), (1, 3), (2, 3)}  # the last one holds the first two whole
 
 
+@pytest.mark.parametrize("members", [2, 4096])
+def test_jaccard_groups_of_loose_families(spark, monkeypatch, members):
+    """Copies of one text with many changes: most pairs share blocks without being similar, and some link."""
+    monkeypatch.setattr(jaccard_join, "PART_MEMBERS", members)
+    draw = random.Random(6)
+    base = [f"w{draw.randrange(10**6)}" for _ in range(240)]
+    rows = []
+    for family in range(8):
+        own = [f"v{draw.randrange(10**6)}" if draw.random() < 0.04 else w for w in base]
+        for _ in range(4):
+            rows.append((len(rows), " ".join(f"x{draw.randrange(10**6)}" if draw.random() < 0.012 else w for w in own)))
+    sets = {i: shingles(t, 5) for i, t in rows}
+    group = {i: i for i in sets}
+    links = [(a, b) for a, b in itertools.combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    for a, b in links:
+        low, high = sorted((group[a], group[b]))
+        group = {i: low if g == high else g for i, g in group.items()}
+    assert len(set(group.values())) > 3 and len(links) > 10
+    found = jaccard_join.join_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == group
+
+
 @pytest.mark.parametrize("length", [50, 9])
 def test_repeated_passages_equal_brute_force(docs, texts, length):
     holders, words = collections.defaultdict(set), {i: WORD.findall(t or "") for i, t in texts.items()}
@@ -140,6 +162,33 @@ def test_mixture_meets_targets_and_repeats(docs):
     assert source_mix.mix_documents(docs).columns == docs.columns
 
 
+def plain_targets(sizes, weights, percent, passes):
+    """Shares by weight; a source at its limit leaves the rest to the others."""
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(order)}
+    left, open_, targets = sum(sizes.values()) * percent / 100, {*sizes}, {}
+    while open_:
+        share = {s: left * weight[s] / sum(weight[o] for o in open_) for s in open_}
+        full = {s for s in open_ if share[s] > passes * sizes[s] + 1e-9}
+        if not full:
+            return targets | share
+        targets |= {s: passes * sizes[s] for s in full}
+        left, open_ = left - sum(passes * sizes[s] for s in full), open_ - full
+    return targets
+
+
+@pytest.mark.parametrize("sizes", [{"a": 500, "b": 40, "c": 300, "d": 7, None: 90}, {"a": 0, "b": 30}, {"a": 0, None: 0}])
+def test_mixture_targets_equal_shares_by_weight(spark, sizes):
+    rows = [(f"{s}{i}", "w " * min(10, n - i), s) for s, n in sizes.items() for i in range(0, n, 10)]
+    rows += [(f"{s}-", t, s) for s in sizes for t in ("", None)]
+    table = spark.createDataFrame(rows, "doc_id string, text string, source string")
+    plan = source_mix.plan_mixture(table).join(table.select("doc_id", "source").distinct(), "doc_id").distinct().collect()
+    wanted = plain_targets(sizes, (3, 1, 2), 150, 2)
+    assert {r.source for r in plan} == {*sizes}
+    for r in plan:
+        assert (r.source_size, r.target) == (sizes[r.source], pytest.approx(wanted[r.source])) and (r.source_size or not r.copies)
+
+
 @pytest.mark.skipif(not TOKENIZERS, reason="needs TOKENIZER_DIR")
 def test_tokens_equal_the_library(docs, texts):
     from tokenizers import Tokenizer
@@ -161,6 +210,27 @@ def test_languages_are_told_apart(spark, data_root):
     assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 4 == 2) for r in found)
 
 
+def test_texts_without_letters_have_no_language(spark):
+    rows = [(1, "½ ² 5 Ⅷ"), (2, None), (3, ""), (4, "der Hund und die Katze"), (5, "the dog and the cat"), (6, "\u0301 7")]
+    table = spark.createDataFrame([(*r, "en", 1.0) for r in rows], "doc_id long, text string, lang_pred string, score double")
+    found = language_id.identify_languages(table, {"de": b"der hund und die maus", "en": b"the dog and the bird"}).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {1: "und", 2: "und", 3: "und", 4: "de", 5: "en", 6: "und"}
+    assert language_id.plain("हिन्दी ५½") == "हिन्दी ".encode()
+
+
+def test_scores_do_not_depend_on_how_texts_are_cut(monkeypatch):
+    import numpy as np
+    import pyarrow as pa
+
+    p, draw = toxicity.new_parameters(np.random.default_rng(1)), random.Random(1)
+    texts = pa.array([" ".join(draw.choices(["zorgle", "é", "alpha", "x" * 30], k=n)) for n in (1, 50, 64, 0, 300)])
+    whole = toxicity.score_texts(p, texts)
+    monkeypatch.setattr(toxicity, "SLICE_BYTES", 1)
+    single = toxicity.score_texts(p, texts)
+    assert np.allclose(whole[:4], single[:4]) and whole[3] == 0 and single[4] > 0
+    assert toxicity.score_texts(p, pa.array(["a" * 20 + "b"]))[0] != toxicity.score_texts(p, pa.array(["a" * 20 + "c"]))[0]
+
+
 def test_toxic_words_are_learned(spark):
     """'zorgle' stands for an insult."""
     draw, vocabulary = random.Random(2), ["alpha", "beta", "gamma", "delta", "eta", "theta"]
