@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowforest.llm.components import connected_components
-from flowforest.llm.corpus import WORD, read_documents, text_slices, with_ids, with_keys
+from flowforest.llm.corpus import BROADCAST_IDS, WORD, read_documents, text_slices, with_ids, with_keys
 from flowforest.llm.word_arrays import mix, split_words
 
 SHINGLE_WORDS, LEAST_PERCENT = 5, 80
@@ -265,8 +265,8 @@ def plausible_pairs(pairs: DataFrame, found: DataFrame, percent: int) -> DataFra
     return both.mapInArrow(keep, "a long, b long").distinct().checkpoint()
 
 
-def whole_sets(docs: DataFrame, ids: DataFrame, words_each: int) -> DataFrame:
-    """``id`` and ``own``, the hashes of all shingles, of the documents in ``ids``."""
+def whole_sets(docs: DataFrame, words_each: int, keys: str = "") -> DataFrame:
+    """``id``, ``own``, the hashes of all shingles, and the column ``keys`` where its type is given."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -274,45 +274,53 @@ def whole_sets(docs: DataFrame, ids: DataFrame, words_each: int) -> DataFrame:
                 sets = shingle_sets(part.column(1), words_each)
                 ends = pa.array(np.cumsum([0, *map(len, sets)]), pa.int32())
                 values = pa.array(np.concatenate(sets).view(np.int64)) if sets else pa.array([], pa.int64())
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(ends, values)], ["id", "own"])
+                columns = [part.column(0), pa.ListArray.from_arrays(ends, values), *part.columns[2:]]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "own", "keys"][: len(columns)])
 
-    return with_ids(docs, ids).mapInArrow(build, "id long, own array<bigint>")
+    return docs.mapInArrow(build, f"id long, own array<bigint>{keys and f', keys {keys}'}")
 
 
 def similar_pairs(pairs: DataFrame, docs: DataFrame, words_each: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole shingle sets are similar enough."""
-    sets = whole_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")), words_each).checkpoint()
+    sets = whole_sets(with_ids(docs, pairs.select(F.explode(F.array("a", "b")).alias("id"))), words_each).checkpoint()
     both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
     common = both.select("a", "b", F.size(F.array_intersect("of_a", "of_b")).alias("n"), (F.size("of_a") + F.size("of_b")).alias("total"))
     return common.where(100 * F.col("n") >= percent * (F.col("total") - F.col("n"))).select("a", "b")
 
 
-def links_between_groups(open_: DataFrame, docs: DataFrame, words_each: int, percent: int) -> DataFrame:
-    """Links that join the groups of documents which share blocks. ``open_`` has id, hub and group.
+def links_between_groups(open_: DataFrame, found: DataFrame, docs: DataFrame, words_each: int, percent: int) -> DataFrame:
+    """Links that join the groups of documents which share blocks.
 
-    Blocks that share a document form a cluster, in which every document comes once
-    with its whole set. Documents of the cluster's largest group are compared with
-    the others only. Both kinds are cut into parts of bounded size, and each pair of
-    parts is compared by itself.
+    ``open_`` has id, hub and group, and ``found`` comes from ``sketches``. Blocks
+    that share a document form a cluster, which mostly fits in one task, with each
+    document's whole set once. In larger ones, documents of the largest group are
+    compared with the others only; both kinds are cut into parts of bounded size, and
+    each pair of parts is compared by itself.
     """
     clusters = connected_components(open_.select(F.col("hub").alias("a"), F.col("id").alias("b")))
-    rows = whole_sets(docs, open_.select("id"), words_each).dropDuplicates(["id"])
-    rows = rows.join(open_.select("id", "group").distinct(), "id").join(clusters, "id", "left")
+    rows = open_.select("id", "group").distinct().join(found.groupBy("id").agg(F.max("size").alias("size")), "id").join(clusters, "id", "left")
     rows = rows.withColumn("cluster", F.coalesce("component", "id")).drop("component").checkpoint()
 
-    held = rows.groupBy("cluster", "group").agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("own")).alias("tokens"))
+    held = rows.groupBy("cluster", "group").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("tokens"))
     held = held.groupBy("cluster").agg(F.max(F.struct("n", "tokens", "group")).alias("most"), F.sum("n").alias("n"), F.sum("tokens").alias("tokens"))
     parts = lambda n, tokens: F.greatest(F.lit(1), F.ceil(n / PART_MEMBERS), F.ceil(tokens / PART_TOKENS)).cast("int")
     held = held.select(
-        "cluster", F.col("most.group").alias("largest"), parts(F.col("most.n"), F.col("most.tokens")).alias("parts"),
+        "cluster", F.col("most.group").alias("largest"), (parts(F.col("n"), F.col("tokens")) == 1).alias("small"),
+        parts(F.col("most.n"), F.col("most.tokens")).alias("parts"),
         parts(F.col("n") - F.col("most.n"), F.col("tokens") - F.col("most.tokens")).alias("other_parts"),
     )
     rows, inside, spread = rows.join(held, "cluster"), F.col("group") == F.col("largest"), F.xxhash64("id")
     place = F.when(inside, F.col("other_parts") + F.pmod(spread, "parts")).otherwise(F.pmod(spread, "other_parts"))
     last = F.col("other_parts") + F.when(inside, 0).otherwise(F.col("parts")) - 1
-    rows = rows.withColumn("place", place).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
-    rows = rows.select("cluster", F.least("place", "other").alias("low"), F.greatest("place", "other").alias("high"), "id", "group", "place", "own")
-    return _links(rows.repartition("cluster", "low", "high").sortWithinPartitions("cluster", "low", "high"), percent)
+    rows = rows.withColumns({"place": F.when(F.col("small"), 0).otherwise(place), "last": F.when(F.col("small"), 0).otherwise(last).cast("int")})
+    key = lambda other: F.struct("cluster", F.least("place", other).alias("low"), F.greatest("place", other).alias("high"), "group", "place")
+    rows = rows.select("id", F.transform(F.sequence(F.lit(0), "last"), lambda other: key(other.cast("long"))).alias("keys")).checkpoint()
+
+    few = rows.count() <= BROADCAST_IDS
+    texts = docs.join(F.broadcast(rows) if few else rows, "id").select("id", "text", "keys")
+    sets = whole_sets(texts, words_each, rows.schema["keys"].dataType.simpleString()).select("id", "own", F.explode("keys").alias("key"))
+    sets = sets.select("key.cluster", "key.low", "key.high", "id", "key.group", "key.place", "own")
+    return _links(sets.repartition("cluster", "low", "high").sortWithinPartitions("cluster", "low", "high"), percent)
 
 
 def join_similar(
@@ -346,7 +354,7 @@ def join_similar(
     mixed = members.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.max("members").alias("n"))
     mixed = mixed.where("low != high and n > 2").select("key")
     open_ = members.join(mixed, "key").select("id", "hub", "group").distinct().checkpoint()
-    links = links.union(links_between_groups(open_, docs, words_each, percent))
+    links = links.union(links_between_groups(open_, found, docs, words_each, percent))
 
     groups = connected_components(links).withColumnRenamed("id", "first")
     by_class = found.where("size > 0").join(classes, ["size", "name1", "name2"]).select("id", "first").distinct()

@@ -31,7 +31,7 @@ DOCS_PER_LABEL = 1500
 EPOCHS, BATCH, RATE = 6, 128, 0.01
 WINDOWS_AT_ONCE = 1024
 FOLDS, HELD_OUT_FOLD = 5, 0
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 600_000
 
 Parameters = dict[str, np.ndarray]
 
