@@ -111,10 +111,11 @@ def near_words(words: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows, strict=True)], ["word", "n", "size", "parity", "last", "pair", "place", "pivot"])
 
     found = words.select("word", "n").mapInArrow(choose, "word string, n long, size long, parity long, last long, pair long, place long, pivot boolean").checkpoint()
-    pivots = found.where("pivot").select("pair", "place", "size", "last", "parity", "word", "n")
     shifts = F.explode(F.array(*[F.struct(F.lit(at).alias("at"), F.lit(size).alias("size")) for at, size in SHIFTS])).alias("shift")
-    prefixes = found.where("not pivot").select("pair", "place", "size", F.col("last").alias("other_last"), F.col("parity").alias("other_parity"), F.col("word").alias("other"), F.col("n").alias("other_n"), shifts)
-    prefixes = prefixes.withColumns({"place": F.col("place") + F.col("shift.at"), "size": F.col("size") + F.col("shift.size")}).drop("shift")
+    pivots = found.where("pivot").select("pair", "place", "size", "last", "parity", "word", "n", shifts)
+    pivots = pivots.withColumns({"place": F.col("place") + F.col("shift.at"), "size": F.col("size") + F.col("shift.size")}).drop("shift")
+    renamed = {c: f"other_{c}" for c in ("last", "parity", "n")} | {"word": "other"}
+    prefixes = found.where("not pivot").drop("pivot").withColumnsRenamed(renamed)
     alike = F.bit_count(F.col("parity").bitwiseXOR(F.col("other_parity"))) <= 2  # far cheaper than comparing letters
     close = (F.col("last") <= F.col("other_last")) & alike & (F.levenshtein("word", "other", 1) == 1)
     pairs = pivots.join(prefixes, ["pair", "place", "size"]).where(close)
