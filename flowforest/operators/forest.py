@@ -298,25 +298,61 @@ def base_values(nodes: DataFrame) -> DataFrame:
     )
 
 
-def forest_summary(spark: SparkSession, nodes: DataFrame) -> DataFrame:
-    """Per model and tree: nodes, leaves, depth, distinct features tested and root cover.
+def _reachable(nodes: DataFrame, inner: DataFrame) -> DataFrame:
+    """model_name, tree_id, node_id and ``steps`` from the root, for the nodes that node 0 leads to by way of ``inner``.
 
-    Depth comes from pointer doubling: each node knows an ancestor and its
-    distance, and each round joins it with that ancestor's own. Rounds grow with
-    the logarithm of the depth, and no tree is ever gathered into one task.
+    By pointer doubling: each node knows an ancestor and its distance, and each
+    round joins it with that ancestor's own. Rounds grow with the logarithm of the depth.
     """
-    edges = nodes.filter(F.col("left_child") >= 0).select(
-        "model_name", "tree_id", F.col("node_id").alias("parent"),
-        F.explode(F.array("left_child", "right_child")).alias("child"),
-    )
     tree = ["model_name", "tree_id"]
-    roots = nodes.select(*tree, F.lit(0).alias("node_id"), F.lit(0).alias("up"), F.lit(0).alias("steps")).distinct()
+    edges = inner.select(*tree, F.col("node_id").alias("parent"), F.explode(F.array("left_child", "right_child")).alias("child"))
+    roots = nodes.where("node_id = 0").select(*tree, "node_id", F.lit(0).alias("up"), F.lit(0).alias("steps")).distinct()
     walked = edges.select(*tree, F.col("child").alias("node_id"), F.col("parent").alias("up"), F.lit(1).alias("steps"))
     walked = walked.union(roots).checkpoint()
     while not walked.where("up != 0").isEmpty():
         above = walked.select(*tree, F.col("node_id").alias("up"), F.col("up").alias("higher"), F.col("steps").alias("more"))
         joined = walked.join(above, [*tree, "up"])
         walked = joined.select(*tree, "node_id", F.col("higher").alias("up"), (F.col("steps") + F.col("more")).alias("steps")).checkpoint()
+    return walked.drop("up")
+
+
+def impurity_importance(nodes: DataFrame) -> DataFrame:
+    """Share of each feature in the impurity that a forest's splits remove: model_name, feature, impurity_importance.
+
+    A split removes its own Gini impurity times its weight less its children's. Each
+    tree's shares count alike, and a model's sum to 1. Only splits that scoring
+    reaches count; features of others have 0. Copies of a node count once.
+    """
+    tree = ["model_name", "tree_id"]
+    nodes = nodes.dropDuplicates([*tree, "node_id"])
+    cover = F.aggregate("class_counts", F.lit(0.0), lambda total, n: total + n)
+    squares = F.aggregate("class_counts", F.lit(0.0), lambda total, n: total + n * n)
+    impure = nodes.select(*tree, "node_id", "feature", "threshold", "left_child", "right_child", (cover - F.try_divide(squares, cover)).alias("impurity"))
+    inner = impure.where("feature is not null and threshold is not null and not isnan(threshold) and left_child >= 0 and right_child >= 0")
+    splits = inner.join(_reachable(nodes, inner), [*tree, "node_id"])
+    for side in ("left", "right"):
+        splits = splits.join(impure.select(*tree, F.col("node_id").alias(f"{side}_child"), F.col("impurity").alias(side)), [*tree, f"{side}_child"])
+    removed = splits.groupBy(*tree, "feature").agg(F.sum(F.col("impurity") - F.col("left") - F.col("right")).alias("removed"))
+    share = F.try_divide("removed", F.sum("removed").over(Window.partitionBy(*tree)))
+    shares = removed.withColumn("share", share).groupBy("model_name", "feature").agg(F.sum("share").alias("share"))
+    named = nodes.where("feature is not null").select("model_name", "feature").distinct()
+    shares = named.join(shares, ["model_name", "feature"], "left").withColumn("share", F.coalesce("share", F.lit(0.0)))
+    return shares.select("model_name", "feature", F.try_divide("share", F.sum("share").over(Window.partitionBy("model_name"))).alias("impurity_importance"))
+
+
+def mean_abs_contribution(rows: DataFrame, forest: FlatForest, id_col: str = ID_COL) -> DataFrame:
+    """``feature`` and ``mean_abs_shap``: over all rows, the mean of its absolute contributions summed over classes."""
+    values = shap_long(rows, forest, id_col, with_values=False)
+    return values.groupBy("feature").agg((F.avg(F.abs("shap_value")) * forest.num_classes).alias("mean_abs_shap"))
+
+
+def forest_summary(spark: SparkSession, nodes: DataFrame) -> DataFrame:
+    """Per model and tree: nodes, leaves, depth, distinct features tested and root cover.
+
+    No tree is ever gathered into one task.
+    """
+    tree = ["model_name", "tree_id"]
+    walked = _reachable(nodes, nodes.filter(F.col("left_child") >= 0))
     depth = walked.groupBy(*tree).agg(F.max("steps").alias("depth"))
     cover = F.aggregate("class_counts", F.lit(0.0), lambda acc, v: acc + v)
     stats = nodes.groupBy("model_name", "tree_id").agg(

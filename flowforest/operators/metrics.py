@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 from flowforest.functions.columns import c
 from flowforest.schema import CODE_COL, PREDICTION_COL
 
+#: Ranges into which continuous scores are cut for running sums.
+RANGES = 200
+
 
 def confusion_matrix(
     scored: DataFrame, label_col: str = CODE_COL, prediction_col: str = PREDICTION_COL
@@ -146,26 +149,58 @@ def pr_curve_terms(
     per_score = scored.groupBy(c(score_col).alias("score")).agg(
         F.sum(positive * weight).alias("pos"), F.sum(weight).alias("cnt")
     )
-    order = Window.orderBy(F.col("score").desc())
-    running = Window.orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    everything = Window.partitionBy(F.lit(1))
-    pts = (
-        per_score.withColumn("tp", F.sum("pos").over(running))
-        .withColumn("n_seen", F.sum("cnt").over(running))
-        .withColumn("P", F.sum("pos").over(everything))
-        .withColumn("recall", F.when(F.col("P") > 0, F.col("tp") / F.col("P")))
-        .withColumn("precision", F.col("tp") / F.col("n_seen"))
-        .withColumn("k", F.row_number().over(order))
-    )
-    prev_r = F.lag("recall", 1).over(order)
-    prev_p = F.lag("precision", 1).over(order)
+    if weight_col or score_col == PREDICTION_COL:  # class codes: a handful of distinct scores
+        running, everything = Window.orderBy(F.col("score").desc()), Window.partitionBy(F.lit(1))
+        pts = per_score.withColumns({
+            "pos_from": F.sum("pos").over(running), "cnt_from": F.sum("cnt").over(running), "pos_all": F.sum("pos").over(everything),
+        })
+    else:
+        pts = running_sums(per_score, "score", ["pos", "cnt"])
+    tp, seen, positives = F.col("pos_from"), F.col("cnt_from"), F.col("pos_all")
+    before = seen - F.col("cnt")
     # The first point is joined to (0, its own precision).
-    prev_r = F.when(F.col("k") == 1, F.lit(0.0)).otherwise(prev_r)
-    prev_p = F.when(F.col("k") == 1, F.col("precision")).otherwise(prev_p)
-    return pts.select(
-        "score", "P",
-        ((F.col("recall") - prev_r) * (F.col("precision") + prev_p) / 2.0).alias("area"),
-    )
+    previous = F.when(before > 0, (tp - F.col("pos")) / before).otherwise(tp / seen)
+    area = F.when(positives > 0, F.col("pos") / positives * (tp / seen + previous) / 2.0)
+    return pts.select("score", positives.alias("P"), area.alias("area"))
+
+
+def running_sums(per_value: DataFrame, value_col: str, count_cols: list[str], ranges: int = RANGES) -> DataFrame:
+    """Add to each count column n ``n_from``, its sum over this and all larger values, and ``n_all``, its sum over all.
+
+    ``per_value`` has each value once. It is cut into ranges of about equally many
+    values: sums of whole ranges come from a table with one row per range, and only
+    the values of one range are sorted together.
+    """
+    per_value = per_value.checkpoint()
+    shares = [i / ranges for i in range(1, ranges)]
+    cuts = per_value.agg(F.percentile_approx(c(value_col), shares, 100 * ranges).alias("cuts")).first()["cuts"] or []
+    place = F.size(F.filter(F.array(*map(F.lit, sorted(set(cuts)))).cast("array<double>"), lambda cut: cut < c(value_col)))
+    rows = per_value.withColumn("_range", place)
+    above = Window.orderBy(F.col("_range").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    sums = rows.groupBy("_range").agg(*[F.sum(c(n)).alias(f"_{n}") for n in count_cols])
+    sums = sums.select(
+        "_range", *[F.coalesce(F.sum(f"_{n}").over(above), F.lit(0)).alias(f"_{n}") for n in count_cols],
+        *[F.sum(f"_{n}").over(Window.partitionBy(F.lit(1))).alias(f"{n}_all") for n in count_cols],
+    )
+    within = Window.partitionBy("_range").orderBy(c(value_col).desc())
+    rows = rows.withColumns({f"{n}_from": F.sum(c(n)).over(within) for n in count_cols})
+    rows = rows.join(F.broadcast(sums), "_range")  # one row per range
+    return rows.withColumns({f"{n}_from": F.col(f"{n}_from") + F.col(f"_{n}") for n in count_cols}).drop("_range", *[f"_{n}" for n in count_cols])
+
+
+def separation(scored: DataFrame, score_col: str, group_col: str) -> DataFrame:
+    """How well low scores give away the rows of each group among the rows without one.
+
+    One row per non-null ``group_col``: rows, known_rows (those without a group) and
+    auc, the share of all pairs of one row of either kind in which the grouped row has
+    the lower score. Equal scores count half; without known rows auc is null.
+    """
+    counts = scored.groupBy(c(score_col).alias("score"), c(group_col).alias("group")).agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    known = counts.groupBy("score").agg(F.sum(F.when(F.col("group").isNull(), F.col("n")).otherwise(0)).alias("known"))
+    grouped = counts.where("group is not null").join(running_sums(known, "score", ["known"]), "score")
+    wins = F.col("n") * (F.col("known_from") - F.col("known") / 2)
+    out = grouped.groupBy("group").agg(F.sum("n").alias("rows"), F.max("known_all").alias("known_rows"), F.sum(wins).alias("_wins"))
+    return out.select(F.col("group").alias(group_col), "rows", "known_rows", F.try_divide("_wins", F.col("rows").cast("double") * F.col("known_rows")).alias("auc"))
 
 
 def _pr_area_agg(terms: DataFrame) -> DataFrame:

@@ -145,8 +145,11 @@ def run_experiment(
 
 def run_experiments(encoded: DataFrame, run_root: str, **kwargs) -> list[dict]:
     encoded = cut_lineage(encoded)
-    editions = [r[DATASET_COL] for r in encoded.select(DATASET_COL).distinct().orderBy(DATASET_COL).collect()]
-    return [run_experiment(encoded, d, run_root, **kwargs) for d in editions]
+    return [run_experiment(encoded, d, run_root, **kwargs) for d in editions(encoded)]
+
+
+def editions(encoded: DataFrame) -> list[str]:
+    return [r[DATASET_COL] for r in encoded.select(DATASET_COL).distinct().orderBy(DATASET_COL).collect()]
 
 
 RESULT_TYPES = {
@@ -296,25 +299,17 @@ def leave_one_class_out(spark: SparkSession, root: str, num_trees: int = 20, max
     return out.select("held_out_class", CODE_COL, "prediction", "predicted_label", "rows", "mean_confidence")
 
 
-def rescore_run(spark: SparkSession, run_root: str, model_name: str, nodes: DataFrame) -> DataFrame:
-    """Reload a run by model name, its forest from the node table and its test
-    set from 'test_data-<run key>' under ``run_root``, score the test rows again
-    and measure them. One row: model name, run key, test rows and five metrics."""
-    key = model_name[-runs.RUN_KEY_LENGTH:]
-    test = csv_files.read_csv_table(spark, os.path.join(run_root, f"test_data-{key}"))
-    return _measured(forest.score(test, forest.load_forest(nodes, model_name)), model_name)
-
-
 def rescore_saved_run(spark: SparkSession, run_root: str, run_name: str) -> DataFrame:
     """Reload a run that ``run_experiment`` saved under ``run_root``, its fitted model and its test set, and
-    measure it again. Same columns as ``rescore_run``."""
+    measure it again."""
     run_dir = os.path.join(run_root, run_name)
     test = csv_files.read_csv_table(spark, os.path.join(run_dir, f"test_data-{run_name[-runs.RUN_KEY_LENGTH:]}"))
     model = PipelineModel.load(os.path.join(run_dir, "model"))
-    return _measured(training.predict(model, test), run_name)
+    return measured(training.predict(model, test), run_name)
 
 
-def _measured(scored: DataFrame, name: str) -> DataFrame:
+def measured(scored: DataFrame, name: str) -> DataFrame:
+    """One row: model name, run key, test rows and the five metrics of scored rows."""
     report = metrics.metrics_report(scored, with_rows=True)
     return report.select(F.lit(name).alias("model_name"), F.lit(name[-runs.RUN_KEY_LENGTH:]).alias("run_key"),
                          F.col("rows").alias("test_rows"), *METRIC_COLUMNS)

@@ -1,6 +1,7 @@
 """Raw export lines: scanning by header name, header checks and exact CSV round trips."""
 
 import math
+import os
 
 from flowforest.plans import csv_jobs
 from flowforest.schema import CSV_COLUMNS
@@ -156,3 +157,14 @@ def test_preprocessing_a_folder_equals_preprocessing_its_lines(spark, data_root,
     from_folder = csv_jobs.preprocess_folder(spark, os.path.join(scratch, "raw"), os.path.join(scratch, "a"))
     from_lines = csv_jobs.preprocess_exports(lines, os.path.join(scratch, "b"))
     assert as_rows(from_folder.collect(), from_lines.columns) == as_rows(from_lines.collect(), from_lines.columns)
+
+
+def test_any_text_survives_a_csv_folder(spark, scratch):
+    """Made-up labels with everything that a CSV file could mistake for something else."""
+    texts = ["a\rb", "a\nb", "\r\n", "\\N", "\\", "\\\\N", "\\n", "\\b", "\\bn", 'say "x"', '"', '\\"', '","', "", " a ", "#x", "\t", "x� \u0085y", None, "a,b\\", "'"]
+    rows = spark.createDataFrame([(i, t, t) for i, t in enumerate(texts)], "n int, Label string, `other text.x` string")
+    path = os.path.join(scratch, "texts")
+    csv_files.write_csv_table(rows, path)
+    back = csv_files.read_csv_table(spark, path)
+    assert back.schema == rows.schema
+    assert sorted(map(tuple, back.collect())) == [(i, t, t) for i, t in enumerate(texts)]
