@@ -291,20 +291,18 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, words_each: int, percent: i
 def links_between_groups(open_: DataFrame, found: DataFrame, docs: DataFrame, words_each: int, percent: int) -> DataFrame:
     """Links that join the groups of documents which share blocks.
 
-    ``open_`` has id, hub and group, and ``found`` comes from ``sketches``. Blocks
-    that share a document form a cluster, which mostly fits in one task, with each
-    document's whole set once. In larger ones, documents of the largest group are
-    compared with the others only; both kinds are cut into parts of bounded size, and
-    each pair of parts is compared by itself.
+    ``open_`` has id, hub (the first document of a block) and group, and ``found``
+    comes from ``sketches``. Blocks with one hub form a cluster, which mostly fits in
+    one task, with each document's whole set once. In larger ones, documents of the
+    largest group are compared with the others only; both kinds are cut into parts of
+    bounded size, and each pair of parts is compared by itself.
     """
-    clusters = connected_components(open_.select(F.col("hub").alias("a"), F.col("id").alias("b")))
-    rows = open_.select("id", "group").distinct().join(found.groupBy("id").agg(F.max("size").alias("size")), "id").join(clusters, "id", "left")
-    rows = rows.withColumn("cluster", F.coalesce("component", "id")).drop("component").checkpoint()
+    rows = open_.withColumnRenamed("hub", "cluster").join(found.groupBy("id").agg(F.max("size").alias("size")), "id").checkpoint()
 
     held = rows.groupBy("cluster", "group").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("tokens"))
     held = held.groupBy("cluster").agg(F.max(F.struct("n", "tokens", "group")).alias("most"), F.sum("n").alias("n"), F.sum("tokens").alias("tokens"))
     parts = lambda n, tokens: F.greatest(F.lit(1), F.ceil(n / PART_MEMBERS), F.ceil(tokens / PART_TOKENS)).cast("int")
-    held = held.select(
+    held = held.where("most.n < n").select(  # a cluster of one group has nothing to join
         "cluster", F.col("most.group").alias("largest"), (parts(F.col("n"), F.col("tokens")) == 1).alias("small"),
         parts(F.col("most.n"), F.col("most.tokens")).alias("parts"),
         parts(F.col("n") - F.col("most.n"), F.col("tokens") - F.col("most.tokens")).alias("other_parts"),
@@ -314,7 +312,8 @@ def links_between_groups(open_: DataFrame, found: DataFrame, docs: DataFrame, wo
     last = F.col("other_parts") + F.when(inside, 0).otherwise(F.col("parts")) - 1
     rows = rows.withColumns({"place": F.when(F.col("small"), 0).otherwise(place), "last": F.when(F.col("small"), 0).otherwise(last).cast("int")})
     key = lambda other: F.struct("cluster", F.least("place", other).alias("low"), F.greatest("place", other).alias("high"), "group", "place")
-    rows = rows.select("id", F.transform(F.sequence(F.lit(0), "last"), lambda other: key(other.cast("long"))).alias("keys")).checkpoint()
+    rows = rows.select("id", F.transform(F.sequence(F.lit(0), "last"), lambda other: key(other.cast("long"))).alias("keys"))
+    rows = rows.groupBy("id").agg(F.flatten(F.collect_list("keys")).alias("keys")).checkpoint()
 
     few = rows.count() <= BROADCAST_IDS
     texts = docs.join(F.broadcast(rows) if few else rows, "id").select("id", "text", "keys")
