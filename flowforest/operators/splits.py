@@ -94,22 +94,47 @@ def class_counts(
     return df.groupBy(c(partition_col)).agg(*counts, total)
 
 
-def smallest_by(df: DataFrame, n: int, id_col: str = ID_COL, accuracy: int = 100_000) -> DataFrame:
-    """The ``n`` rows with the smallest ``id_col`` (all rows when fewer).
+def _nth_smallest(ids: DataFrame, n: int) -> tuple[int, int, int]:
+    """The n-th smallest of more than ``n`` whole numbers, how many of its copies
+    are among the first ``n``, and how many copies there are.
+
+    Each pass counts the numbers by their leading bits and goes on with the one
+    range that holds the n-th. So nothing is sorted, at most 65,537 counts reach
+    the process that started the job, and 64-bit numbers take four passes at most.
+    """
+    (name,) = ids.columns
+    low, high = ids.agg(F.min(c(name)), F.max(c(name))).first()
+    while True:
+        shift = max((high - low).bit_length() - 16, 0)
+        inside = ids.filter(c(name).between(low, high))
+        ranges = inside.groupBy(F.shiftright(c(name), shift).alias("prefix")).count().collect()
+        for prefix, count in sorted(tuple(r) for r in ranges):
+            if n <= count:
+                break
+            n -= count
+        if shift == 0:
+            return prefix, n, count
+        low, high = max(low, prefix << shift), min(high, ((prefix + 1) << shift) - 1)
+
+
+def smallest_by(df: DataFrame, n: int, id_col: str = ID_COL) -> DataFrame:
+    """The ``n`` rows with the smallest ``id_col``, a whole number (all rows when fewer).
 
     A top-n sort would ship up to n rows from every partition to one task.
-    Instead an approximate quantile of the ids picks a cut that keeps a little
-    more than n rows, the cut is verified with an exact count, and only the
-    rows under it are sorted.
+    Here the ids alone are written once and counted by ranges until the n-th is
+    known; the rows are then a plain filter. Of rows that share the n-th id, any
+    that fit are taken. Rows without an id have no place in the order and are left out.
     """
-    total = df.count()
-    if total <= n:
+    df = df.filter(c(id_col).isNotNull())
+    ids = df.select(c(id_col).cast("long").alias("id")).checkpoint()
+    if ids.count() <= n:
         return df
-    share = min(1.0, n / total + 2.0 / accuracy)
-    cut = df.agg(F.percentile_approx(c(id_col), share, accuracy).alias("cut")).collect()[0]["cut"]
-    if cut is None or df.filter(c(id_col) <= F.lit(cut)).count() < n:
-        return df.orderBy(c(id_col)).limit(n)
-    return df.filter(c(id_col) <= F.lit(cut)).orderBy(c(id_col)).limit(n)
+    if n <= 0:
+        return df.limit(0)
+    cut, taken, copies = _nth_smallest(ids, n)
+    if taken == copies:
+        return df.filter(c(id_col) <= F.lit(cut))
+    return df.filter(c(id_col) < F.lit(cut)).unionByName(df.filter(c(id_col) == F.lit(cut)).limit(taken))
 
 
 def head_sample(df: DataFrame, n: int = 100_000, id_col: str = ID_COL) -> DataFrame:

@@ -48,6 +48,15 @@ def test_smallest_by_is_exact(spark):
     assert splits.smallest_by(df, 10 ** 6).count() == 20000
 
 
+def test_smallest_by_takes_exactly_n_of_repeated_extreme_and_missing_ids(spark):
+    ids = [-(2**63), -7, -7, -7, 0, 3, 3, 2**63 - 1, None]
+    df = spark.createDataFrame([(i,) for i in ids], "record_id long")
+    whole = sorted(i for i in ids if i is not None)
+    for n in range(len(ids) + 1):
+        assert sorted(r.record_id for r in splits.smallest_by(df, n).collect()) == whole[:n]
+    assert splits.smallest_by(df.limit(0), 3).count() == 0
+
+
 def test_class_counts_include_editions_without_held_out_rows(spark):
     df = spark.createDataFrame([(1, "a", 7), (2, "a", 10), (3, "b", 0)], "record_id long, dataset string, GT int")
     got = {r.dataset: tuple(r)[1:] for r in splits.class_counts(df).collect()}
