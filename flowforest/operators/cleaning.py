@@ -20,6 +20,9 @@ from flowforest.schema import (
     LABEL_COL,
 )
 
+#: Flows whose copies are found by a broadcast join, at most: a few megabytes.
+HEAVY_FLOWS = 10_000
+
 
 def drop_identifiers(df: DataFrame, columns: list[str] = IDENTIFIER_COLUMNS) -> DataFrame:
     """Remove identifier and arrival columns; names the frame lacks are ignored."""
@@ -133,9 +136,11 @@ def bad_row_quarantine(
     equals the input's.
 
     Each row gets a position tag right after the scan so that exactly one
-    copy of a kept row stays; kept rows are found with a partial aggregate
-    and joined back on the flow's values, so no group is ever gathered into
-    one task.
+    copy of a kept row stays. Flows that repeat are found with a partial
+    aggregate and joined back on their values. A flow that holds more than one
+    in ``HEAVY_FLOWS`` of all repeating rows would make one long task in a
+    shuffled join; there can be only ``HEAVY_FLOWS`` such flows, so these are
+    broadcast, and the rest is shuffled.
     """
     stripped = drop_identifiers(df, identifiers)
     value_cols = [name for name in stripped.columns if name != id_col]
@@ -149,15 +154,17 @@ def bad_row_quarantine(
         F.lit(None).cast("bigint").alias("kept_record_id"),
     )
     candidates = tagged.filter(F.col("_reason").isNull())
-    kept = candidates.groupBy([c(k) for k in value_cols]).agg(
-        F.min(F.struct(c(id_col).alias("id"), F.col("_pos").alias("pos"))).alias("_kept")
-    )
-    duplicates = (
-        candidates.join(kept, on=value_cols, how="inner")
-        .filter(F.col("_pos") != F.col("_kept.pos"))
-        .select(
+    repeated = candidates.groupBy([c(k) for k in value_cols]).agg(
+        F.min(F.struct(c(id_col).alias("id"), F.col("_pos").alias("pos"))).alias("_kept"),
+        F.count(F.lit(1)).alias("_copies"),
+    ).filter(F.col("_copies") > 1).checkpoint()
+    rows = repeated.agg(F.sum("_copies")).first()[0] or 0
+    is_heavy = F.col("_copies") * HEAVY_FLOWS > rows
+    heavy, light = F.broadcast(repeated.filter(is_heavy)), repeated.filter(~is_heavy)
+    others = candidates.join(heavy.select(*[c(k) for k in value_cols]), value_cols, "left_anti")
+    for part in (candidates.join(heavy, value_cols), others.join(light, value_cols)):
+        removed = removed.unionByName(part.filter(F.col("_pos") != F.col("_kept.pos")).select(
             c(id_col), *[c(k) for k in keep_cols], F.lit("duplicate").alias("reason"),
             F.col("_kept.id").cast("bigint").alias("kept_record_id"),
-        )
-    )
-    return removed.unionByName(duplicates)
+        ))
+    return removed

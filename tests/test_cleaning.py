@@ -73,6 +73,17 @@ def test_quarantine_accounts_for_every_removed_row(spark):
     ]
 
 
+def test_quarantine_finds_copies_of_frequent_and_of_rare_flows(spark, monkeypatch):
+    """One flow makes up half of the rows; it is broadcast, the pairs are shuffled."""
+    monkeypatch.setattr(cleaning, "HEAVY_FLOWS", 3)
+    rows = [flow(i, "BENIGN", src_ip=None) for i in range(100, 140)]
+    rows += [flow(i, "DDoS", port=i // 2) for i in range(40)]
+    removed = cleaning.bad_row_quarantine(frame(spark, rows).repartition(5))
+    got = sorted((r.record_id, r.reason, r.kept_record_id) for r in removed.collect())
+    pairs = [(i, "duplicate", i - 1) for i in range(1, 40, 2)]
+    assert got == pairs + [(i, "duplicate", 100) for i in range(101, 140)]
+
+
 def test_codes_follow_code_point_order_per_edition(spark):
     clean = cleaning.clean_flow_table(frame(spark, dirty_rows()))
     enc = labels.encode_labels(clean)
