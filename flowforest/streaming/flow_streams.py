@@ -1,25 +1,27 @@
 """Streaming jobs over flow records arriving as files in a landing folder.
 
 Both jobs read the landing folder as a file stream (files are taken oldest
-first, one or more per micro-batch), keep their state in Structured
-Streaming's state store, and write each micro-batch's changes into its own
+first, one or more per micro-batch) and write each micro-batch's changes into its own
 folder of the output table, named by batch id. A batch replayed after a
 restart rewrites the same folder, and the checkpoint records which batches
 are committed, so a restart neither loses nor repeats rows. Readers fold the
 change folders into the current table.
 
 * ``start_clean_stream``: the cleaning of the batch job applied to everything
-  received so far. Row-wise steps run per batch; deduplication is a
-  streaming aggregation keeping each distinct flow's least record id, so a
-  later copy with a smaller id replaces the kept one. Late rows are never
-  dropped (there is no watermark: a flow may repeat at any time).
+  received so far. Each batch is cleaned and deduplicated by itself; copies
+  that arrived in different batches meet when the table is read, where the
+  least record id wins. A flow may repeat at any time, so a stream that
+  remembered flows could never forget one. This one keeps no state at all:
+  its memory doesn't grow, and late rows are never dropped.
 * ``start_hourly_counts``: distinct record ids per edition, hour of flow start
-  and label; a late row updates its own window however late it arrives.
+  and label; a late row updates its own window however late it arrives. Its
+  state holds the record ids seen and the counts.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,14 +30,14 @@ from pyspark.sql.types import StructType
 
 from flowforest.functions.columns import c
 from flowforest.operators import cleaning
-from flowforest.schema import DATASET_COL, ID_COL, IDENTIFIER_COLUMNS, LABEL_COL
+from flowforest.schema import DATASET_COL, ID_COL, LABEL_COL
 
 BATCH_PREFIX = "batch="
 
 
-def _writer(table_dir: str):
+def _writer(table_dir: str, change: Callable[[DataFrame], DataFrame] = lambda batch: batch):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(table_dir, f"{BATCH_PREFIX}{batch_id:012d}"))
+        change(batch).write.mode("overwrite").parquet(os.path.join(table_dir, f"{BATCH_PREFIX}{batch_id:012d}"))
 
     return write
 
@@ -45,22 +47,11 @@ def _source(spark: SparkSession, landing_dir: str, schema: StructType, files_per
             .parquet(landing_dir))
 
 
-def clean_stream_frame(stream: DataFrame, id_col: str = ID_COL) -> DataFrame:
-    """The streaming plan of cleaning: row-wise steps, then a streaming min-id aggregate."""
-    rows = cleaning.drop_identifiers(stream, IDENTIFIER_COLUMNS)
-    rows = cleaning.infinity_to_null(rows)
-    rows = cleaning.drop_incomplete_rows(rows)
-    rows = cleaning.exclude_attempted(rows)
-    keys = [n for n in rows.columns if n != id_col]
-    return rows.groupBy(*[c(k) for k in keys]).agg(F.min(c(id_col)).alias(id_col)).select(
-        *[c(n) for n in rows.columns])
-
-
 def start_clean_stream(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
                        schema: StructType, files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
     """Start cleaning the landing folder's flow records into ``table_dir``."""
-    cleaned = clean_stream_frame(_source(spark, landing_dir, schema, files_per_batch))
-    writer = (cleaned.writeStream.outputMode("update").foreachBatch(_writer(table_dir))
+    arriving = _source(spark, landing_dir, schema, files_per_batch)
+    writer = (arriving.writeStream.foreachBatch(_writer(table_dir, cleaning.clean_flow_table))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -72,10 +63,7 @@ def _batches(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def read_clean_table(spark: SparkSession, table_dir: str, id_col: str = ID_COL) -> DataFrame:
     """The cleaned table so far: each distinct flow once with its least record id."""
-    changes = _batches(spark, table_dir).drop("batch")
-    keys = [n for n in changes.columns if n != id_col]
-    return changes.groupBy(*[c(k) for k in keys]).agg(F.min(c(id_col)).alias(id_col)).select(
-        *[c(n) for n in changes.columns])
+    return cleaning.drop_duplicate_rows(_batches(spark, table_dir).drop("batch"), id_col)
 
 
 def hour_of(ts_col: str = "ts"):
