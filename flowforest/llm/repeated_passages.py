@@ -2,11 +2,15 @@
 
 Only suffixes that start at minimisers are retained: of all runs of half the
 passage length that start in a window, the one with the least hash. A passage
-that two documents share has the same minimisers in both. Sorting the suffixes
-by their first run brings equal ones together, and neighbours from different
-documents are matches. Each match is then extended to the left and right: every
-stretch of full passage length around it is looked up by its hash. So the
-result is the union of all shared stretches of that length, no more and no less.
+that two documents share has the same minimisers in both. The suffixes of all
+documents are sorted by the hash of their first run, then by document, and each
+is compared with its neighbours: equal ones of different documents match. Each
+match is then extended to the left and right: every stretch of full passage
+length around it is sorted and compared in the same way. So the result is the
+union of all shared stretches of that length, no more and no less.
+
+The sort cuts the order into ranges of about equal size, also within one hash.
+A passage that a third of all documents hold is so spread over many tasks.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from flowforest.llm.corpus import BROADCAST_IDS, read_documents, text_slices, with_ids, with_keys, word_count
 from flowforest.llm.word_arrays import split_words
@@ -53,6 +58,50 @@ def _suffixes(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(find, "id long, keys array<bigint>")
 
 
+def matching_neighbours(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` another id has too, with ``low``, the least id that has it.
+
+    ``rows`` has whole numbers in ``id`` and ``key``. They are sorted, and neighbours
+    are compared range by range. What a range must know of the ranges beside it, one
+    key and id on each side, goes through the process that started the job.
+    """
+    ordered = rows.repartitionByRange(key, "id").sortWithinPartitions(key, "id")
+    ordered = ordered.withColumn("_range", F.spark_partition_id()).checkpoint()
+    first, last = F.min(key).alias("first"), F.max(F.struct(key, F.bitwise_not("id").alias("id"))).alias("last")
+    before, after, known, previous = {}, {}, (None, None), None
+    for edge in sorted(ordered.groupBy("_range").agg(first, last).collect()):
+        before[edge["_range"]], after[previous] = known, edge["first"]
+        known = known if known[0] == edge["last"][0] else (edge["last"][0], ~edge["last"]["id"])
+        previous = edge["_range"]
+    names = rows.columns
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        here, open_rows = None, []  # open: rows of one key and id at the end, whose next neighbour is still to come
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            if here is None:
+                here = batch.column("_range")[0].as_py()
+                known_key, known_low = before[here]
+            table = pa.Table.from_batches([*open_rows, batch])
+            keys, ids = table.column(key).to_numpy(), table.column("id").to_numpy()
+            starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+            ends = np.append(starts[1:], len(keys))
+            lows = ids[starts]
+            if keys[0] == known_key:
+                lows[0] = known_low
+            match = ids[ends - 1] != lows
+            known_key, known_low = keys[-1], lows[-1]
+            open_rows = [] if match[-1] else table.slice(starts[-1]).to_batches()
+            table = table.select(names).append_column("low", pa.array(np.repeat(lows, ends - starts)))
+            yield from table.filter(pa.array(np.repeat(match, ends - starts))).to_batches()
+        if open_rows and after.get(here) == known_key:
+            table = pa.Table.from_batches(open_rows).select(names)
+            yield from table.append_column("low", pa.array(np.full(len(table), known_low))).to_batches()
+
+    return ordered.mapInArrow(compare, StructType([*rows.schema, StructField("low", LongType())]))
+
+
 def _extended(matched: DataFrame, length: int) -> DataFrame:
     """Start and hash of every stretch of full length that holds a matched run."""
 
@@ -100,11 +149,9 @@ def find_repeated(docs: DataFrame, length: int = PASSAGE_WORDS, id_col: str = "d
 
     # Texts stay where they are: copies are dropped by id from the short lists of suffixes.
     suffixes = _suffixes(docs, length).join(classes.select(F.col("first").alias("id")), "id", "left_semi").checkpoint().select("id", F.explode("keys").alias("key"))
-    shared = suffixes.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high").select("key")
-    matches = suffixes.join(shared, "key").groupBy("id").agg(F.collect_set("key").alias("keys")).checkpoint()
+    matches = matching_neighbours(suffixes, "key").groupBy("id").agg(F.collect_set("key").alias("keys")).checkpoint()
     stretches = _extended(with_ids(docs, matches).join(matches, "id"), length).checkpoint()
-    shared = stretches.groupBy("hash").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high")
-    found = stretches.join(shared, "hash").select("id", "start", (F.col("id") == F.col("low")).alias("first")).distinct()
+    found = matching_neighbours(stretches, "hash").select("id", "start", (F.col("id") == F.col("low")).alias("first")).distinct()
 
     order = Window.partitionBy("id", "first").orderBy("start")
     gap = F.coalesce(F.col("start") - F.lag("start").over(order) > length, F.lit(True))

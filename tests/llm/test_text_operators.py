@@ -131,6 +131,27 @@ def test_repeated_passages_equal_brute_force(docs, texts, length):
     assert repeated_passages.find_repeated(cut, length).count() == 0
 
 
+def test_neighbours_match_across_ranges_and_batches(spark):
+    """Frequent keys run over several ranges, and most batches end inside a run of equal keys."""
+    draw = random.Random(5)
+    rows = [(draw.randint(0, 900), draw.choice([-(2**63), -5, 7, 7, 7, 7, *range(100, 400)])) for _ in range(3000)]
+    rows += [(3, 2**63 - 1)] * 200 + [(4, 2**63 - 2)] * 20 + [(5, 2**63 - 2)]
+    holders = collections.defaultdict(set)
+    for i, key in rows:
+        holders[key].add(i)
+    wanted = sorted((i, key, min(holders[key])) for i, key in rows if len(holders[key]) > 1)
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        table = spark.createDataFrame(rows, "id long, key long")
+        assert sorted(map(tuple, repeated_passages.matching_neighbours(table, "key").collect())) == wanted
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_text_statistics_equal_brute_force(docs, texts):
     for r in quality_rules.text_statistics(docs).collect():
         text = texts[r.doc_id] or ""
