@@ -7,8 +7,8 @@ form a block. Each block first compares its members with its first one. Where
 members are still in different groups, the documents of such blocks build a
 signature tree: its nodes hold the combined token bitmaps and the size range of the
 documents below, and a traversal of node pairs drops those whose largest possible
-overlap is too small. Every pair left is checked on the whole sets at once, and
-only links that join two groups leave the task.
+overlap is too small. Only documents with a pair left move with their whole sets, on
+which the pairs are checked; only links that join two groups leave the task.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowforest.llm.components import connected_components
@@ -27,11 +27,14 @@ from flowforest.llm.word_arrays import mix, split_words
 
 SHINGLE_WORDS, LEAST_PERCENT = 5, 80
 SLICE_BYTES = 1_500_000
-SIGNATURE_BITS = 1024
+#: Wide enough to tell unlike sets of some thousand shingles apart.
+SIGNATURE_BITS = 4096
 #: Ratio of the largest to the smallest set size that share a segmentation.
 BAND_RATIO = 1.4
 #: Larger clusters are cut into parts of about so many documents and shingles, and each pair of parts is compared by itself.
 PART_MEMBERS, PART_TOKENS = 4096, 1 << 21
+#: What places a document in a part of a cluster; ``low`` and ``high`` name the one or two parts compared there.
+PART = ("cluster", "low", "high", "group", "place")
 #: Pairs of tree nodes that are compared together.
 NODE_PAIRS = 1 << 16
 
@@ -280,12 +283,57 @@ def whole_sets(docs: DataFrame, words_each: int, keys: str = "") -> DataFrame:
     return docs.mapInArrow(build, f"id long, own array<bigint>{keys and f', keys {keys}'}")
 
 
-def similar_pairs(pairs: DataFrame, docs: DataFrame, words_each: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole shingle sets are similar enough."""
-    sets = whole_sets(with_ids(docs, pairs.select(F.explode(F.array("a", "b")).alias("id"))), words_each).checkpoint()
-    both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
-    common = both.select("a", "b", F.size(F.array_intersect("of_a", "of_b")).alias("n"), (F.size("of_a") + F.size("of_b")).alias("total"))
-    return common.where(100 * F.col("n") >= percent * (F.col("total") - F.col("n"))).select("a", "b")
+def _parts(members: Column, tokens: Column) -> Column:
+    """Into how many parts so many documents and shingles are cut."""
+    return F.greatest(F.lit(1), F.ceil(members / PART_MEMBERS), F.ceil(tokens / PART_TOKENS)).cast("int")
+
+
+def compare_parts(rows: DataFrame, docs: DataFrame, words_each: int, percent: int) -> DataFrame:
+    """Links within parts of clusters. ``rows`` has for each place of a document its id and ``PART``.
+
+    Whole sets are built from the texts where these lie, and move once for each place.
+    """
+    rows = rows.groupBy("id").agg(F.collect_list(F.struct(*PART)).alias("keys")).checkpoint()
+    texts = docs.join(F.broadcast(rows) if rows.count() <= BROADCAST_IDS else rows, "id").select("id", "text", "keys")
+    sets = whole_sets(texts, words_each, rows.schema["keys"].dataType.simpleString()).select("id", "own", F.explode("keys").alias("key"))
+    sets = sets.select("key.cluster", "key.low", "key.high", "id", "key.group", "key.place", "own")
+    return _links(sets.repartition("cluster", "low", "high").sortWithinPartitions("cluster", "low", "high"), percent)
+
+
+def links_to_hubs(pairs: DataFrame, found: DataFrame, docs: DataFrame, words_each: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole sets are similar enough, but for those that repeat a link.
+
+    The documents compared with one hub ``a`` are cut into parts of bounded size, each with the hub's set.
+    """
+    pairs = pairs.join(found.groupBy(F.col("id").alias("b")).agg(F.max("size").alias("size")), "b").checkpoint()
+    held = pairs.groupBy("a").agg(_parts(F.count(F.lit(1)), F.sum("size")).alias("parts"))
+    others = pairs.join(held, "a").select("a", "b", (F.pmod(F.xxhash64("b"), "parts") + 1).alias("part"))
+    part = lambda own, place: [F.col("a").alias("cluster"), F.lit(0).cast("long").alias("low"), F.col("part").alias("high"),
+                               F.col(own).alias("id"), F.col(own).alias("group"), place.cast("long").alias("place")]
+    rows = others.select(*part("b", F.col("part"))).union(others.select("a", "part").distinct().select(*part("a", F.lit(0))))
+    return compare_parts(rows, docs, words_each, percent)
+
+
+def with_partners(rows: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """The ``rows`` of documents that may be similar to one of another group in their part, by signature trees.
+
+    Only bitmaps move. At most all rows are left, however many pairs there are.
+    """
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _whole_blocks(batches, 3):
+            low, high, groups, places, sizes = (block.column(i).to_numpy() for i in (1, 2, 4, 5, 6))
+            signatures = np.frombuffer(b"".join(block.column(7).to_pylist()), np.uint8).reshape(len(sizes), -1)
+            partner = np.zeros(len(sizes), bool)
+            for left, right in traversal(sizes, signatures, groups if low[0] == high[0] else places, percent):
+                apart = groups[left] != groups[right]
+                partner[left[apart]] = partner[right[apart]] = True
+            yield from block.select(range(6)).filter(pa.array(partner)).to_batches()
+
+    known = found.groupBy("id").agg(F.max("size").alias("size"), F.max("signature").alias("signature"))
+    rows = rows.join(known, "id").select("cluster", "low", "high", "id", "group", "place", "size", "signature")
+    rows = rows.repartition("cluster", "low", "high").sortWithinPartitions("cluster", "low", "high")
+    return rows.mapInArrow(keep, "cluster long, low long, high long, id long, group long, place long")
 
 
 def links_between_groups(open_: DataFrame, found: DataFrame, docs: DataFrame, words_each: int, percent: int) -> DataFrame:
@@ -301,25 +349,18 @@ def links_between_groups(open_: DataFrame, found: DataFrame, docs: DataFrame, wo
 
     held = rows.groupBy("cluster", "group").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("tokens"))
     held = held.groupBy("cluster").agg(F.max(F.struct("n", "tokens", "group")).alias("most"), F.sum("n").alias("n"), F.sum("tokens").alias("tokens"))
-    parts = lambda n, tokens: F.greatest(F.lit(1), F.ceil(n / PART_MEMBERS), F.ceil(tokens / PART_TOKENS)).cast("int")
     held = held.where("most.n < n").select(  # a cluster of one group has nothing to join
-        "cluster", F.col("most.group").alias("largest"), (parts(F.col("n"), F.col("tokens")) == 1).alias("small"),
-        parts(F.col("most.n"), F.col("most.tokens")).alias("parts"),
-        parts(F.col("n") - F.col("most.n"), F.col("tokens") - F.col("most.tokens")).alias("other_parts"),
+        "cluster", F.col("most.group").alias("largest"), (_parts(F.col("n"), F.col("tokens")) == 1).alias("small"),
+        _parts(F.col("most.n"), F.col("most.tokens")).alias("parts"),
+        _parts(F.col("n") - F.col("most.n"), F.col("tokens") - F.col("most.tokens")).alias("other_parts"),
     )
     rows, inside, spread = rows.join(held, "cluster"), F.col("group") == F.col("largest"), F.xxhash64("id")
     place = F.when(inside, F.col("other_parts") + F.pmod(spread, "parts")).otherwise(F.pmod(spread, "other_parts"))
     last = F.col("other_parts") + F.when(inside, 0).otherwise(F.col("parts")) - 1
-    rows = rows.withColumns({"place": F.when(F.col("small"), 0).otherwise(place), "last": F.when(F.col("small"), 0).otherwise(last).cast("int")})
-    key = lambda other: F.struct("cluster", F.least("place", other).alias("low"), F.greatest("place", other).alias("high"), "group", "place")
-    rows = rows.select("id", F.transform(F.sequence(F.lit(0), "last"), lambda other: key(other.cast("long"))).alias("keys"))
-    rows = rows.groupBy("id").agg(F.flatten(F.collect_list("keys")).alias("keys")).checkpoint()
-
-    few = rows.count() <= BROADCAST_IDS
-    texts = docs.join(F.broadcast(rows) if few else rows, "id").select("id", "text", "keys")
-    sets = whole_sets(texts, words_each, rows.schema["keys"].dataType.simpleString()).select("id", "own", F.explode("keys").alias("key"))
-    sets = sets.select("key.cluster", "key.low", "key.high", "id", "key.group", "key.place", "own")
-    return _links(sets.repartition("cluster", "low", "high").sortWithinPartitions("cluster", "low", "high"), percent)
+    rows = rows.withColumns({"place": F.when(F.col("small"), 0).otherwise(place), "last": F.when(F.col("small"), 0).otherwise(last).cast("long")})
+    rows = rows.select("*", F.explode(F.sequence(F.lit(0).cast("long"), "last")).alias("other"))
+    rows = rows.select("id", "cluster", F.least("place", "other").alias("low"), F.greatest("place", "other").alias("high"), "group", "place")
+    return compare_parts(with_partners(rows, found, percent), docs, words_each, percent)
 
 
 def join_similar(
@@ -345,7 +386,7 @@ def join_similar(
     members = members.withColumns({"hub": F.min("id").over(block), "members": F.count("id").over(block)})
     members = members.where("members > 1").checkpoint()
     tried = members.where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
-    links = similar_pairs(plausible_pairs(tried, found, percent), docs, words_each, percent).checkpoint()
+    links = links_to_hubs(plausible_pairs(tried, found, percent), found, docs, words_each, percent).checkpoint()
     groups = connected_components(links)
 
     # Blocks that still hold several groups.
