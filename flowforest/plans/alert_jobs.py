@@ -54,3 +54,24 @@ def unseen_attack_detection(spark: SparkSession, root: str, codes: tuple[int, ..
     group = F.when(F.col(CODE_COL).isin(list(codes)), F.struct(CODE_COL, LABEL_COL))
     found = metrics.separation(scored.select(F.round(F.array_max("probability"), 9).alias("confidence"), group.alias("unseen")), "confidence", "unseen")
     return found.select(f"unseen.{CODE_COL}", f"unseen.{LABEL_COL}", F.col("rows").alias("flows"), F.col("known_rows").alias("known_flows"), "auc")
+
+
+def alert_thresholds(spark: SparkSession, root: str, budgets: tuple[int, ...] = (1, 10), benign: str = "BENIGN") -> DataFrame:
+    """Per budget of false alarms in 1,000 benign flows and attack label: the lowest score to alert from, and what it catches.
+
+    A flow's score is 1 minus its benign probability. Where no score keeps to the budget, the threshold is null and nothing alerts.
+    """
+    scored = scoring_jobs.score_stored(spark, root, flow_jobs.original_flows(spark, root), scoring_jobs.SCORING_MODEL, keep=[LABEL_COL])
+    scored = scored.select(LABEL_COL, F.round(1 - F.col("probability")[0], 9).alias("score"))
+    counts = scored.groupBy(LABEL_COL, "score").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    harmless = counts.groupBy("score").agg(F.sum(F.when(F.col(LABEL_COL) == benign, F.col("n")).otherwise(0)).alias("benign"))
+    within = {b: F.col("benign_from") * 1000 <= F.col("benign_all") * b for b in budgets}
+    cuts = metrics.running_sums(harmless, "score", ["benign"]).agg(
+        *[F.struct(F.min(F.when(ok, F.col("score"))), F.max(F.when(ok, F.col("benign_from")))).alias(str(b)) for b, ok in within.items()]
+    ).first()  # two numbers for each budget
+    tried = [F.struct(F.lit(b).alias("budget"), F.lit(cuts[str(b)][0]).cast("double").alias("threshold"),
+                      F.lit(cuts[str(b)][1] or 0).cast("long").alias("false_alarms")) for b in budgets]
+    attacks = counts.where(F.col(LABEL_COL) != benign).select("*", F.inline(F.array(*tried)))
+    caught = F.sum(F.when(F.col("score") >= F.col("threshold"), F.col("n")).otherwise(0))
+    found = attacks.groupBy("budget", LABEL_COL, "threshold", "false_alarms").agg(F.sum("n").alias("flows"), caught.alias("detected"))
+    return found.select("budget", LABEL_COL, "threshold", "false_alarms", "flows", "detected")

@@ -73,3 +73,19 @@ def test_incidents_equal_grouped_alerts(spark, data_root):
         wanted.add((*key, len(rows), len(ports), min(times, default=None), max(times, default=None), sum(ok for _, ok in rows)))
     assert {tuple(r) for r in alert_jobs.attack_incidents(spark, root).collect()} == wanted
     assert alert_jobs.attack_incidents(spark, root).where(F.col("attack").isNull()).count() == 0
+
+
+def test_alert_thresholds_equal_trying_every_score(spark, data_root):
+    root = f"{data_root}/sf0.001"
+    flows = scoring_jobs.original_flows(spark, root)
+    scored = scoring_jobs.score_stored(spark, root, flows, scoring_jobs.SCORING_MODEL, keep=["label"])
+    rows = [tuple(r) for r in scored.select("label", F.round(1 - F.col("probability")[0], 9)).collect()]
+    harmless, wanted = [s for name, s in rows if name == "BENIGN"], set()
+    for budget in (0, 1, 10):
+        fits = [s for s in {s for _, s in rows} if 1000 * sum(b >= s for b in harmless) <= budget * len(harmless)]
+        cut = min(fits, default=None)
+        for label in {name for name, _ in rows} - {"BENIGN"}:
+            own = [s for name, s in rows if name == label]
+            alarms, caught = (0 if cut is None else sum(s >= cut for s in group) for group in (harmless, own))
+            wanted.add((budget, label, cut, alarms, len(own), caught))
+    assert {tuple(r) for r in alert_jobs.alert_thresholds(spark, root, (0, 1, 10)).collect()} == wanted
