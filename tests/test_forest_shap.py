@@ -5,6 +5,7 @@ import math
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -199,6 +200,21 @@ def test_checked_explanations_store_only_the_rows(spark, scratch):
     assert [df.columns for df in stored.values()] == [rows.columns]
 
 
+def test_tasks_compute_few_rows_at_once(monkeypatch):
+    monkeypatch.setattr(forest, "STEP_ROWS", 4)
+    seen = []
+
+    def double(batch):
+        seen.append(batch.num_rows)
+        return 2.0 * batch.column(0).to_numpy()[:, None]
+
+    batches = [pa.RecordBatch.from_pydict({"x": np.arange(first, first + 10.0)}) for first in (0, 10)]
+    for _ in range(2):  # the second group of trees adds to the first
+        batches = list(forest._adder(lambda: double, 0.5, "sums")(batches))
+    assert max(seen) <= 4
+    assert pa.Table.from_batches(batches).to_pydict() == {"x": list(range(20)), "sums": [[2.0 * i] for i in range(20)]}
+
+
 def test_size_caps_fall_back_to_the_same_values(spark, monkeypatch):
     from flowforest.functions import tree_shap
 
