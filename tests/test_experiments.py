@@ -65,3 +65,10 @@ def test_grid_search_picks_the_best_point(spark, encoded):
     assert best.validation_f1 == top
     assert best == sorted(points, key=lambda p: (-p.validation_f1, p.num_trees, p.max_depth))[0]
     assert training.forest_of(model).getNumTrees == best.num_trees
+
+
+def test_later_passes_read_only_the_columns_they_need(spark):
+    kept = experiments.cut_lineage(spark.range(10).selectExpr("id", "double(id) a", "string(id) b"))
+    assert kept.inputFiles() and kept.count() == 10
+    plan = kept.select("a")._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<a:double>" in plan
